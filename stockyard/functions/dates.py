@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Three dash-separated integers at the start of the text, after optional white space.
-DATE_PREFIX = r"^\s*([0-9]+)-([0-9]+)-([0-9]+)"
+# Three dash-separated integers at the start of the text, after optional white space
+# (at most nine digits each, so the key arithmetic cannot overflow).
+DATE_PREFIX = r"^\s*([0-9]{1,9})-([0-9]{1,9})-([0-9]{1,9})"
 
 # The calendar years that the warehouse accepts for fact rows.
 FIRST_YEAR = 1995

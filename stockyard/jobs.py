@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.operators import history, indicators
-from stockyard.plans import checks, reports
+from stockyard.plans import checks, loads, reports
+from stockyard.sources import payloads
 from stockyard.tables import TableSet
 
 
@@ -152,3 +153,93 @@ def fact_orphans(spark, tables_dir) -> DataFrame:
 def dedupe_daily_stock_by_ticker(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
     return checks.dedupe_daily_stock_by_ticker(t.daily_stock, t.company_dim)
+
+
+# Loads -----------------------------------------------------------------------------------
+
+def clean_numeric_columns(spark, tables_dir) -> DataFrame:
+    return loads.clean_numeric_columns(_t(spark, tables_dir).staged_quotes)
+
+
+def derive_date_keys(spark, tables_dir) -> DataFrame:
+    return loads.derive_date_keys(_t(spark, tables_dir).staged_quotes)
+
+
+def load_daily_stock(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return loads.load_fact(t.staged_quotes, t.company_dim, t.daily_stock, loads.QUOTES)
+
+
+def daily_stock_rejects(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return loads.rejects(t.staged_quotes, t.company_dim, loads.QUOTES)
+
+
+def load_audit(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return loads.load_audit(t.staged_quotes, t.company_dim, t.daily_stock, loads.QUOTES)
+
+
+def load_financials(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return loads.load_fact(t.staged_financials, t.company_dim, t.financial_facts, loads.STATEMENTS)
+
+
+def financials_rejects(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return loads.rejects(t.staged_financials, t.company_dim, loads.STATEMENTS)
+
+
+def load_companies(spark, tables_dir, as_of: str = "2026-01-05") -> DataFrame:
+    t = _t(spark, tables_dir)
+    return loads.load_companies(t.staged_companies, t.company_dim, as_of)
+
+
+def company_load_rejects(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return loads.company_load_rejects(t.staged_companies, t.company_dim)
+
+
+def assign_surrogate_keys(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return loads.assign_surrogate_keys(t.staged_companies, t.company_dim)
+
+
+def load_valuation(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return loads.load_valuation(t.feed_payloads, t.company_dim, t.valuation_facts)
+
+
+def scd2_update(spark, tables_dir, as_of: str = "2026-01-08") -> DataFrame:
+    t = _t(spark, tables_dir)
+    return history.apply_scd2_changes(t.company_dim, t.company_changes, as_of)
+
+
+# Feed responses ----------------------------------------------------------------------------
+
+def ingest_daily_quotes(spark, tables_dir, days: int | None = 1) -> DataFrame:
+    return payloads.ingest_daily_quotes(_t(spark, tables_dir).feed_payloads, days)
+
+
+def ingest_company_overviews(spark, tables_dir) -> DataFrame:
+    return payloads.ingest_company_overviews(_t(spark, tables_dir).feed_payloads)
+
+
+def ingest_income_statements(spark, tables_dir, quarters: int = 4) -> DataFrame:
+    return payloads.ingest_income_statements(_t(spark, tables_dir).feed_payloads, quarters)
+
+
+def ingest_balance_sheets(spark, tables_dir, quarters: int = 4) -> DataFrame:
+    return payloads.ingest_balance_sheets(_t(spark, tables_dir).feed_payloads, quarters)
+
+
+def merge_statements(spark, tables_dir) -> DataFrame:
+    return payloads.merge_statements(_t(spark, tables_dir).feed_payloads).drop("Matched")
+
+
+def first_n_per_ticker(spark, tables_dir, n: int | None = 1) -> DataFrame:
+    return payloads.first_n_per_ticker(_t(spark, tables_dir).feed_payloads, n)
+
+
+def rejected_payloads(spark, tables_dir) -> DataFrame:
+    return payloads.rejected_payloads(_t(spark, tables_dir).feed_payloads)
