@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.operators import history, indicators
-from stockyard.plans import checks, loads, reports
-from stockyard.sources import payloads
+from stockyard.plans import checks, extract, loads, reports
+from stockyard.sources import exports, payloads, universe
 from stockyard.tables import TableSet
 
 
@@ -243,3 +243,36 @@ def first_n_per_ticker(spark, tables_dir, n: int | None = 1) -> DataFrame:
 
 def rejected_payloads(spark, tables_dir) -> DataFrame:
     return payloads.rejected_payloads(_t(spark, tables_dir).feed_payloads)
+
+
+# Universe and extract ---------------------------------------------------------------------
+
+def scan_universe(spark, tables_dir) -> DataFrame:
+    return universe.scan_universe(_t(spark, tables_dir).ticker_universe)
+
+
+def rank_universe(spark, tables_dir) -> DataFrame:
+    return universe.rank_universe(universe.scan_universe(_t(spark, tables_dir).ticker_universe))
+
+
+def select_universe(spark, tables_dir, n: int | None = None, ticker: str | None = None) -> DataFrame:
+    return universe.select_universe(universe.scan_universe(_t(spark, tables_dir).ticker_universe), n, ticker)
+
+
+def export_stock_data(spark, tables_dir) -> DataFrame:
+    return exports.stock_rows(_t(spark, tables_dir).feed_payloads)
+
+
+def export_companies(spark, tables_dir) -> DataFrame:
+    return exports.company_rows(_t(spark, tables_dir).feed_payloads)
+
+
+def export_financials(spark, tables_dir) -> DataFrame:
+    return exports.financial_rows(_t(spark, tables_dir).feed_payloads)
+
+
+def extract_staging(spark, tables_dir) -> DataFrame:
+    """Rows per staging file of a whole extract over every ticker and feed."""
+    t = _t(spark, tables_dir)
+    staged = extract.run_extract(universe.scan_universe(t.ticker_universe), t.feed_payloads)
+    return extract.extract_summary(staged)

@@ -65,3 +65,12 @@ def assert_same_rows(df, tables_dir: str, sql: str, ordered: bool = False):
     for i, (g, e) in enumerate(zip(got, exp)):
         assert len(g) == len(e)
         assert all(_close(a, b) for a, b in zip(g, e)), f"row {i}: {g} != {e}"
+
+
+def assert_same_multiset(got_rows, expected_rows):
+    """Same rows as a multiset, doubles to 1e-9."""
+    got = sorted((tuple(_norm(v) for v in r) for r in got_rows), key=_key)
+    exp = sorted((tuple(_norm(v) for v in r) for r in expected_rows), key=_key)
+    assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
+    for i, (g, e) in enumerate(zip(got, exp)):
+        assert len(g) == len(e) and all(_close(a, b) for a, b in zip(g, e)), f"row {i}: {g} != {e}"
