@@ -69,3 +69,10 @@ def test_streaming_payload_ingest_neither_loses_nor_repeats(spark, sf001, scratc
     got = spark.read.parquet(out).collect()
     expected = ingest_daily_quotes(read_table(spark, sf001, "feed_payloads"), 1).collect()
     assert_same_multiset(got, expected)
+
+
+def test_registered_stream_load_matches_sql(spark, sf001):
+    from stockyard import jobs
+    from stockyard.streaming.quotes_sql import STREAMING_QUOTE_LOAD_SQL
+    from tests.oracle import assert_same_rows
+    assert_same_rows(jobs.streaming_quote_load(spark, sf001), sf001, STREAMING_QUOTE_LOAD_SQL)
