@@ -62,7 +62,11 @@ def lenient_decimal(c, precision: int, scale: int) -> tuple[Column, Column]:
     flags. Rounding works on the decimal digits of the text, so ``12.345`` becomes
     12.35 (a binary double would give 12.34).
     """
-    prefix = numeric_prefix(c)
+    return decimal_from_prefix(numeric_prefix(c), precision, scale)
+
+
+def decimal_from_prefix(prefix: Column, precision: int, scale: int) -> tuple[Column, Column]:
+    """:func:`lenient_decimal` from an already extracted numeric prefix."""
     as_double = prefix.try_cast("double")
     is_zero = as_double.isNull() | F.isnan(as_double) | (F.abs(as_double) == F.lit(float("inf")))
     exact = prefix.try_cast("decimal(38,10)")

@@ -8,6 +8,7 @@ nothing runs until the caller acts on it.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -297,8 +298,8 @@ def _scratch_warehouse(spark, tables_dir) -> warehouse.Warehouse:
     wh = warehouse.Warehouse(spark, checkpoint_subdir(spark, f"warehouse-{uuid.uuid4().hex}"))
     warehouse.create_star_schema(wh)
     t = _t(spark, tables_dir)
-    for name in STAR_TABLES:
-        wh.append(name, getattr(t, name))
+    with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
+        list(pool.map(lambda name: wh.append(name, getattr(t, name)), STAR_TABLES))
     return wh
 
 

@@ -51,8 +51,15 @@ def running_total(df: DataFrame, order: list[Column], group: list[str] | tuple =
 
 
 def positions(df: DataFrame, order: list[Column], group: list[str] | tuple = (),
-              out: str = "pos") -> DataFrame:
-    """1-based position of each row within its group (the whole table when no group)."""
+              out: str = "pos", bounded: bool = False) -> DataFrame:
+    """1-based position of each row within its group (the whole table when no group).
+
+    ``bounded`` is for inputs whose size is fixed by construction (a handful of seed
+    rows, a top-n cut): they are numbered by one plain window instead.
+    """
+    if bounded:
+        w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
+        return df.withColumn(out, F.row_number().over(w).cast("bigint"))
     return running_total(df, order, group, None, out)
 
 
@@ -74,7 +81,7 @@ def competition_rank(df: DataFrame, value: str, group: list[str] | tuple = (),
 
 
 def keys_above_max(df: DataFrame, order: list[Column], existing: DataFrame, key: str,
-                   out: str | None = None) -> DataFrame:
+                   out: str | None = None, bounded: bool = False) -> DataFrame:
     """New surrogate keys ``m + 1, m + 2, …`` in ``order``, with ``m`` the largest ``key`` in ``existing``.
 
     ``m`` is a scalar subquery, so nothing is collected; the numbering is the global
@@ -82,5 +89,5 @@ def keys_above_max(df: DataFrame, order: list[Column], existing: DataFrame, key:
     """
     out = out or key
     current_max = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
-    numbered = positions(df, order, out="__pos")
+    numbered = positions(df, order, out="__pos", bounded=bounded)
     return numbered.withColumn(out, (current_max + F.col("__pos")).cast("bigint")).drop("__pos")

@@ -121,7 +121,11 @@ def new_fact_rows(classified: DataFrame, fact: DataFrame, company_dim: DataFrame
 def load_fact(staged: DataFrame, company_dim: DataFrame, fact: DataFrame, layout: FactLayout) -> DataFrame:
     """The fact rows to append, with new keys above the stored maximum, in line order."""
     classified = classify_lines(staged, company_dim, layout)
-    winners = new_fact_rows(classified, fact, company_dim, layout)
+    return keyed_fact_rows(new_fact_rows(classified, fact, company_dim, layout), fact, layout)
+
+
+def keyed_fact_rows(winners: DataFrame, fact: DataFrame, layout: FactLayout) -> DataFrame:
+    """Winning lines as fact rows, numbered above the stored maximum key in line order."""
     keyed = keys_above_max(winners, [F.col("source_file").asc(), F.col("line_no").asc()], fact, layout.fact_key)
     extra = [F.lit(None).cast("decimal(18,2)").alias(c) for c in layout.null_columns]
     return keyed.select(*[c for c in layout.column_order if c not in layout.null_columns], *extra) \
@@ -142,7 +146,11 @@ def load_audit(staged: DataFrame, company_dim: DataFrame, fact: DataFrame, layou
     one small aggregation, so no line is joined back to its outcome.
     """
     classified = classify_lines(staged, company_dim, layout)
-    winners = new_fact_rows(classified, fact, company_dim, layout)
+    return audit_counts(classified, new_fact_rows(classified, fact, company_dim, layout))
+
+
+def audit_counts(classified: DataFrame, winners: DataFrame) -> DataFrame:
+    """Outcome counts from classified lines and the winning lines among them."""
     one = F.lit(1).cast("bigint")
     by_line = classified.select(F.coalesce("reason", F.lit("duplicate")).alias("status"), one.alias("n"))
     loaded = winners.select(F.lit("loaded").alias("status"), one.alias("n"))

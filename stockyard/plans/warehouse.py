@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,9 +141,14 @@ class Warehouse:
 # Schema, seeds, calendar, purge -------------------------------------------------------------
 
 def create_star_schema(wh: Warehouse) -> list[str]:
-    """Create every star and service table that is absent, dimensions first; returns the created ones."""
+    """Create every star and service table that is absent; returns the created ones.
+
+    The empty tables are independent, so their (small) write jobs are submitted together.
+    """
     tables = list(schemas.PUBLISH_ORDER) + list(schemas.SERVICE)
-    return [t for t in tables if wh.create(t)]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        created = list(pool.map(wh.create, tables))
+    return [t for t, c in zip(tables, created) if c]
 
 
 def build_date_dimension(spark: SparkSession, start_year: int = 1995, end_year: int = 2026,
@@ -186,7 +192,7 @@ def seed_companies(spark: SparkSession, company_dim: DataFrame) -> DataFrame:
         "headquarters string, employees int, market_cap_tier string")
     current = company_dim.filter(F.col("is_current")).select("ticker")
     fresh = seeds.join(current, "ticker", "left_anti")
-    keyed = keys_above_max(fresh, [F.col("ticker").asc()], company_dim, "company_key")
+    keyed = keys_above_max(fresh, [F.col("ticker").asc()], company_dim, "company_key", bounded=True)
     return keyed.select("company_key", "ticker", "company_name", "sector", "industry", "ceo", "founded",
                         "headquarters", "employees", "market_cap_tier", F.lit(None).cast("string").alias("description"),
                         F.lit(SEED_EFFECTIVE).cast("date").alias("effective_date"),
@@ -196,7 +202,7 @@ def seed_companies(spark: SparkSession, company_dim: DataFrame) -> DataFrame:
 def _seed_by_name(spark, existing: DataFrame, rows, ddl: str, name_col: str, key_col: str) -> DataFrame:
     seeds = spark.createDataFrame(list(rows), ddl)
     fresh = seeds.join(existing.select(name_col), name_col, "left_anti")
-    return keys_above_max(fresh, [F.col(name_col).asc()], existing, key_col)
+    return keys_above_max(fresh, [F.col(name_col).asc()], existing, key_col, bounded=True)
 
 
 def seed_dimensions(wh: Warehouse) -> dict[str, int]:
@@ -243,7 +249,7 @@ def run_company_load(wh: Warehouse, staged_companies: DataFrame, as_of=None) ->
     """Append new companies and write rejected lines; a rerun adds no rows."""
     as_of = as_of or datetime.date.today().isoformat()
     dim = wh.read("company_dim")
-    new_rows = loads.load_companies(staged_companies, dim, as_of)
+    new_rows = loads.load_companies(staged_companies, dim, as_of).checkpoint()
     rejected = loads.company_load_rejects(staged_companies, dim).select(
         "source_file", "line_no", "ticker", F.lit(None).cast("string").alias("date_text"), "reason")
     loaded = new_rows.count()
@@ -263,11 +269,16 @@ def run_fact_load(wh: Warehouse, staged: DataFrame, layout: loads.FactLayout, lo
     reject_table = "stock_rejects" if layout is loads.QUOTES else "financial_rejects"
     dim = wh.read("company_dim")
     fact = wh.read(fact_table)
-    # Counts (a handful of rows) are taken before the append, against the stored rows the
-    # append is planned on.
-    counts_rows = loads.load_audit(staged, dim, fact, layout).collect()
-    wh.append(reject_table, loads.rejects(staged, dim, layout).withColumnRenamed(layout.date_field, "date_text"))
-    wh.append(fact_table, loads.load_fact(staged, dim, fact, layout))
+    # The batch is classified once and its winners fixed once: both are checkpointed to
+    # the shared checkpoint folder, so the counts, the rejects and the append all see the
+    # same rows and none of them repeats the parse.
+    classified = loads.classify_lines(staged, dim, layout).checkpoint()
+    winners = loads.new_fact_rows(classified, fact, dim, layout).checkpoint()
+    counts_rows = loads.audit_counts(classified, winners).collect()
+    rejected = (classified.filter(F.col("reason").isNotNull())
+                .select(*loads.LINE_ORDER, "ticker", F.col(layout.date_field).alias("date_text"), "reason"))
+    wh.append(reject_table, rejected)
+    wh.append(fact_table, loads.keyed_fact_rows(winners, fact, layout))
     return _log(wh, load_id, fact_table, wh.spark.createDataFrame(counts_rows, "status string, rows bigint"))
 
 
