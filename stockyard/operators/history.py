@@ -74,7 +74,7 @@ def history_integrity(dim: DataFrame) -> DataFrame:
                     F.col("company_key"), F.lit(-1).cast("bigint").alias("delta")))
     events = starts.unionByName(ends)
     walked = running_total(events, [F.col("t").asc(), F.col("kind").asc(), F.col("company_key").asc()],
-                           group=["ticker"], weight="delta", out="open_after")
+                           group=["ticker"], weight="delta", out="open_after", nullable_groups=False)
     overlaps = (walked.filter(F.col("kind") == 1).groupBy("ticker")
                 .agg(F.sum(F.col("open_after") - 1).cast("bigint").alias("overlaps")))
     current = dim.groupBy("ticker").agg(F.count(F.when(F.col("is_current"), 1)).cast("bigint").alias("current_rows"))

@@ -26,12 +26,13 @@ _OFFSET = "__offset"
 
 
 def running_total(df: DataFrame, order: list[Column], group: list[str] | tuple = (),
-                  weight: str | None = None, out: str = "pos") -> DataFrame:
+                  weight: str | None = None, out: str = "pos", nullable_groups: bool = True) -> DataFrame:
     """Inclusive running sum of ``weight`` (1 per row when None) within each group, in ``order``.
 
     With no weight this is the 1-based position of the row; ``order`` should then be a
     total order within the group (add a unique tie-breaker) so the numbering is
-    deterministic when tasks are retried.
+    deterministic when tasks are retried. ``nullable_groups=False`` tells that the group
+    columns are never null, so the offsets join on the bare columns.
     """
     group = list(group)
     w = F.lit(1).cast("bigint") if weight is None else F.col(weight)
@@ -45,13 +46,14 @@ def running_total(df: DataFrame, order: list[Column], group: list[str] | tuple =
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select(*group, _CHUNK,
                            F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET))
-    joined = null_safe_join(local, offsets, group + [_CHUNK])
+    non_null = [_CHUNK] + ([] if nullable_groups else group)
+    joined = null_safe_join(local, offsets, group + [_CHUNK], non_null=non_null)
     return joined.withColumn(out, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint")) \
         .drop(_CHUNK, _LOCAL, _OFFSET)
 
 
 def positions(df: DataFrame, order: list[Column], group: list[str] | tuple = (),
-              out: str = "pos", bounded: bool = False) -> DataFrame:
+              out: str = "pos", bounded: bool = False, nullable_groups: bool = True) -> DataFrame:
     """1-based position of each row within its group (the whole table when no group).
 
     ``bounded`` is for inputs whose size is fixed by construction (a handful of seed
@@ -60,11 +62,11 @@ def positions(df: DataFrame, order: list[Column], group: list[str] | tuple = (),
     if bounded:
         w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
         return df.withColumn(out, F.row_number().over(w).cast("bigint"))
-    return running_total(df, order, group, None, out)
+    return running_total(df, order, group, None, out, nullable_groups)
 
 
 def competition_rank(df: DataFrame, value: str, group: list[str] | tuple = (),
-                     descending: bool = True, out: str = "rank") -> DataFrame:
+                     descending: bool = True, out: str = "rank", nullable: bool = True) -> DataFrame:
     """``1 + number of rows of the group with a strictly better value``: ties share, gaps follow.
 
     Rows are first counted per distinct (group, value) with a partial aggregation, so a
@@ -75,9 +77,9 @@ def competition_rank(df: DataFrame, value: str, group: list[str] | tuple = (),
     group = list(group)
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__cnt"))
     order = [F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()]
-    cum = running_total(counts, order, group, weight="__cnt", out="__cum")
+    cum = running_total(counts, order, group, weight="__cnt", out="__cum", nullable_groups=nullable)
     ranks = cum.select(*group, value, (F.col("__cum") - F.col("__cnt") + 1).cast("int").alias(out))
-    return null_safe_join(df, ranks, group + [value])
+    return null_safe_join(df, ranks, group + [value], non_null=[] if nullable else group + [value])
 
 
 def keys_above_max(df: DataFrame, order: list[Column], existing: DataFrame, key: str,

@@ -176,7 +176,8 @@ def market_cap_ranking_history(daily_stock: DataFrame, company_dim: DataFrame) -
     Ranks come from :func:`competition_rank`, which never puts a whole day in one task.
     """
     rows = daily_stock.select("company_key", "date_key", "market_cap").join(_current(company_dim), "company_key")
-    ranked = competition_rank(rows, "market_cap", group=["date_key"], out="Ranking")
+    # date_key and market_cap are never null in the daily fact.
+    ranked = competition_rank(rows, "market_cap", group=["date_key"], out="Ranking", nullable=False)
     return (ranked.select(date_of_key("date_key").alias("FullDate"), "Ticker", "CompanyName",
                           _dbl("market_cap", 1e12).alias("MarketCapTrillions"), "Ranking", "company_key")
             .orderBy(F.col("FullDate").desc(), "Ranking", "Ticker", "company_key").drop("company_key"))

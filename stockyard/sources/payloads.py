@@ -120,7 +120,7 @@ def first_n_per_ticker(feed_payloads: DataFrame, n: int | None = 1) -> DataFrame
     quotes = daily_quote_lines(payloads, None, keep=("fetched_at", "body"))
     order = [F.col("fetched_at").asc(), F.col("body").asc(), F.col("line_pos").asc()]
     if n is None:
-        numbered = positions(quotes, order, group=["Ticker"], out="Position")
+        numbered = positions(quotes, order, group=["Ticker"], out="Position", nullable_groups=False)
     else:
         w = Window.partitionBy("Ticker").orderBy(*order)
         numbered = quotes.withColumn("Position", F.row_number().over(w)).filter(F.col("Position") <= n)
