@@ -116,3 +116,13 @@ def test_backfill_and_dedupe_write_new_versions(spark, wh, sf001):
     assert filled.count() == read_table(spark, sf001, "daily_stock").count()
     W.run_dedupe_daily_stock(wh)
     assert wh.read("daily_stock").count() <= filled.count()
+
+
+def test_reload_after_type2_change_adds_no_facts(spark, wh, sf001):
+    _copy_star(spark, wh, sf001)
+    staged = read_table(spark, sf001, "staged_quotes")
+    W.run_fact_load(wh, staged, loads.QUOTES)
+    size = wh.read("daily_stock").count()
+    W.run_scd2_update(wh, read_table(spark, sf001, "company_changes"), "2026-01-08")
+    again = {r.status: r.rows for r in W.run_fact_load(wh, staged, loads.QUOTES).collect()}
+    assert "loaded" not in again and wh.read("daily_stock").count() == size
