@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an input that arrives in fewer splits than the cluster has cores.
+
+    Row-local parsing (regular expressions, casts, JSON) is CPU work; an input of one
+    small file would otherwise be parsed by one task. Inputs already split at least
+    that finely (many files, large files) are returned unchanged, so no shuffle is
+    added where the scan is parallel anyway.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -21,6 +21,7 @@ from stockyard.functions.numeric import lenient_decimal, lenient_double, lenient
 from stockyard.operators.dedupe import first_per_key
 from stockyard.operators.keys import current_key_per_ticker, stored_ticker_keys
 from stockyard.operators.numbering import keys_above_max
+from stockyard.operators.partitioning import spread_for_cpu
 
 LINE_ORDER = ["source_file", "line_no"]
 
@@ -89,7 +90,7 @@ def classify_lines(staged: DataFrame, company_dim: DataFrame, layout: FactLayout
     too large for its column). A null reason means the line is valid.
     """
     cur = current_key_per_ticker(company_dim)
-    rows = staged.join(cur, "ticker", "left")
+    rows = spread_for_cpu(staged).join(cur, "ticker", "left")
     y, m, d = date_parts(layout.date_field)
     date_ok = is_calendar_date(y, m, d)
     date_key = F.when(date_ok, (y * 10000 + m * 100 + d).cast("int"))
