@@ -8,12 +8,9 @@ nothing runs until the caller acts on it.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stockyard import schemas
 
 from stockyard.operators import history, indicators
 from stockyard.plans import checks, extract, loads, reports, warehouse
@@ -288,59 +285,12 @@ def extract_staging(spark, tables_dir) -> DataFrame:
 
 
 # Warehouse jobs ----------------------------------------------------------------------------
-# These write, so they run in a fresh warehouse folder under the shared checkpoint folder,
-# seeded with a copy of the given star tables.
-
-STAR_TABLES = ("company_dim", "daily_stock", "financial_facts", "valuation_facts")
-
-
-def _scratch_warehouse(spark, tables_dir) -> warehouse.Warehouse:
-    wh = warehouse.Warehouse(spark, checkpoint_subdir(spark, f"warehouse-{uuid.uuid4().hex}"))
-    warehouse.create_star_schema(wh)
-    t = _t(spark, tables_dir)
-    with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
-        list(pool.map(lambda name: wh.append(name, getattr(t, name)), STAR_TABLES))
-    return wh
-
-
-def _table_sizes(wh: warehouse.Warehouse, names) -> DataFrame:
-    parts = [wh.read(n).select(F.lit(n).alias("table_name")) for n in names]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counted = union.groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    listed = wh.spark.createDataFrame([(n,) for n in names], "table_name string")
-    return listed.join(counted, "table_name", "left").select(
-        "table_name", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
-
-
-def create_star_schema(spark, tables_dir) -> DataFrame:
-    """Create the star in a fresh warehouse, copy the given tables in, list every table with its rows."""
-    wh = _scratch_warehouse(spark, tables_dir)
-    return _table_sizes(wh, list(schemas.PUBLISH_ORDER) + list(schemas.SERVICE))
-
 
 def seed_dimensions(spark, tables_dir) -> DataFrame:
     """The example company rows that seeding would add to the given company dimension."""
     return warehouse.seed_companies(spark, _t(spark, tables_dir).company_dim)
 
 
-def purge_warehouse(spark, tables_dir) -> DataFrame:
-    """Copy the star into a fresh warehouse, seed it, purge it, and list what every table holds afterwards."""
-    wh = _scratch_warehouse(spark, tables_dir)
-    warehouse.seed_dimensions(wh)
-    warehouse.purge_warehouse(wh)
-    return _table_sizes(wh, list(schemas.PUBLISH_ORDER))
-
-
-def etl_load_and_report(spark, tables_dir) -> DataFrame:
-    """Run the whole warehouse job over a copy of the star and the staged files; the ranking report it prints."""
-    wh = _scratch_warehouse(spark, tables_dir)
-    t = _t(spark, tables_dir)
-    out = warehouse.run_etl(wh, t.staged_companies, t.staged_quotes, t.staged_financials, "2026-01-05")
-    return out["market_cap_ranking"]
-
-
 # Streaming jobs ----------------------------------------------------------------------------
 
 def _stream_source(tables_dir: str, name: str) -> str:
