@@ -258,11 +258,30 @@ def run_company_load(wh: Warehouse, staged_companies: DataFrame, as_of=None) ->
     return {"loaded": loaded}
 
 
+def key_high_water(wh: Warehouse, table: str, key: str) -> int:
+    """The largest surrogate key ever handed out for ``table``.
+
+    Read from the small ``key_marks`` table when it has a mark for the table; only the
+    first load of a table scans its key column.
+    """
+    marks = wh.read("key_marks").filter(F.col("table_name") == table).agg(F.max("max_key")).first()[0]
+    if marks is not None:
+        return int(marks)
+    stored = wh.read(table).agg(F.max(key)).first()[0]
+    return int(stored or 0)
+
+
 def run_fact_load(wh: Warehouse, staged: DataFrame, layout: loads.FactLayout, load_id: str | None = None) -> DataFrame:
     """Append a staged price or statement batch to its fact, write its rejects and counts.
 
     Returns the outcome counts of this batch (loaded, each reject reason, duplicate). A
     rerun, or a restart after a failed job, finds every line stored and adds nothing.
+
+    Only the stored rows of the batch's own days are read to find what is already
+    loaded: the day list is bounded by the calendar, and as a literal filter it prunes
+    ``date_key`` partitions (or Parquet row groups) instead of scanning the whole fact.
+    New keys start above the table's key high-water mark, which is recorded before the
+    rows are appended, so a failed append leaves a gap in the keys, never a repeat.
     """
     load_id = load_id or str(uuid.uuid4())
     fact_table = "daily_stock" if layout is loads.QUOTES else "financial_facts"
@@ -273,12 +292,19 @@ def run_fact_load(wh: Warehouse, staged: DataFrame, layout: loads.FactLayout, lo
     # the shared checkpoint folder, so the counts, the rejects and the append all see the
     # same rows and none of them repeats the parse.
     classified = loads.classify_lines(staged, dim, layout).checkpoint()
-    winners = loads.new_fact_rows(classified, fact, dim, layout).checkpoint()
+    days = [r[0] for r in classified.filter(F.col("reason").isNull()).select("date_key").distinct().collect()]
+    batch_days = fact.filter(F.col("date_key").isin(days)) if days else fact.limit(0)
+    winners = loads.new_fact_rows(classified, batch_days, dim, layout).checkpoint()
     counts_rows = loads.audit_counts(classified, winners).collect()
     rejected = (classified.filter(F.col("reason").isNotNull())
                 .select(*loads.LINE_ORDER, "ticker", F.col(layout.date_field).alias("date_text"), "reason"))
     wh.append(reject_table, rejected)
-    wh.append(fact_table, loads.keyed_fact_rows(winners, fact, layout))
+    new_rows = winners.count()
+    if new_rows:
+        base = key_high_water(wh, fact_table, layout.fact_key)
+        wh.append("key_marks", wh.spark.createDataFrame([(fact_table, base + new_rows)], schemas.KEY_MARKS))
+        mark = wh.spark.createDataFrame([(base,)], f"{layout.fact_key} bigint")
+        wh.append(fact_table, loads.keyed_fact_rows(winners, mark, layout))
     return _log(wh, load_id, fact_table, wh.spark.createDataFrame(counts_rows, "status string, rows bigint"))
 
 

@@ -126,3 +126,13 @@ def test_reload_after_type2_change_adds_no_facts(spark, wh, sf001):
     W.run_scd2_update(wh, read_table(spark, sf001, "company_changes"), "2026-01-08")
     again = {r.status: r.rows for r in W.run_fact_load(wh, staged, loads.QUOTES).collect()}
     assert "loaded" not in again and wh.read("daily_stock").count() == size
+
+
+def test_new_fact_keys_continue_from_the_high_water_mark(spark, wh, sf001):
+    _copy_star(spark, wh, sf001)
+    top = wh.read("daily_stock").agg(F.max("stock_fact_key")).first()[0]
+    staged = read_table(spark, sf001, "staged_quotes")
+    counts = {r.status: r.rows for r in W.run_fact_load(wh, staged, loads.QUOTES).collect()}
+    keys = [r.stock_fact_key for r in wh.read("daily_stock").filter(F.col("stock_fact_key") > top).collect()]
+    assert sorted(keys) == list(range(top + 1, top + 1 + counts["loaded"]))
+    assert W.key_high_water(wh, "daily_stock", "stock_fact_key") == top + counts["loaded"]
