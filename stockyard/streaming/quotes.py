@@ -57,6 +57,7 @@ class StreamingQuoteLoad:
         self.output = output.rstrip("/")
         self.loaded_path = f"{self.output}/loaded"
         self.rejects_path = f"{self.output}/rejects"
+        self._base_key = None
 
     def loaded(self) -> DataFrame:
         return self.spark.read.schema(_loaded_schema()).parquet(self.loaded_path)
@@ -73,16 +74,20 @@ class StreamingQuoteLoad:
          .select(*LINE_ORDER, "ticker", "trade_date", "reason", F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(self.rejects_path))
-        valid = classified.filter(F.col("reason").isNull()).drop("reason", "trade_date")
-        fresh = valid.join(stored_ticker_keys(self.base, self.dim), ["ticker", "date_key"], "left_anti")
+        valid = classified.filter(F.col("reason").isNull()).drop("reason", "trade_date").checkpoint()
+        # A batch spans a few trading days (bounded by the calendar), so its day list is small;
+        # as a literal filter it prunes what is read of the base fact and of the streamed rows.
+        days = [r.date_key for r in valid.select("date_key").distinct().collect()]
+        if not days:
+            return
+        base_days = self.base.filter(F.col("date_key").isin(days))
+        fresh = valid.join(stored_ticker_keys(base_days, self.dim), ["ticker", "date_key"], "left_anti")
         winners = first_per_key(fresh, ["ticker", "date_key"], LINE_ORDER).checkpoint()
         if winners.isEmpty():
             return
         if not self._has_loaded():
             self._append(winners, None)
             return
-        # A batch spans a few trading days, so its day list is small and prunes the partitions read.
-        days = [r.date_key for r in winners.select("date_key").distinct().collect()]
         stored = self.loaded().filter(F.col("date_key").isin(days))
         s = stored.select("ticker", "date_key", F.struct(*LINE_ORDER).alias("stored_line"), "stock_fact_key")
         matched = winners.join(s, ["ticker", "date_key"], "left")
@@ -93,8 +98,15 @@ class StreamingQuoteLoad:
         if not better.isEmpty():
             self._replace(better, days)
 
+    def _base_max(self) -> int:
+        if self._base_key is None:
+            self._base_key = int(self.base.agg(F.max("stock_fact_key")).first()[0] or 0)
+        return self._base_key
+
     def _append(self, rows: DataFrame, stored: DataFrame | None) -> None:
-        existing = self.base.select("stock_fact_key")
+        # The base fact's largest key is read once per stream; later batches only add the
+        # streamed rows' own keys.
+        existing = self.spark.createDataFrame([(self._base_max(),)], "stock_fact_key bigint")
         if stored is not None:
             existing = existing.unionByName(self.loaded().select("stock_fact_key"))
         keyed = keys_above_max(rows, [F.col("source_file").asc(), F.col("line_no").asc()], existing, "stock_fact_key")
