@@ -62,9 +62,30 @@ def positions(df: DataFrame, order: list[Column], group: list[str] | tuple = (),
     if bounded:
         w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
         return df.withColumn(out, F.row_number().over(w).cast("bigint"))
+    if not group:
+        return global_positions(df, order, out)
     return running_total(df, order, group, None, out, nullable_groups)
 
 
+def global_positions(df: DataFrame, order: list[Column], out: str = "pos") -> DataFrame:
+    """1-based position of every row of the table in ``order``, with one shuffle of the rows.
+
+    The rows are range-partitioned and sorted within each partition; a row's index in its
+    partition comes from ``monotonically_increasing_id`` (partition index in the upper
+    bits, row index in the lower 33). The per-partition counts, one row per partition,
+    are cumulated and broadcast back as offsets.
+    """
+    sorted_chunks = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    chunk = F.spark_partition_id().cast("bigint")
+    local = (sorted_chunks.withColumn(_CHUNK, chunk)
+             .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(chunk, 33) + 1))
+    sizes = local.groupBy(_CHUNK).agg(F.count(F.lit(1)).alias(_SIZE))
+    before = Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_CHUNK, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET))
+    joined = local.join(F.broadcast(offsets), _CHUNK)
+    return joined.withColumn(out, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint")).drop(_CHUNK, _LOCAL, _OFFSET)
+
+
 def competition_rank(df: DataFrame, value: str, group: list[str] | tuple = (),
                      descending: bool = True, out: str = "rank", nullable: bool = True) -> DataFrame:
     """``1 + number of rows of the group with a strictly better value``: ties share, gaps follow.
