@@ -40,8 +40,7 @@ def integer_prefix(c) -> Column:
 def lenient_double(c) -> Column:
     """Text to double by the lenient rules; never null."""
     value = numeric_prefix(c).try_cast("double")
-    return F.when(value.isNull() | F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit(0.0)) \
-        .otherwise(value)
+    return F.when(F.coalesce(F.abs(value) == F.lit(float("inf")), F.lit(True)), F.lit(0.0)).otherwise(value)
 
 
 def lenient_long(c) -> Column:
@@ -67,8 +66,8 @@ def lenient_decimal(c, precision: int, scale: int) -> tuple[Column, Column]:
 
 def decimal_from_prefix(prefix: Column, precision: int, scale: int) -> tuple[Column, Column]:
     """:func:`lenient_decimal` from an already extracted numeric prefix."""
-    as_double = prefix.try_cast("double")
-    is_zero = as_double.isNull() | F.isnan(as_double) | (F.abs(as_double) == F.lit(float("inf")))
+    # The prefix is '' or a decimal literal, so the double is null only for '' and never NaN.
+    is_zero = F.coalesce(F.abs(prefix.try_cast("double")) == F.lit(float("inf")), F.lit(True))
     exact = prefix.try_cast("decimal(38,10)")
     fitted = F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
     zero = F.lit(0).cast(f"decimal({precision},{scale})")
