@@ -321,3 +321,10 @@ def streaming_quote_load(spark, tables_dir) -> DataFrame:
                                                  t.daily_stock, f"{run}/out", f"{run}/checkpoint")
     query.awaitTermination()
     return load.appended_rows().select(*loads.QUOTES.column_order[1:])
+
+
+def constraint_violations(spark, tables_dir) -> DataFrame:
+    """Stored rows that break the declared keys, required columns, text limits and references."""
+    from stockyard.operators.constraints import star_violations
+    t = _t(spark, tables_dir)
+    return star_violations(t.company_dim, t.daily_stock, t.financial_facts, t.valuation_facts)
