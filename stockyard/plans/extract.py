@@ -29,7 +29,8 @@ def run_extract(universe: DataFrame, feed_payloads: DataFrame, feeds=FEEDS, n: i
     if "prices" in feeds:
         endpoints.append(P.OVERVIEW)
     landed = feed_payloads.filter(F.col("endpoint").isin(*set(endpoints))).join(chosen, "ticker", "left_semi")
-    out = {"tickers.csv": rank_universe(universe)}
+    # The ranking file is written in rank order: part files follow the range-partitioned sort.
+    out = {"tickers.csv": rank_universe(universe).orderBy("Rank")}
     if "overviews" in feeds:
         out["companies.csv"] = exports.company_rows(landed)
     if "prices" in feeds:

@@ -235,3 +235,27 @@ def rejected_payloads(feed_payloads: DataFrame) -> DataFrame:
               .otherwise(F.lit("no_rows")))
     rows = feed_payloads.filter(endpoint.isin(DAILY, OVERVIEW, INCOME, BALANCE)).filter(~F.coalesce(yields, F.lit(False)))
     return rows.select("ticker", "endpoint", "fetched_at", reason.alias("reason"))
+
+
+# Landed batches ---------------------------------------------------------------------------
+
+PAYLOAD_DDL = "ticker string, endpoint string, fetched_at timestamp, body string"
+
+
+def read_landed_payloads(spark, paths: list[str]) -> DataFrame:
+    """Landed responses of many runs or tickers as one multi-path scan (duplicates kept)."""
+    return spark.read.schema(T.StructType.fromDDL(PAYLOAD_DDL)).parquet(*paths)
+
+
+def combine_batches(batches) -> DataFrame:
+    """Concatenate per-ticker batches by column name, keeping duplicates; missing batches add nothing.
+
+    A ticker whose fetch failed contributes no batch (``None``) rather than an error.
+    """
+    present = [b for b in batches if b is not None]
+    if not present:
+        raise ValueError("no batches to combine")
+    out = present[0]
+    for b in present[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out

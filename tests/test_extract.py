@@ -111,3 +111,26 @@ def test_merge_count_reported(spark, sf001):
     merged = P.merge_statements(read_table(spark, sf001, "feed_payloads"))
     matched = merged.filter("Matched").count()
     assert 0 < matched < merged.count()
+
+
+def test_written_ranking_file_is_in_rank_order(spark, sf001, scratch):
+    import glob
+
+    import pandas as pd
+
+    t_univ = universe.scan_universe(read_table(spark, sf001, "ticker_universe"))
+    staged = extract.run_extract(t_univ, read_table(spark, sf001, "feed_payloads"), feeds=("balance",))
+    paths = extract.write_extract(staged, os.path.join(scratch, "out"))
+    parts = sorted(glob.glob(os.path.join(paths["tickers.csv"], "part-*.csv")))
+    ranks = pd.concat([pd.read_csv(p) for p in parts])["Rank"].tolist()
+    assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_combine_batches_keeps_duplicates(spark, sf001):
+    feed = read_table(spark, sf001, "feed_payloads")
+    a = feed.filter("endpoint = 'OVERVIEW'")
+    both = P.combine_batches([a, None, a.drop("fetched_at")])
+    assert both.count() == 2 * a.count()
+    assert both.filter("fetched_at IS NULL").count() >= a.count()
+    path = os.path.join(os.path.dirname(sf001), "sf0.01", "feed_payloads.parquet")
+    assert P.read_landed_payloads(spark, [path, path]).count() == 2 * feed.count()
