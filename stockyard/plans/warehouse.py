@@ -25,6 +25,7 @@ from stockyard.operators.history import apply_scd2_changes
 from stockyard.operators.indicators import backfill_indicators
 from stockyard.operators.numbering import keys_above_max
 from stockyard.plans import checks, loads, reports
+from stockyard.session import ensure_checkpoint_dir
 
 # Fixed dimension rows the warehouse starts with: sectors (name, description).
 SEED_SECTORS = (
@@ -73,6 +74,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_daily = partition_daily
+        # Loads checkpoint their classified batches to the shared checkpoint folder.
+        ensure_checkpoint_dir(spark)
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

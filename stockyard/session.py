@@ -36,15 +36,19 @@ def build_session(master: str = "local[*]", app_name: str = "stockyard",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder, creating a scratch one only when unset.
+    """Return the cluster's shared checkpoint folder, creating a scratch one only for a local session.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared file system folder and is
-    used as is; a local session without it gets a fresh temporary folder.
+    On a cluster ``spark.checkpoint.dir`` names a shared file system folder and is used
+    as is; without it the jobs refuse to run, since a folder local to one machine would
+    not survive losing that machine. A local session without it gets a fresh
+    temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on a shared file system")
         configured = tempfile.mkdtemp(prefix="stockyard-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)

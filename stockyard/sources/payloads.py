@@ -239,7 +239,7 @@ def rejected_payloads(feed_payloads: DataFrame) -> DataFrame:
 
 # Landed batches ---------------------------------------------------------------------------
 
-PAYLOAD_DDL = "ticker string, endpoint string, fetched_at timestamp, body string"
+PAYLOAD_DDL = "ticker string, endpoint string, fetched_at timestamp_ntz, body string"
 
 
 def read_landed_payloads(spark, paths: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockyard.sources.payloads import ingest_daily_quotes
 
 PAYLOAD_SCHEMA = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("endpoint", T.StringType()),
-                               T.StructField("fetched_at", T.TimestampType()), T.StructField("body", T.StringType())])
+                               T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("body", T.StringType())])
 
 
 def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:

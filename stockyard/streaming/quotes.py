@@ -28,6 +28,7 @@ from stockyard.operators.dedupe import first_per_key
 from stockyard.operators.keys import stored_ticker_keys
 from stockyard.operators.numbering import keys_above_max
 from stockyard.plans.loads import LINE_ORDER, QUOTES, classify_lines
+from stockyard.session import ensure_checkpoint_dir
 
 STAGED_QUOTES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
                                      T.StructField("line_no", T.LongType())]
@@ -58,6 +59,7 @@ class StreamingQuoteLoad:
         self.loaded_path = f"{self.output}/loaded"
         self.rejects_path = f"{self.output}/rejects"
         self._base_key = None
+        ensure_checkpoint_dir(spark)
 
     def loaded(self) -> DataFrame:
         return self.spark.read.schema(_loaded_schema()).parquet(self.loaded_path)
