@@ -120,7 +120,6 @@ def apply_scd2_changes(dim: DataFrame, changes: DataFrame, as_of, key_base=None)
             req = F.trim(F.col(col)).try_cast("int")
         else:
             req = F.col(col)
-        new = F.coalesce(req, cur) if col != "description" else F.when(req.isNotNull(), req).otherwise(cur)
         new_vals[col] = F.when(F.col(col).isNotNull(), req).otherwise(cur)
         differs = differs | (F.col(col).isNotNull() & ~req.eqNullSafe(cur))
     changed = cand.filter(differs)

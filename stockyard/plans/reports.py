@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions.dates import date_of_key, quarter_of_key, year_of_key
-from stockyard.operators.joins import null_safe_join
 from stockyard.operators.keys import current_companies
 from stockyard.operators.numbering import competition_rank, positions
 from stockyard.operators.snapshots import latest_per_group, latest_snapshot
