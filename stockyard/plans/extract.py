@@ -11,6 +11,8 @@ from stockyard.sources.staging import write_staging_csv
 from stockyard.sources.universe import rank_universe, select_universe
 
 FEEDS = ("prices", "overviews", "income", "balance")
+# Name under which the extract reports the income quarters that found their balance sheet.
+MATCHED = "matched_statements"
 
 
 def run_extract(universe: DataFrame, feed_payloads: DataFrame, feeds=FEEDS, n: int | None = None,
@@ -36,17 +38,23 @@ def run_extract(universe: DataFrame, feed_payloads: DataFrame, feeds=FEEDS, n: i
     if "prices" in feeds:
         out["stock_data.csv"] = exports.stock_rows(landed, days)
     if "income" in feeds and "balance" in feeds:
-        out["financials.csv"] = exports.financial_rows(landed)
+        merged = P.merge_statements(landed)
+        out["financials.csv"] = exports.financial_rows(landed, merged=merged)
+        out[MATCHED] = merged.filter("Matched").select("Ticker", "FiscalDate")
     return out
 
 
 def write_extract(staged: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write every staging DataFrame under ``out_dir`` as a CSV file set; returns the paths."""
-    return {name: write_staging_csv(df, f"{out_dir.rstrip('/')}/{name}") for name, df in staged.items()}
+    return {name: write_staging_csv(df, f"{out_dir.rstrip('/')}/{name}") for name, df in staged.items()
+            if name != MATCHED}
 
 
 def extract_summary(staged: dict[str, DataFrame]) -> DataFrame:
-    """``staging_file, rows`` for every staging DataFrame, as one lazy aggregation."""
+    """``staging_file, rows`` for every staging DataFrame, as one lazy aggregation.
+
+    The row named ``matched_statements`` counts the income quarters that found a balance sheet.
+    """
     parts = [df.select(F.lit(name).alias("staging_file")) for name, df in staged.items()]
     union = parts[0]
     for p in parts[1:]:

@@ -102,7 +102,9 @@ def test_extract_honours_feed_choice(spark, sf001):
     only_balance = extract.run_extract(t_univ, feed, feeds=("balance",))
     assert set(only_balance) == {"tickers.csv"}
     both = extract.run_extract(t_univ, feed, feeds=("income", "balance"))
-    assert set(both) == {"tickers.csv", "financials.csv"}
+    assert set(both) == {"tickers.csv", "financials.csv", extract.MATCHED}
+    summary = {r.staging_file: r.rows for r in extract.extract_summary(both).collect()}
+    assert 0 < summary[extract.MATCHED] < summary["financials.csv"]
     one = extract.run_extract(t_univ, feed, ticker="ROBXD")
     assert {r.Ticker for r in one["stock_data.csv"].collect()} <= {"ROBXD"}
 
