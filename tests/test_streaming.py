@@ -76,3 +76,32 @@ def test_registered_stream_load_matches_sql(spark, sf001):
     from stockyard.streaming.quotes_sql import STREAMING_QUOTE_LOAD_SQL
     from tests.oracle import assert_same_rows
     assert_same_rows(jobs.streaming_quote_load(spark, sf001), sf001, STREAMING_QUOTE_LOAD_SQL)
+
+
+def test_earlier_line_in_a_later_batch_replaces_the_stored_row(spark, scratch):
+    import datetime
+
+    import pandas as pd
+
+    cols = ["source_file", "line_no", "ticker", "trade_date", "open_price", "high_price", "low_price", "close_price",
+            "volume", "market_cap", "daily_return"]
+    late_line = ["b.csv", 5, "A", "2026-01-05", "9", "9", "9", "9", "9", "9", "0"]
+    early_line = ["a.csv", 2, "A", "2026-01-05", "1", "1", "1", "1", "1", "1", "0"]
+    other = ["b.csv", 6, "A", "2026-01-06", "2", "2", "2", "2", "2", "2", "0"]
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    for i, rows in enumerate([[late_line, other], [early_line]]):
+        path = os.path.join(folder, f"batch-{i}.parquet")
+        pd.DataFrame(rows, columns=cols).astype({"line_no": "int64"}).to_parquet(path, index=False)
+        stamp = time.time() - 100 + i
+        os.utime(path, (stamp, stamp))
+    dim = spark.createDataFrame([(7, "A", True, datetime.date(2025, 1, 1))],
+                                "company_key bigint, ticker string, is_current boolean, effective_date date")
+    base = spark.createDataFrame([(1, 20250102, 7)], "stock_fact_key bigint, date_key int, company_key bigint")
+    q, load = start_quote_load(spark, folder, dim, base, os.path.join(scratch, "out"), os.path.join(scratch, "ck"),
+                               max_files_per_trigger=1)
+    q.awaitTermination()
+    rows = {r.date_key: r for r in load.appended_rows().collect()}
+    assert set(rows) == {20260105, 20260106}
+    assert str(rows[20260105].open_price) == "1.00"
+    assert len({r.stock_fact_key for r in rows.values()}) == 2
