@@ -109,6 +109,11 @@ def stale_tickers(spark, tables_dir) -> DataFrame:
     return reports.stale_tickers(t.daily_stock, t.company_dim)
 
 
+def latest_valuations(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reports.latest_valuations(t.valuation_facts, t.company_dim)
+
+
 def format_report(spark, tables_dir) -> DataFrame:
     """The top-revenue report with its display columns, as the console prints it."""
     t = _t(spark, tables_dir)

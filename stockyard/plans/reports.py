@@ -286,3 +286,17 @@ def console_reports(daily_stock: DataFrame, financial_facts: DataFrame, company_
     revenue = format_report(top_revenue(financial_facts, company_dim), billions=("RevenueB", "NetIncomeB"),
                             percents=("GrossMargin", "NetMargin", "ROE", "ROA"), cut={"CompanyName": 23})
     return {"market_cap_ranking": ranking, "sector_breakdown": sectors, "top_revenue": revenue}
+
+
+VALUATION_COLUMNS = (("pe_ratio", "PERatio"), ("forward_pe", "ForwardPE"), ("peg_ratio", "PEGRatio"),
+                     ("price_to_sales", "PriceToSales"), ("price_to_book", "PriceToBook"),
+                     ("ev_to_ebitda", "EVToEBITDA"), ("ev_to_revenue", "EVToRevenue"),
+                     ("dividend_yield", "DividendYield"), ("beta", "Beta"), ("short_ratio", "ShortRatio"))
+
+
+def latest_valuations(valuation_facts: DataFrame, company_dim: DataFrame) -> DataFrame:
+    """Each current company's valuation ratios on its own latest valuation date, by ticker."""
+    rows = latest_per_group(valuation_facts).join(_current(company_dim), "company_key")
+    return (rows.select("Ticker", "CompanyName", date_of_key("date_key").alias("FullDate"),
+                        *[F.col(c).alias(a) for c, a in VALUATION_COLUMNS], "company_key", "valuation_key")
+            .orderBy("Ticker", "company_key", "valuation_key").drop("company_key", "valuation_key"))

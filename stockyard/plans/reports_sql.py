@@ -161,3 +161,14 @@ FROM company_dim c LEFT JOIN last l ON l.company_key = c.company_key
 WHERE c.is_current
   AND NOT EXISTS (SELECT 1 FROM daily_stock s, latest WHERE s.company_key = c.company_key AND s.date_key = latest.d)
 """
+
+LATEST_VALUATIONS_SQL = """
+SELECT c.ticker AS Ticker, c.company_name AS CompanyName,
+       make_date(v.date_key // 10000, (v.date_key // 100) % 100, v.date_key % 100) AS FullDate,
+       v.pe_ratio AS PERatio, v.forward_pe AS ForwardPE, v.peg_ratio AS PEGRatio, v.price_to_sales AS PriceToSales,
+       v.price_to_book AS PriceToBook, v.ev_to_ebitda AS EVToEBITDA, v.ev_to_revenue AS EVToRevenue,
+       v.dividend_yield AS DividendYield, v.beta AS Beta, v.short_ratio AS ShortRatio
+FROM valuation_facts v JOIN company_dim c ON c.company_key = v.company_key AND c.is_current
+WHERE v.date_key = (SELECT max(w.date_key) FROM valuation_facts w WHERE w.company_key = v.company_key)
+ORDER BY c.ticker, c.company_key, v.valuation_key
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("top_revenue", sql.TOP_REVENUE_SQL),
     ("price_history", sql.PRICE_HISTORY_SQL),
     ("stale_tickers", sql.STALE_TICKERS_SQL),
+    ("latest_valuations", sql.LATEST_VALUATIONS_SQL),
 ]
 
 
