@@ -58,9 +58,11 @@ def valid_date_key_from_text(c, first_year: int = FIRST_YEAR, last_year: int = L
 
 
 def date_of_key(c) -> Column:
-    """The DATE of a ``yyyymmdd`` key."""
+    """The DATE of a ``yyyymmdd`` key; null when the key is not a real date (instead of failing the job)."""
     k = _col(c)
-    return F.make_date((k / 10000).cast("int"), ((k / 100).cast("int") % 100), k % 100)
+    y, m, d = (k / 10000).cast("int"), (k / 100).cast("int") % 100, k % 100
+    ok = F.coalesce(m.between(1, 12) & (d >= 1) & (d <= days_in_month(y, m)) & (y >= 1), F.lit(False))
+    return F.when(ok, F.make_date(y, m, d))
 
 
 def key_of_date(c) -> Column:

@@ -45,7 +45,7 @@ def rank_universe(universe: DataFrame) -> DataFrame:
     scanned = universe.withColumn("__scan", F.monotonically_increasing_id())
     order = [F.col("MarketCap").desc(), F.col("Symbol").asc(), F.col("__scan").asc()]
     ranked = positions(scanned, order, out="Rank")
-    return ranked.select(F.col("Rank").cast("int"), "Symbol", F.round("MarketCap", 0).cast("bigint").alias("MarketCap"))
+    return ranked.select(F.col("Rank").cast("int"), "Symbol", F.round("MarketCap", 0).try_cast("bigint").alias("MarketCap"))
 
 
 def select_universe(universe: DataFrame, n: int | None = None, ticker: str | None = None) -> DataFrame:
