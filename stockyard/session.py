@@ -16,6 +16,25 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, partition_mb: int = 256) -> dict:
+    """Settings for a large cluster: many initial shuffle partitions that AQE coalesces.
+
+    Shuffles start with about four partitions per core (at least 2,000) so that a very
+    large stage never has partitions bigger than executor memory; AQE then merges small
+    ones towards ``partition_mb`` and splits skewed join partitions above it. Scans split
+    files at the same size.
+    """
+    size = f"{partition_mb}m"
+    return {
+        "spark.sql.shuffle.partitions": str(max(2000, 4 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "stockyard",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.

@@ -176,3 +176,11 @@ def test_company_load_first_line_wins_and_unknown_values(spark):
     assert rejects == {5: "ticker", 6: "too_long"}
     keys = [(r.ticker, r.company_key) for r in loads.assign_surrogate_keys(staged, dim).orderBy("company_key").collect()]
     assert keys == [("NEW", 6), ("TOOLONGTICKER", 7), ("LONG", 8)]
+
+
+def test_cluster_profile_sizes_partitions_for_aqe():
+    from stockyard.session import cluster_conf
+    conf = cluster_conf(4000)
+    assert conf["spark.sql.shuffle.partitions"] == "16000"
+    assert conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "256m"
+    assert cluster_conf(8)["spark.sql.shuffle.partitions"] == "2000"
