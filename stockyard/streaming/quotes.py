@@ -71,12 +71,13 @@ class StreamingQuoteLoad:
         return fs.exists(path)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch, self.dim, QUOTES)
+        # Classified once and checkpointed: the rejects and the valid lines share one parse.
+        classified = classify_lines(batch, self.dim, QUOTES).checkpoint()
         (classified.filter(F.col("reason").isNotNull())
          .select(*LINE_ORDER, "ticker", "trade_date", "reason", F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(self.rejects_path))
-        valid = classified.filter(F.col("reason").isNull()).drop("reason", "trade_date").checkpoint()
+        valid = classified.filter(F.col("reason").isNull()).drop("reason", "trade_date")
         # A batch spans a few trading days (bounded by the calendar), so its day list is small;
         # as a literal filter it prunes what is read of the base fact and of the streamed rows.
         days = [r.date_key for r in valid.select("date_key").distinct().collect()]
