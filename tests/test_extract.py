@@ -136,3 +136,13 @@ def test_combine_batches_keeps_duplicates(spark, sf001):
     assert both.filter("fetched_at IS NULL").count() >= a.count()
     path = os.path.join(os.path.dirname(sf001), "sf0.01", "feed_payloads.parquet")
     assert P.read_landed_payloads(spark, [path, path]).count() == 2 * feed.count()
+
+
+def test_one_decimal_exports(spark, sf001):
+    feed = read_table(spark, sf001, "feed_payloads")
+    rows = exports.stock_rows(feed, one_decimal=True)
+    assert dict(rows.dtypes)["DailyReturn"] == "decimal(8,1)"
+    fin = exports.financial_rows(feed, one_decimal=True)
+    assert {t for c, t in fin.dtypes if c != "Ticker" and c != "QuarterEnd"} <= {
+        "decimal(18,1)", "decimal(10,1)", "decimal(8,1)"}
+    assert fin.count() == exports.financial_rows(feed).count()
