@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.dates import date_of_key
-from stockyard.operators.numbering import running_total
+from stockyard.operators.numbering import positions, running_total
 
 DIM_COLUMNS = ["company_key", "ticker", "company_name", "sector", "industry", "ceo", "founded", "headquarters",
                "employees", "market_cap_tier", "description", "effective_date", "expiry_date", "is_current"]
@@ -124,7 +124,7 @@ def apply_scd2_changes(dim: DataFrame, changes: DataFrame, as_of, key_base=None)
         differs = differs | (F.col(col).isNotNull() & ~req.eqNullSafe(cur))
     changed = cand.filter(differs)
     max_key = dim.agg(F.max("company_key")).scalar() if key_base is None else F.lit(key_base)
-    numbered = running_total(changed, [F.col("ticker").asc()], out="__pos")
+    numbered = positions(changed, [F.col("ticker").asc()], out="__pos")
     new_rows = numbered.select(
         (max_key + F.col("__pos")).cast("bigint").alias("company_key"), "ticker",
         *[new_vals[c].alias(c) if c in new_vals else F.col(f"cur_{c}").alias(c)
