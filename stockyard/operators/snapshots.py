@@ -11,12 +11,16 @@ def latest_key(df: DataFrame, key: str = "date_key"):
     return df.agg(F.max(key)).scalar()
 
 
-def latest_snapshot(df: DataFrame, key: str = "date_key") -> DataFrame:
+def latest_snapshot(df: DataFrame, key: str = "date_key", value: int | None = None) -> DataFrame:
     """Rows on the table-wide largest ``key``, taken before any other filter.
 
     Tickers that stopped trading earlier drop out. On a table partitioned by ``key`` the
-    subquery becomes a runtime partition filter.
+    subquery becomes a runtime partition filter. When the largest key is already known
+    (``value``, e.g. from a warehouse's day list), it is a literal filter instead: no scan
+    for the maximum, static partition pruning, and a filter pushed into the Parquet scan.
     """
+    if value is not None:
+        return df.filter(F.col(key) == F.lit(value))
     return df.filter(F.col(key) == latest_key(df, key))
 
 

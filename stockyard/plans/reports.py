@@ -30,9 +30,9 @@ def _current(dim: DataFrame) -> DataFrame:
         F.col("sector").alias("Sector"), F.col("industry").alias("Industry"))
 
 
-def latest_prices(daily_stock: DataFrame) -> DataFrame:
+def latest_prices(daily_stock: DataFrame, latest_day: int | None = None) -> DataFrame:
     """Price rows on the table-wide latest trading day."""
-    return latest_snapshot(daily_stock).select(
+    return latest_snapshot(daily_stock, value=latest_day).select(
         "stock_fact_key", "date_key", "company_key", "close_price", "volume", "market_cap")
 
 
@@ -42,11 +42,13 @@ def latest_statements(financial_facts: DataFrame) -> DataFrame:
         "financial_key", "date_key", "company_key", "revenue", "net_income", "gross_margin", "net_margin")
 
 
-def _latest_day_companies(daily_stock: DataFrame, company_dim: DataFrame) -> DataFrame:
-    return latest_snapshot(daily_stock).select("company_key", "market_cap").join(_current(company_dim), "company_key")
+def _latest_day_companies(daily_stock: DataFrame, company_dim: DataFrame, latest_day: int | None = None) -> DataFrame:
+    return (latest_snapshot(daily_stock, value=latest_day).select("company_key", "market_cap")
+            .join(_current(company_dim), "company_key"))
 
 
-def sector_breakdown(daily_stock: DataFrame, company_dim: DataFrame, approximate: bool = False) -> DataFrame:
+def sector_breakdown(daily_stock: DataFrame, company_dim: DataFrame, approximate: bool = False,
+                     latest_day: int | None = None) -> DataFrame:
     """Per sector: distinct tickers and total market cap (trillions) on the latest day.
 
     Sectors group as exact text; a null sector is one group. The distinct count is
@@ -54,7 +56,7 @@ def sector_breakdown(daily_stock: DataFrame, company_dim: DataFrame, approximate
     spreads over its tickers. ``approximate`` swaps the exact count for a HyperLogLog++
     estimate (about 1% standard error), for very large universes.
     """
-    base = _latest_day_companies(daily_stock, company_dim)
+    base = _latest_day_companies(daily_stock, company_dim, latest_day)
     count = (F.approx_count_distinct("Ticker", rsd=0.01) if approximate else F.countDistinct("Ticker"))
     return (base.groupBy("Sector")
             .agg(count.cast("bigint").alias("Companies"),
@@ -62,14 +64,15 @@ def sector_breakdown(daily_stock: DataFrame, company_dim: DataFrame, approximate
             .orderBy(F.col("TotalMarketCapT").desc(), F.col("Sector").asc_nulls_first()))
 
 
-def market_cap_ranking(daily_stock: DataFrame, company_dim: DataFrame, n: int = 50) -> DataFrame:
+def market_cap_ranking(daily_stock: DataFrame, company_dim: DataFrame, n: int = 50,
+                       latest_day: int | None = None) -> DataFrame:
     """Top ``n`` current companies by market cap on the latest day, with tied ranks.
 
     The cut is taken first (a top-k, planned as TakeOrderedAndProject with no global
     sort), then ranked: every row with a larger cap is inside the cut, so the ranks
     are the same as ranking the whole day.
     """
-    top = (_latest_day_companies(daily_stock, company_dim)
+    top = (_latest_day_companies(daily_stock, company_dim, latest_day)
            .orderBy(F.col("market_cap").desc(), F.col("Ticker").asc(), F.col("company_key").asc())
            .limit(n))
     ranked = top.withColumn("Rank", F.rank().over(Window.orderBy(F.col("market_cap").desc())))
@@ -78,9 +81,10 @@ def market_cap_ranking(daily_stock: DataFrame, company_dim: DataFrame, n: int =
             .orderBy("Rank", "Ticker"))
 
 
-def companies_with_market_cap(company_dim: DataFrame, daily_stock: DataFrame) -> DataFrame:
+def companies_with_market_cap(company_dim: DataFrame, daily_stock: DataFrame,
+                              latest_day: int | None = None) -> DataFrame:
     """Every current company with its latest-day market cap in billions (0 when it has no row)."""
-    snap = latest_snapshot(daily_stock).select("company_key", "market_cap")
+    snap = latest_snapshot(daily_stock, value=latest_day).select("company_key", "market_cap")
     rows = _current(company_dim).join(snap, "company_key", "left").withColumn(
         "MarketCapB", F.coalesce(_dbl("market_cap", 1e9), F.lit(0.0)))
     numbered = positions(rows, [F.col("Ticker").asc(), F.col("company_key").asc()], out="RowNumber")
@@ -102,14 +106,15 @@ def latest_financials(financial_facts: DataFrame, company_dim: DataFrame) -> Dat
             .orderBy(F.col("RevenueB").desc(), "Ticker", "company_key").drop("company_key"))
 
 
-def sector_analysis(daily_stock: DataFrame, financial_facts: DataFrame, company_dim: DataFrame) -> DataFrame:
+def sector_analysis(daily_stock: DataFrame, financial_facts: DataFrame, company_dim: DataFrame,
+                    latest_day: int | None = None) -> DataFrame:
     """Sector breakdown on the latest day plus unweighted means of each company's own latest quarter.
 
     The latest quarter per company is computed first and reduced to one row per company
     key (sums and a count), so the left join cannot repeat a price row and the means are
     over matched statements only; sectors without statements get null means.
     """
-    base = _latest_day_companies(daily_stock, company_dim)
+    base = _latest_day_companies(daily_stock, company_dim, latest_day)
     fin = (latest_per_group(financial_facts).groupBy("company_key")
            .agg(F.sum("revenue").alias("rev"), F.sum("gross_margin").alias("gm"),
                 F.sum("net_margin").alias("nm"), F.count(F.lit(1)).alias("nfin")))
@@ -201,9 +206,10 @@ def yoy_revenue_growth(financial_facts: DataFrame, company_dim: DataFrame) -> Da
             .orderBy(F.col("Year").desc(), F.col("YoYGrowthPct").desc_nulls_last(), "Ticker"))
 
 
-def top_revenue(financial_facts: DataFrame, company_dim: DataFrame, n: int = 20) -> DataFrame:
+def top_revenue(financial_facts: DataFrame, company_dim: DataFrame, n: int = 20,
+                latest_quarter: int | None = None) -> DataFrame:
     """Top ``n`` current companies by revenue in the table-wide latest quarter; ratios as fractions."""
-    rows = latest_snapshot(financial_facts).join(_current(company_dim), "company_key")
+    rows = latest_snapshot(financial_facts, value=latest_quarter).join(_current(company_dim), "company_key")
     return (rows.orderBy(F.col("revenue").desc(), F.col("Ticker").asc(), F.col("company_key").asc()).limit(n)
             .select("Ticker", "CompanyName", _dbl("revenue", 1e9).alias("RevenueB"),
                     _dbl("net_income", 1e9).alias("NetIncomeB"), _dbl("gross_margin").alias("GrossMargin"),
@@ -224,7 +230,7 @@ def price_history(daily_stock: DataFrame, company_dim: DataFrame, ticker: str |
                     _dbl("market_cap", 1e9).alias("MarketCapB"), F.col("daily_return").alias("DailyReturn")))
 
 
-def stale_tickers(daily_stock: DataFrame, company_dim: DataFrame) -> DataFrame:
+def stale_tickers(daily_stock: DataFrame, company_dim: DataFrame, latest_day: int | None = None) -> DataFrame:
     """Current companies with no price row on the latest day, with their own last day.
 
     ``days_behind`` counts the trading days of the whole table after the company's last
@@ -232,7 +238,7 @@ def stale_tickers(daily_stock: DataFrame, company_dim: DataFrame) -> DataFrame:
     so that table is numbered in one window and broadcast.
     """
     keys = daily_stock.select("company_key", "date_key")
-    on_latest = latest_snapshot(keys).select("company_key")
+    on_latest = latest_snapshot(keys, value=latest_day).select("company_key")
     stale = current_companies(company_dim).select("company_key", "ticker").join(on_latest, "company_key", "left_anti")
     last = keys.groupBy("company_key").agg(F.max("date_key").alias("last_date_key"))
     days = keys.select("date_key").distinct().withColumn(
@@ -278,12 +284,18 @@ def format_report(report: DataFrame, numbers: tuple = (), billions: tuple = (),
     return out
 
 
-def console_reports(daily_stock: DataFrame, financial_facts: DataFrame, company_dim: DataFrame) -> dict[str, DataFrame]:
-    """The three reports the warehouse job prints, with their display columns."""
-    ranking = format_report(market_cap_ranking(daily_stock, company_dim), numbers=("MarketCapT",),
-                            cut={"CompanyName": 28, "Sector": 18})
-    sectors = format_report(sector_breakdown(daily_stock, company_dim), trillions=("TotalMarketCapT",))
-    revenue = format_report(top_revenue(financial_facts, company_dim), billions=("RevenueB", "NetIncomeB"),
+def console_reports(daily_stock: DataFrame, financial_facts: DataFrame, company_dim: DataFrame,
+                    latest_day: int | None = None, latest_quarter: int | None = None) -> dict[str, DataFrame]:
+    """The three reports the warehouse job prints, with their display columns.
+
+    ``latest_day`` and ``latest_quarter``, when known, are used as literal filters.
+    """
+    ranking = format_report(market_cap_ranking(daily_stock, company_dim, latest_day=latest_day),
+                            numbers=("MarketCapT",), cut={"CompanyName": 28, "Sector": 18})
+    sectors = format_report(sector_breakdown(daily_stock, company_dim, latest_day=latest_day),
+                            trillions=("TotalMarketCapT",))
+    revenue = format_report(top_revenue(financial_facts, company_dim, latest_quarter=latest_quarter),
+                            billions=("RevenueB", "NetIncomeB"),
                             percents=("GrossMargin", "NetMargin", "ROE", "ROA"), cut={"CompanyName": 23})
     return {"market_cap_ranking": ranking, "sector_breakdown": sectors, "top_revenue": revenue}
 

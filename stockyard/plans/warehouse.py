@@ -132,6 +132,31 @@ class Warehouse:
         self._writer(table, df).mode("errorifexists").parquet(target)
         return target
 
+    def current_version(self, table: str) -> str:
+        return self.location(table).rsplit("/", 1)[1]
+
+    def record_days(self, table: str, days: list[int]) -> None:
+        """Note that the current version of ``table`` holds rows on these days."""
+        if days:
+            rows = [(table, self.current_version(table), int(d)) for d in days]
+            self.append("fact_days", self.spark.createDataFrame(rows, schemas.FACT_DAYS))
+
+    def latest_day(self, table: str) -> int | None:
+        """The largest ``date_key`` of the table's current version, from the day list.
+
+        The first call for a version without a list scans the key column once and
+        records the answer; later calls read only the small day list.
+        """
+        version = self.current_version(table)
+        known = (self.read("fact_days").filter((F.col("table_name") == table) & (F.col("version") == version))
+                 .agg(F.max("date_key")).first()[0])
+        if known is not None:
+            return int(known)
+        scanned = self.read(table).agg(F.max("date_key")).first()[0]
+        if scanned is not None:
+            self.record_days(table, [scanned])
+        return scanned
+
     def create(self, table: str) -> bool:
         """Create an empty table with its schema when absent; True when it was created."""
         if self.exists(table):
@@ -308,6 +333,11 @@ def run_fact_load(wh: Warehouse, staged: DataFrame, layout: loads.FactLayout, lo
         wh.append("key_marks", wh.spark.createDataFrame([(fact_table, base + new_rows)], schemas.KEY_MARKS))
         mark = wh.spark.createDataFrame([(base,)], f"{layout.fact_key} bigint")
         wh.append(fact_table, loads.keyed_fact_rows(winners, mark, layout))
+    # Every valid line's day is now stored (appended or already there), so the day list
+    # stays complete even when a rerun appends nothing.
+    if wh.exists("fact_days"):
+        wh.latest_day(fact_table)
+        wh.record_days(fact_table, days)
     return _log(wh, load_id, fact_table, wh.spark.createDataFrame(counts_rows, "status string, rows bigint"))
 
 
@@ -339,7 +369,9 @@ def run_etl(wh: Warehouse, staged_companies: DataFrame, staged_quotes: DataFrame
     run_company_load(wh, staged_companies, as_of)
     quote_counts = run_fact_load(wh, staged_quotes, loads.QUOTES)
     statement_counts = run_fact_load(wh, staged_financials, loads.STATEMENTS)
-    out = reports.console_reports(wh.read("daily_stock"), wh.read("financial_facts"), wh.read("company_dim"))
+    out = reports.console_reports(wh.read("daily_stock"), wh.read("financial_facts"), wh.read("company_dim"),
+                                  latest_day=wh.latest_day("daily_stock"),
+                                  latest_quarter=wh.latest_day("financial_facts"))
     out["quote_load"] = quote_counts
     out["statement_load"] = statement_counts
     return out
