@@ -63,6 +63,8 @@ SEED_COMPANIES = (
 )
 SEED_EFFECTIVE = "2025-01-01"
 
+FACTS = ("daily_stock", "financial_facts", "valuation_facts")
+
 # Tables emptied by a purge, facts first; exchange and metric type dimensions are left alone.
 PURGED = ("daily_stock", "financial_facts", "valuation_facts", "company_dim", "sector_dim", "date_dim")
 
@@ -118,7 +120,12 @@ class Warehouse:
                            else F.lit(None).cast(f.dataType).alias(f.name) for f in ddl.fields])
 
     def _writer(self, table: str, df: DataFrame):
-        w = self._conform(table, df).write
+        rows = self._conform(table, df)
+        if table in FACTS:
+            # Sorted within each task, so Parquet row-group min/max statistics skip row
+            # groups for a day or company filter (and partitioned writes keep one open file).
+            rows = rows.sortWithinPartitions("date_key", "company_key")
+        w = rows.write
         if table == "daily_stock" and self.partition_daily:
             w = w.partitionBy("date_key")
         return w
