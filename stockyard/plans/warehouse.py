@@ -130,8 +130,22 @@ class Warehouse:
             w = w.partitionBy("date_key")
         return w
 
-    def append(self, table: str, df: DataFrame) -> None:
+    def append(self, table: str, df: DataFrame, days: list[int] | None = None) -> None:
+        """Append rows to the current version; a fact's day list learns the appended days.
+
+        ``days`` (the appended rows' days, when the caller knows them) saves a pass over the rows.
+        """
         self._writer(table, df).mode("append").parquet(self.location(table))
+        if table in FACTS:
+            if days is None:
+                days = [r[0] for r in df.select("date_key").distinct().collect()]
+            self.note_days(table, days)
+
+    def note_days(self, table: str, days: list[int]) -> None:
+        """Add days to the table's day list, seeding the list first when its version has none."""
+        if self.exists("fact_days"):
+            self.latest_day(table)
+            self.record_days(table, days)
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the table's next version; readers switch when the write commits."""
@@ -339,12 +353,11 @@ def run_fact_load(wh: Warehouse, staged: DataFrame, layout: loads.FactLayout, lo
         base = key_high_water(wh, fact_table, layout.fact_key)
         wh.append("key_marks", wh.spark.createDataFrame([(fact_table, base + new_rows)], schemas.KEY_MARKS))
         mark = wh.spark.createDataFrame([(base,)], f"{layout.fact_key} bigint")
-        wh.append(fact_table, loads.keyed_fact_rows(winners, mark, layout))
-    # Every valid line's day is now stored (appended or already there), so the day list
-    # stays complete even when a rerun appends nothing.
-    if wh.exists("fact_days"):
-        wh.latest_day(fact_table)
-        wh.record_days(fact_table, days)
+        wh.append(fact_table, loads.keyed_fact_rows(winners, mark, layout), days=days)
+    else:
+        # Every valid line's day is stored (appended now or before), so noting them keeps
+        # the day list complete even when a rerun appends nothing.
+        wh.note_days(fact_table, days)
     return _log(wh, load_id, fact_table, wh.spark.createDataFrame(counts_rows, "status string, rows bigint"))
 
 
