@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.dates import date_key_from_text, date_parts, is_calendar_date, key_of_date
 from stockyard.functions.numeric import lenient_decimal, lenient_double, lenient_long, strict_int
-from stockyard.operators.dedupe import first_per_key
+from stockyard.operators.dedupe import first_per_key, insert_if_absent
 from stockyard.operators.keys import current_key_per_ticker, stored_ticker_keys
 from stockyard.operators.numbering import keys_above_max
 from stockyard.operators.partitioning import spread_for_cpu
@@ -116,7 +116,7 @@ def classify_lines(staged: DataFrame, company_dim: DataFrame, layout: FactLayout
 def new_fact_rows(classified: DataFrame, fact: DataFrame, company_dim: DataFrame, layout: FactLayout) -> DataFrame:
     """Valid lines whose ticker and date are not stored under any version of the ticker, first line winning."""
     valid = classified.filter(F.col("reason").isNull()).drop("reason", layout.date_field)
-    fresh = valid.join(stored_ticker_keys(fact, company_dim), ["ticker", "date_key"], "left_anti")
+    fresh = insert_if_absent(valid, stored_ticker_keys(fact, company_dim), ["ticker", "date_key"])
     return first_per_key(fresh, ["ticker", "date_key"], LINE_ORDER)
 
 
@@ -172,8 +172,7 @@ TICKER_LIMIT = 10
 def new_company_lines(staged_companies: DataFrame, company_dim: DataFrame) -> DataFrame:
     """The first line of each ticker (exact text) that has no current dimension row."""
     first = first_per_key(staged_companies, ["ticker"], LINE_ORDER)
-    current = company_dim.filter(F.col("is_current")).select("ticker").distinct()
-    return first.join(current, "ticker", "left_anti")
+    return insert_if_absent(first, company_dim.filter(F.col("is_current")), ["ticker"])
 
 
 def assign_surrogate_keys(staged_companies: DataFrame, company_dim: DataFrame) -> DataFrame:
