@@ -13,6 +13,7 @@ Every step reads its inputs back from storage, which also cuts lineage between s
 from __future__ import annotations
 
 import datetime
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -78,6 +79,8 @@ class Warehouse:
         self.partition_daily = partition_daily
         # Loads checkpoint their classified batches to the shared checkpoint folder.
         ensure_checkpoint_dir(spark)
+        self._locks: dict[str, threading.Lock] = {}
+        self._locks_guard = threading.Lock()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -135,7 +138,10 @@ class Warehouse:
 
         ``days`` (the appended rows' days, when the caller knows them) saves a pass over the rows.
         """
-        self._writer(table, df).mode("append").parquet(self.location(table))
+        # Two jobs appending to one folder at once would share its commit scratch space, so
+        # appends to the same table are serialized; different tables still write concurrently.
+        with self._lock_for(table):
+            self._writer(table, df).mode("append").parquet(self.location(table))
         if table in FACTS:
             if days is None:
                 days = [r[0] for r in df.select("date_key").distinct().collect()]
@@ -153,6 +159,10 @@ class Warehouse:
         self._writer(table, df).mode("errorifexists").parquet(target)
         return target
 
+    def _lock_for(self, table: str) -> threading.Lock:
+        with self._locks_guard:
+            return self._locks.setdefault(table, threading.Lock())
+
     def current_version(self, table: str) -> str:
         return self.location(table).rsplit("/", 1)[1]
 
