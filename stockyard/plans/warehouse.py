@@ -142,15 +142,25 @@ class Warehouse:
         # appends to the same table are serialized; different tables still write concurrently.
         with self._lock_for(table):
             self._writer(table, df).mode("append").parquet(self.location(table))
-        if table in FACTS:
+        if table in FACTS and self._has_day_list(table):
             if days is None:
                 days = [r[0] for r in df.select("date_key").distinct().collect()]
-            self.note_days(table, days)
+            self.record_days(table, days)
+
+    def _has_day_list(self, table: str) -> bool:
+        if not self.exists("fact_days"):
+            return False
+        version = self.current_version(table)
+        listed = self.read("fact_days").filter((F.col("table_name") == table) & (F.col("version") == version))
+        return not listed.isEmpty()
 
     def note_days(self, table: str, days: list[int]) -> None:
-        """Add days to the table's day list, seeding the list first when its version has none."""
-        if self.exists("fact_days"):
-            self.latest_day(table)
+        """Add days to the table's day list when it has one.
+
+        Without a list, the first :meth:`latest_day` call builds it from one scan, so
+        there is nothing to keep current yet.
+        """
+        if self._has_day_list(table):
             self.record_days(table, days)
 
     def replace(self, table: str, df: DataFrame) -> str:
