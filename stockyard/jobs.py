@@ -1,8 +1,9 @@
 """Every job and report as a function of ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder holding the warehouse and staging tables as
-``<name>.parquet``. Each function reads only what it needs and returns a lazy DataFrame;
-nothing runs until the caller acts on it.
+``<name>.parquet``. Each function reads only what it needs and returns a DataFrame. Most run
+nothing until the caller acts on it; jobs that number rows write the partitioned rows to the
+checkpoint folder first, and jobs that write files or tables do so before they return.
 """
 
 from __future__ import annotations

@@ -10,6 +10,11 @@ numbering of the whole table.
 
 Range partitioning keeps rows with equal sort keys in one partition, which is what
 makes tied ranks come out right.
+
+Partition boundaries are sampled anew, and small partitions merged differently, each time
+such a plan runs. The partitioned rows are therefore written once to the checkpoint folder,
+with partition number and local position as plain values, and both the totals and the final
+rows are read from that copy. Building one of these frames runs that write.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.operators.joins import null_safe_join
+from stockyard.session import write_once
 
 _CHUNK = "__chunk"
 _LOCAL = "__local"
@@ -40,7 +46,7 @@ def running_total(df: DataFrame, order: list[Column], group: list[str] | tuple =
     ranged = df.repartitionByRange(*sort_exprs).withColumn(_CHUNK, F.spark_partition_id())
     local_window = (Window.partitionBy(*group, _CHUNK).orderBy(*order)
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn(_LOCAL, F.sum(w).over(local_window))
+    local = write_once(ranged.withColumn(_LOCAL, F.sum(w).over(local_window)))
     sizes = local.groupBy(*group, _CHUNK).agg(F.sum(w).alias(_SIZE))
     before = (Window.partitionBy(*group).orderBy(_CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -77,8 +83,8 @@ def global_positions(df: DataFrame, order: list[Column], out: str = "pos") -> Da
     """
     sorted_chunks = df.repartitionByRange(*order).sortWithinPartitions(*order)
     chunk = F.spark_partition_id().cast("bigint")
-    local = (sorted_chunks.withColumn(_CHUNK, chunk)
-             .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(chunk, 33) + 1))
+    local = write_once(sorted_chunks.withColumn(_CHUNK, chunk)
+                       .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(chunk, 33) + 1))
     sizes = local.groupBy(_CHUNK).agg(F.count(F.lit(1)).alias(_SIZE))
     before = Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_CHUNK, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -13,6 +13,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -78,3 +79,13 @@ def checkpoint_subdir(spark: SparkSession, name: str) -> str:
     """A named folder under the shared checkpoint folder, for streaming progress or lineage cuts."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}"
+
+
+def write_once(df: DataFrame) -> DataFrame:
+    """The rows as one fixed copy in the shared checkpoint folder.
+
+    For rows that would differ if their plan ran twice (partition numbers, positions) or
+    that several later steps read. The copy survives losing an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
