@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm import line_dedup, packing, quality, toxicity
+from stockyard.llm import decontamination, line_dedup, packing, quality, toxicity
 from stockyard.llm.labelled import in_fold, score_texts
 
 
@@ -43,3 +43,8 @@ def shared_lines_dropped(spark, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_shared_lines(docs).select("row.doc_id", "n_lines", "n_dropped",
                                                      F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the best matching window."""
+    return decontamination.benchmark_matches(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
