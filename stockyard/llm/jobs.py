@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm import decontamination, line_dedup, packing, quality, toxicity
+from stockyard.llm import decontamination, line_dedup, near_duplicates, packing, quality, toxicity
 from stockyard.llm.labelled import in_fold, score_texts
 
 
@@ -48,3 +48,8 @@ def shared_lines_dropped(spark, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the best matching window."""
     return decontamination.benchmark_matches(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark, tables_dir: str) -> DataFrame:
+    """The near-duplicate component of every document, at 85 percent of common five-word shingles."""
+    return near_duplicates.near_duplicates(_read(spark, tables_dir, "documents"), percent=85)
