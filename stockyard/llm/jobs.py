@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm import decontamination, line_dedup, near_duplicates, packing, quality, toxicity
+from stockyard.llm import decontamination, html_text, line_dedup, near_duplicates, packing, quality, top_k, toxicity
 from stockyard.llm.labelled import in_fold, score_texts
 
 
@@ -53,3 +53,13 @@ def benchmark_leaks(spark, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark, tables_dir: str) -> DataFrame:
     """The near-duplicate component of every document, at 85 percent of common five-word shingles."""
     return near_duplicates.near_duplicates(_read(spark, tables_dir, "documents"), percent=85)
+
+
+def nearest_vectors(spark, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all vectors."""
+    return top_k.top_k(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(_read(spark, tables_dir, "pages"))
