@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm import decontamination, html_text, line_dedup, near_duplicates, packing, quality, top_k, toxicity
+from stockyard.llm import (decontamination, html_text, language_model, line_dedup, near_duplicates, packing, quality,
+                            top_k, toxicity)
 from stockyard.llm.labelled import in_fold, score_texts
 
 
@@ -63,3 +64,8 @@ def nearest_vectors(spark, tables_dir: str) -> DataFrame:
 def page_texts(spark, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(_read(spark, tables_dir, "pages"))
+
+
+def language_model_scores(spark, tables_dir: str) -> DataFrame:
+    """Score every document with a language model of the documents outside the held-out fifth."""
+    return language_model.score_documents(_read(spark, tables_dir, "documents"), in_fold(5, 1))
