@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm import (decontamination, html_text, language_model, line_dedup, near_duplicates, packing, quality,
-                            top_k, toxicity)
+                            repeated_passages, top_k, toxicity)
 from stockyard.llm.labelled import in_fold, score_texts
 
 
@@ -69,3 +69,9 @@ def page_texts(spark, tables_dir: str) -> DataFrame:
 def language_model_scores(spark, tables_dir: str) -> DataFrame:
     """Score every document with a language model of the documents outside the held-out fifth."""
     return language_model.score_documents(_read(spark, tables_dir, "documents"), in_fold(5, 1))
+
+
+def repeated_passages_removed(spark, tables_dir: str) -> DataFrame:
+    """Remove every 100-byte passage that stands earlier in the corpus; a checksum of what is left."""
+    cut = repeated_passages.remove_repeated(_read(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
