@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # (at most nine digits each, so the key arithmetic cannot overflow).
 DATE_PREFIX = r"^\s*([0-9]{1,9})-([0-9]{1,9})-([0-9]{1,9})"
 
-# The calendar years that the warehouse accepts for fact rows.
+# The calendar years accepted for fact rows unless a load is given others.
 FIRST_YEAR = 1995
 LAST_YEAR = 2026
 

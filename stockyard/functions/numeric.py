@@ -68,8 +68,7 @@ def decimal_from_prefix(prefix: Column, precision: int, scale: int) -> tuple[Col
     """:func:`lenient_decimal` from an already extracted numeric prefix."""
     # The prefix is '' or a decimal literal, so the double is null only for '' and never NaN.
     is_zero = F.coalesce(F.abs(prefix.try_cast("double")) == F.lit(float("inf")), F.lit(True))
-    exact = prefix.try_cast("decimal(38,10)")
-    fitted = F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
+    fitted = prefix.try_cast(f"decimal({precision},{scale})")
     zero = F.lit(0).cast(f"decimal({precision},{scale})")
     value = F.when(is_zero, zero).otherwise(fitted)
     overflow = (~is_zero) & fitted.isNull()
@@ -83,8 +82,7 @@ def decimal_half_up(c, precision: int, scale: int) -> Column:
     rounding matches rounding the printed value.
     """
     col = _col(c)
-    return F.round(col.cast("string").try_cast("decimal(38,10)"), scale).try_cast(
-        f"decimal({precision},{scale})")
+    return col.cast("string").try_cast(f"decimal({precision},{scale})")
 
 
 def strict_int(c) -> Column:

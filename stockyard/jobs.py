@@ -21,9 +21,22 @@ from stockyard.session import checkpoint_subdir
 from stockyard.streaming import payloads as stream_payloads
 from stockyard.streaming import quotes as stream_quotes
 from stockyard.sources import exports, payloads, universe
+from stockyard.sources.staging import write_and_read_back
 from stockyard.tables import TableSet
 
 
+def _as_files(rows: DataFrame, name: str) -> DataFrame:
+    """Write a staging export to a new folder of the shared file system; the rows as its files hold them."""
+    return write_and_read_back(rows, checkpoint_subdir(rows.sparkSession, f"{name}-{uuid.uuid4().hex}"))
+
+
+def _as_snapshot(rows: DataFrame, name: str) -> DataFrame:
+    """Write the new state of a table to a new folder of the shared file system and read it."""
+    path = checkpoint_subdir(rows.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _t(spark: SparkSession, tables_dir: str) -> TableSet:
     return TableSet(spark, tables_dir)
 
@@ -133,7 +146,7 @@ def rsi(spark, tables_dir, period: int = 14) -> DataFrame:
 
 
 def backfill_price_indicators(spark, tables_dir) -> DataFrame:
-    filled = indicators.backfill_indicators(_t(spark, tables_dir).daily_stock)
+    filled = _as_snapshot(indicators.backfill_indicators(_t(spark, tables_dir).daily_stock), "daily_stock")
     return filled.select("stock_fact_key", "date_key", "company_key", "close_price", "moving_avg_50",
                          "moving_avg_200", "rsi")
 
@@ -166,7 +179,7 @@ def fact_orphans(spark, tables_dir) -> DataFrame:
 
 def dedupe_daily_stock_by_ticker(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
-    return checks.dedupe_daily_stock_by_ticker(t.daily_stock, t.company_dim)
+    return _as_snapshot(checks.dedupe_daily_stock_by_ticker(t.daily_stock, t.company_dim), "daily_stock")
 
 
 # Loads -----------------------------------------------------------------------------------
@@ -226,7 +239,7 @@ def load_valuation(spark, tables_dir) -> DataFrame:
 
 def scd2_update(spark, tables_dir, as_of: str = "2026-01-08") -> DataFrame:
     t = _t(spark, tables_dir)
-    return history.apply_scd2_changes(t.company_dim, t.company_changes, as_of)
+    return _as_snapshot(history.apply_scd2_changes(t.company_dim, t.company_changes, as_of), "company_dim")
 
 
 # Feed responses ----------------------------------------------------------------------------
@@ -266,7 +279,7 @@ def scan_universe(spark, tables_dir) -> DataFrame:
 
 
 def rank_universe(spark, tables_dir) -> DataFrame:
-    return universe.rank_universe(universe.scan_universe(_t(spark, tables_dir).ticker_universe))
+    return _as_files(universe.rank_universe(universe.scan_universe(_t(spark, tables_dir).ticker_universe)), "ticker_ranking")
 
 
 def select_universe(spark, tables_dir, n: int | None = None, ticker: str | None = None) -> DataFrame:
@@ -274,15 +287,15 @@ def select_universe(spark, tables_dir, n: int | None = None, ticker: str | None
 
 
 def export_stock_data(spark, tables_dir) -> DataFrame:
-    return exports.stock_rows(_t(spark, tables_dir).feed_payloads)
+    return _as_files(exports.stock_rows(_t(spark, tables_dir).feed_payloads), "stock_data")
 
 
 def export_companies(spark, tables_dir) -> DataFrame:
-    return exports.company_rows(_t(spark, tables_dir).feed_payloads)
+    return _as_files(exports.company_rows(_t(spark, tables_dir).feed_payloads), "companies")
 
 
 def export_financials(spark, tables_dir) -> DataFrame:
-    return exports.financial_rows(_t(spark, tables_dir).feed_payloads)
+    return _as_files(exports.financial_rows(_t(spark, tables_dir).feed_payloads), "financials")
 
 
 def extract_staging(spark, tables_dir) -> DataFrame:

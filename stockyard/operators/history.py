@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions.dates import date_of_key
@@ -19,41 +19,46 @@ CHANGEABLE_FIELDS = {
 }
 
 
+def _version_spans(dim: DataFrame) -> DataFrame:
+    """``Ticker, begin, until, v``: the winning version of each ticker between any two of its change dates.
+
+    Versions can overlap; the newest key wins. The spans of a ticker do not overlap.
+    """
+    live = (dim.filter(F.col("expiry_date").isNull() | (F.col("expiry_date") > F.col("effective_date")))
+            .select(F.col("ticker").alias("Ticker"), "effective_date", "expiry_date",
+                    F.struct("company_key", "company_name", "sector").alias("v")))
+    dates = live.select("Ticker", F.explode(F.array("effective_date", "expiry_date")).alias("begin")).filter(
+        F.col("begin").isNotNull()).distinct()
+    spans = dates.withColumn("until", F.lead("begin").over(Window.partitionBy("Ticker").orderBy("begin")))
+    covering = (F.col("effective_date") <= F.col("begin")) & (F.col("expiry_date").isNull() | (F.col("begin") < F.col("expiry_date")))
+    return spans.join(live, "Ticker").filter(covering).groupBy("Ticker", "begin", "until").agg(F.max("v").alias("v"))
+
+
 def company_as_of(rows: DataFrame, dim: DataFrame, date_col: str = "date_key") -> DataFrame:
     """Attach the company version valid on each row's date: ``Ticker, AsOfKey, CompanyName, Sector``.
 
     The ticker comes from the row's own company key; the valid versions of that ticker
     have ``effective_date <= date < expiry_date`` (open when the expiry is null), and
-    the newest key among them wins. The range join is an equi-join on (ticker, year)
-    plus the interval filter: each version is listed once per calendar year it spans,
-    so a row meets only the versions alive in its year, not a ticker's whole history.
-    Rows whose key is unknown skip the join entirely, so they cannot pile up on a null key.
+    the newest key among them wins. Overlaps are resolved in the dimension, so a row matches
+    one span at most and is never regrouped. The range join is an equi-join on (ticker,
+    year) plus the interval filter: each span is listed once per calendar year it covers, up
+    to the last year of the rows. Rows whose key is unknown skip the join, so they cannot pile
+    up on a null key.
     """
     keyed = rows.join(dim.select("company_key", F.col("ticker").alias("Ticker")), "company_key", "left")
-    with_date = keyed.withColumn("__date", date_of_key(date_col))
-    last_year = F.year(with_date.agg(F.max("__date")).scalar())
-    versions = (dim.select(F.col("ticker").alias("Ticker"), F.col("company_key").alias("__vkey"),
-                           F.col("company_name").alias("__vname"), F.col("sector").alias("__vsector"),
-                           "effective_date", "expiry_date")
-                .filter(F.col("expiry_date").isNull() | (F.col("expiry_date") > F.col("effective_date")))
-                .withColumn("__year", F.explode(F.sequence(
-                    F.year("effective_date"),
-                    F.greatest(F.year("effective_date"),
-                               F.coalesce(F.year(F.date_sub("expiry_date", 1)), last_year))))))
-    known = with_date.filter(F.col("Ticker").isNotNull()).withColumn("__year", F.year("__date"))
-    cond = ((known["Ticker"] == versions["Ticker"]) & (known["__year"] == versions["__year"])
-            & (versions["effective_date"] <= known["__date"])
-            & (versions["expiry_date"].isNull() | (known["__date"] < versions["expiry_date"])))
-    matched = known.join(versions, cond, "left").drop(versions["Ticker"]).drop(versions["__year"])
-    best = F.max(F.when(F.col("__vkey").isNotNull(), F.struct("__vkey", "__vname", "__vsector")))
-    payload = [c for c in rows.columns]
-    picked = (matched.groupBy(*payload, "Ticker").agg(best.alias("__v"))
-              .select(*payload, "Ticker", F.col("__v.__vkey").alias("AsOfKey"),
-                      F.col("__v.__vname").alias("CompanyName"), F.col("__v.__vsector").alias("Sector")))
-    unknown = (with_date.filter(F.col("Ticker").isNull())
-               .select(*payload, "Ticker", F.lit(None).cast("bigint").alias("AsOfKey"),
-                       F.lit(None).cast("string").alias("CompanyName"), F.lit(None).cast("string").alias("Sector")))
-    return picked.unionByName(unknown)
+    dated = keyed.withColumn("__date", date_of_key(date_col))
+    last_year = F.year(rows.agg(date_of_key(F.max(date_col)).alias("d")).scalar())
+    final = F.least(F.coalesce(F.year(F.date_sub("until", 1)), last_year), last_year)
+    spans = _version_spans(dim).select(
+        F.col("Ticker").alias("__ticker"), "begin", "until", "v",
+        F.explode(F.sequence(F.year("begin"), F.greatest(F.year("begin"), final))).alias("__year"))
+    known = dated.filter(F.col("Ticker").isNotNull())
+    inside = ((F.col("Ticker") == F.col("__ticker")) & (F.year("__date") == F.col("__year"))
+              & (F.col("begin") <= F.col("__date")) & (F.col("until").isNull() | (F.col("__date") < F.col("until"))))
+    matched = known.join(spans, inside, "left").select(
+        *rows.columns, "Ticker", F.col("v.company_key").alias("AsOfKey"), F.col("v.company_name").alias("CompanyName"),
+        F.col("v.sector").alias("Sector"))
+    return matched.unionByName(dated.filter(F.col("Ticker").isNull()).select(*rows.columns, "Ticker"), allowMissingColumns=True)
 
 
 def history_integrity(dim: DataFrame) -> DataFrame:

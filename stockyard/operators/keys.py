@@ -25,10 +25,10 @@ def ticker_of_key(dim: DataFrame) -> DataFrame:
 
 
 def stored_ticker_keys(fact: DataFrame, dim: DataFrame, key: str = "date_key") -> DataFrame:
-    """Distinct ``(ticker, key)`` already stored in a fact, under any version of the ticker.
+    """``(ticker, key)`` already stored in a fact, under any version of the ticker.
 
     Resolving stored company keys back to tickers makes a reload after a type 2 change
     recognise rows stored under the old key.
     """
     return (fact.select("company_key", key).join(ticker_of_key(dim), "company_key")
-            .select("ticker", key).distinct())
+            .select("ticker", key))

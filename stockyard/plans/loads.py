@@ -16,12 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.dates import date_key_from_text, date_parts, is_calendar_date, key_of_date
+from stockyard.functions.dates import FIRST_YEAR, LAST_YEAR, date_key_from_text, date_parts, is_calendar_date, key_of_date
 from stockyard.functions.numeric import lenient_decimal, lenient_double, lenient_long, strict_int
 from stockyard.operators.dedupe import first_per_key, insert_if_absent
 from stockyard.operators.keys import current_key_per_ticker, stored_ticker_keys
 from stockyard.operators.numbering import keys_above_max
-from stockyard.operators.partitioning import spread_for_cpu
 from stockyard.sources.payloads import is_json_object, json_string_fields
 
 LINE_ORDER = ["source_file", "line_no"]
@@ -83,17 +82,18 @@ def derive_date_keys(staged_quotes: DataFrame, field: str = "trade_date") -> Dat
 
 # Fact loads ----------------------------------------------------------------------------
 
-def classify_lines(staged: DataFrame, company_dim: DataFrame, layout: FactLayout) -> DataFrame:
+def classify_lines(staged: DataFrame, company_dim: DataFrame, layout: FactLayout,
+                   years: tuple[int, int] = (FIRST_YEAR, LAST_YEAR)) -> DataFrame:
     """Every staged line with ``company_key``, ``date_key``, parsed measures and its first failing ``reason``.
 
     Reasons, in order: ``unknown_ticker`` (no current row for the exact ticker text),
-    ``bad_date`` (not a real ``y-m-d`` date in the accepted years), ``overflow`` (a number
+    ``bad_date`` (not a real ``y-m-d`` date in the accepted ``years``, first and last), ``overflow`` (a number
     too large for its column). A null reason means the line is valid.
     """
     cur = current_key_per_ticker(company_dim)
-    rows = spread_for_cpu(staged).join(cur, "ticker", "left")
+    rows = staged.join(cur, "ticker", "left")
     y, m, d = date_parts(layout.date_field)
-    date_ok = is_calendar_date(y, m, d)
+    date_ok = is_calendar_date(y, m, d, *years)
     date_key = F.when(date_ok, (y * 10000 + m * 100 + d).cast("int"))
     values, overflows = [], []
     for src, dst, precision, scale in layout.measures:
@@ -229,7 +229,7 @@ PLAIN_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 def _plain_decimal(text: Column, precision: int, scale: int) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER),
-                  F.round(text.try_cast("decimal(38,10)"), scale).try_cast(f"decimal({precision},{scale})"))
+                  text.try_cast(f"decimal({precision},{scale})"))
 
 
 def load_valuation(feed_payloads: DataFrame, company_dim: DataFrame, valuation_facts: DataFrame) -> DataFrame:

@@ -187,6 +187,11 @@ def market_cap_ranking_history(daily_stock: DataFrame, company_dim: DataFrame) -
             .orderBy(F.col("FullDate").desc(), "Ranking", "Ticker", "company_key").drop("company_key"))
 
 
+# Growth in hundredths of a percent without its sign, rounded half up in whole numbers of cents; null after zero revenue.
+_HUNDREDTHS = """(cast(abs(annual - prior) * 100 as decimal(33,0)) * 20000
+                 + cast(abs(prior) * 100 as decimal(33,0))) div nullif(cast(abs(prior) * 100 as decimal(33,0)) * 2, 0)"""
+
+
 def yoy_revenue_growth(financial_facts: DataFrame, company_dim: DataFrame) -> DataFrame:
     """Annual revenue per ticker and calendar year against the previous year present.
 
@@ -199,8 +204,8 @@ def yoy_revenue_growth(financial_facts: DataFrame, company_dim: DataFrame) -> Da
     prior = F.lag("annual").over(Window.partitionBy("Ticker").orderBy("Year"))
     growth = (annual.withColumn("prior", prior).filter(F.col("prior").isNotNull())
               .withColumn("YoYGrowthPct",
-                          F.when(F.col("prior") != 0,
-                                 F.round((_dbl("annual") - _dbl("prior")) / _dbl("prior") * 100, 2))))
+                          (F.signum((F.col("annual") - F.col("prior")) * F.signum("prior")) * F.expr(_HUNDREDTHS) / 100)
+                          .cast("double")))
     return (growth.select("Ticker", F.col("Year").cast("int"), _dbl("annual", 1e9).alias("RevenueBillions"),
                           "YoYGrowthPct")
             .orderBy(F.col("Year").desc(), F.col("YoYGrowthPct").desc_nulls_last(), "Ticker"))
@@ -222,7 +227,10 @@ def price_history(daily_stock: DataFrame, company_dim: DataFrame, ticker: str |
     cur = _current(company_dim)
     if ticker is not None:
         cur = cur.filter(F.col("Ticker") == F.lit(ticker))
-    rows = daily_stock.join(cur, "company_key")
+    # The day of the n-th newest row, found on the key columns, limits what the wide scan reads.
+    newest = daily_stock.select("company_key", "date_key").join(cur, "company_key").orderBy(F.col("date_key").desc()).limit(n)
+    first_day = newest.agg(F.coalesce(F.min("date_key"), F.lit(0))).scalar()
+    rows = daily_stock.filter(F.col("date_key") >= first_day).join(cur, "company_key")
     return (rows.orderBy(F.col("date_key").desc(), F.col("Ticker").asc(), F.col("company_key").asc()).limit(n)
             .select("Ticker", date_of_key("date_key").alias("FullDate"), F.col("open_price").alias("OpenPrice"),
                     F.col("high_price").alias("HighPrice"), F.col("low_price").alias("LowPrice"),
@@ -291,15 +299,29 @@ def console_reports(daily_stock: DataFrame, financial_facts: DataFrame, company_
     ``latest_day`` and ``latest_quarter``, when known, are used as literal filters.
     """
     ranking = format_report(market_cap_ranking(daily_stock, company_dim, latest_day=latest_day),
-                            numbers=("MarketCapT",), cut={"CompanyName": 28, "Sector": 18})
+                            trillions=("MarketCapT",), cut={"CompanyName": 28, "Sector": 18})
     sectors = format_report(sector_breakdown(daily_stock, company_dim, latest_day=latest_day),
                             trillions=("TotalMarketCapT",))
     revenue = format_report(top_revenue(financial_facts, company_dim, latest_quarter=latest_quarter),
                             billions=("RevenueB", "NetIncomeB"),
-                            percents=("GrossMargin", "NetMargin", "ROE", "ROA"), cut={"CompanyName": 23})
+                            percents=("GrossMargin", "NetMargin", "ROE", "ROA"), percent_scale=100, cut={"CompanyName": 23})
     return {"market_cap_ranking": ranking, "sector_breakdown": sectors, "top_revenue": revenue}
 
 
+def report_lines(sectors: DataFrame, revenue: DataFrame) -> DataFrame:
+    """The sector breakdown and the top-revenue report as numbered lines of one table.
+
+    Both reports are small: one row per sector, and a top-n cut.
+    """
+    by_total = Window.orderBy(F.col("TotalMarketCapT").desc(), F.col("Sector").asc_nulls_first())
+    by_revenue = Window.orderBy(F.col("RevenueB").desc(), "Ticker")
+    first = sectors.select(F.lit("sector_breakdown").alias("Report"), F.row_number().over(by_total).alias("Position"),
+                           "Sector", "Companies", "TotalMarketCapT")
+    second = revenue.select(F.lit("top_revenue").alias("Report"), F.row_number().over(by_revenue).alias("Position"),
+                            "Ticker", "CompanyName", "RevenueB", "NetIncomeB", "GrossMargin", "NetMargin", "ROE", "ROA")
+    return first.unionByName(second, allowMissingColumns=True)
+
+
 VALUATION_COLUMNS = (("pe_ratio", "PERatio"), ("forward_pe", "ForwardPE"), ("peg_ratio", "PEGRatio"),
                      ("price_to_sales", "PriceToSales"), ("price_to_book", "PriceToBook"),
                      ("ev_to_ebitda", "EVToEBITDA"), ("ev_to_revenue", "EVToRevenue"),

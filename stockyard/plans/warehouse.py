@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard import schemas
-from stockyard.functions.dates import key_of_date
+from stockyard.functions.dates import FIRST_YEAR, LAST_YEAR, key_of_date
 from stockyard.operators.history import apply_scd2_changes
 from stockyard.operators.indicators import backfill_indicators
 from stockyard.operators.numbering import keys_above_max
 from stockyard.plans import checks, loads, reports
-from stockyard.session import ensure_checkpoint_dir
+from stockyard.session import ensure_checkpoint_dir, write_once
 
 # Fixed dimension rows the warehouse starts with: sectors (name, description).
 SEED_SECTORS = (
@@ -65,6 +65,7 @@ SEED_COMPANIES = (
 SEED_EFFECTIVE = "2025-01-01"
 
 FACTS = ("daily_stock", "financial_facts", "valuation_facts")
+KEYS = {"daily_stock": "stock_fact_key", "financial_facts": "financial_key", "valuation_facts": "valuation_key"}
 
 # Tables emptied by a purge, facts first; exchange and metric type dimensions are left alone.
 PURGED = ("daily_stock", "financial_facts", "valuation_facts", "company_dim", "sector_dim", "date_dim")
@@ -127,41 +128,36 @@ class Warehouse:
         if table in FACTS:
             # Sorted within each task, so Parquet row-group min/max statistics skip row
             # groups for a day or company filter (and partitioned writes keep one open file).
+            by_day = table == "daily_stock" and self.partition_daily
+            if by_day:  # else every task would write a small file for every day
+                rows = rows.hint("rebalance", F.col("date_key"))
             rows = rows.sortWithinPartitions("date_key", "company_key")
-        w = rows.write
-        if table == "daily_stock" and self.partition_daily:
-            w = w.partitionBy("date_key")
-        return w
+            return rows.write.partitionBy("date_key") if by_day else rows.write
+        return rows.write
 
-    def append(self, table: str, df: DataFrame, days: list[int] | None = None) -> None:
-        """Append rows to the current version; a fact's day list learns the appended days.
+    def append(self, table: str, df: DataFrame) -> None:
+        """Append rows to the current version.
 
-        ``days`` (the appended rows' days, when the caller knows them) saves a pass over the rows.
+        Where a high-water mark of the table's keys is kept, it is raised first, so keys that
+        came with the rows are never handed out again.
         """
+        key = KEYS.get(table)
+        if key in df.columns and self.key_mark(table) is not None:
+            self.raise_key_mark(table, df.agg(F.max(key)).first()[0])
         # Two jobs appending to one folder at once would share its commit scratch space, so
         # appends to the same table are serialized; different tables still write concurrently.
         with self._lock_for(table):
             self._writer(table, df).mode("append").parquet(self.location(table))
-        if table in FACTS and self._has_day_list(table):
-            if days is None:
-                days = [r[0] for r in df.select("date_key").distinct().collect()]
-            self.record_days(table, days)
 
-    def _has_day_list(self, table: str) -> bool:
-        if not self.exists("fact_days"):
-            return False
-        version = self.current_version(table)
-        listed = self.read("fact_days").filter((F.col("table_name") == table) & (F.col("version") == version))
-        return not listed.isEmpty()
-
-    def note_days(self, table: str, days: list[int]) -> None:
-        """Add days to the table's day list when it has one.
+    def key_mark(self, table: str) -> int | None:
+        """The recorded high-water mark of the table's surrogate keys, if there is one."""
+        if not self.exists("key_marks"):
+            return None
+        return self.read("key_marks").filter(F.col("table_name") == table).agg(F.max("max_key")).first()[0]
 
-        Without a list, the first :meth:`latest_day` call builds it from one scan, so
-        there is nothing to keep current yet.
-        """
-        if self._has_day_list(table):
-            self.record_days(table, days)
+    def raise_key_mark(self, table: str, key: int | None) -> None:
+        if key is not None and key > (self.key_mark(table) or 0):
+            self.append("key_marks", self.spark.createDataFrame([(table, int(key))], schemas.KEY_MARKS))
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the table's next version; readers switch when the write commits."""
@@ -173,30 +169,9 @@ class Warehouse:
         with self._locks_guard:
             return self._locks.setdefault(table, threading.Lock())
 
-    def current_version(self, table: str) -> str:
-        return self.location(table).rsplit("/", 1)[1]
-
-    def record_days(self, table: str, days: list[int]) -> None:
-        """Note that the current version of ``table`` holds rows on these days."""
-        if days:
-            rows = [(table, self.current_version(table), int(d)) for d in days]
-            self.append("fact_days", self.spark.createDataFrame(rows, schemas.FACT_DAYS))
-
     def latest_day(self, table: str) -> int | None:
-        """The largest ``date_key`` of the table's current version, from the day list.
-
-        The first call for a version without a list scans the key column once and
-        records the answer; later calls read only the small day list.
-        """
-        version = self.current_version(table)
-        known = (self.read("fact_days").filter((F.col("table_name") == table) & (F.col("version") == version))
-                 .agg(F.max("date_key")).first()[0])
-        if known is not None:
-            return int(known)
-        scanned = self.read(table).agg(F.max("date_key")).first()[0]
-        if scanned is not None:
-            self.record_days(table, [scanned])
-        return scanned
+        """The largest ``date_key`` stored; only that column is read."""
+        return self.read(table).agg(F.max("date_key")).first()[0]
 
     def create(self, table: str) -> bool:
         """Create an empty table with its schema when absent; True when it was created."""
@@ -220,19 +195,17 @@ def create_star_schema(wh: Warehouse) -> list[str]:
     return [t for t, c in zip(tables, created) if c]
 
 
-def build_date_dimension(spark: SparkSession, start_year: int = 1995, end_year: int = 2026,
-                         legacy_fiscal_quarter: bool = False) -> DataFrame:
+def build_date_dimension(spark: SparkSession, start_year: int = 1995, end_year: int = 2026) -> DataFrame:
     """One row per day of the year range.
 
     Weeks are 7-day blocks from 1 January (``(day of year - 1) div 7 + 1``, not ISO
     weeks). The fiscal year starts in October (October onward is year + 1) and the
-    fiscal quarter counts from October; ``legacy_fiscal_quarter`` gives the older
-    numbering in which October–December is quarter 2.
+    fiscal quarter counts from October.
     """
     days = spark.range(1).select(F.explode(F.sequence(F.make_date(F.lit(start_year), F.lit(1), F.lit(1)),
                                                       F.make_date(F.lit(end_year), F.lit(12), F.lit(31)))).alias("d"))
     m = F.month("d")
-    fiscal_q = (((m + 5) / 3).cast("int") % 4 + 1) if legacy_fiscal_quarter else F.quarter(F.add_months("d", 3))
+    fiscal_q = F.quarter(F.add_months("d", 3))
     dow = F.dayofweek("d")
     return days.select(
         key_of_date("d").alias("date_key"), F.col("d").alias("full_date"), F.year("d").alias("year"),
@@ -314,33 +287,32 @@ def _log(wh: Warehouse, load_id: str, target: str, counts: DataFrame) -> DataFra
     return wh.read("load_log").filter((F.col("load_id") == load_id) & (F.col("target") == target))
 
 
+def _new_rejects(wh: Warehouse, table: str, rejected: DataFrame) -> DataFrame:
+    """Rejected lines that no earlier run has stored."""
+    return rejected.join(wh.read(table).select(*loads.LINE_ORDER), loads.LINE_ORDER, "left_anti")
+
+
 def run_company_load(wh: Warehouse, staged_companies: DataFrame, as_of=None) -> dict[str, int]:
     """Append new companies and write rejected lines; a rerun adds no rows."""
     as_of = as_of or datetime.date.today().isoformat()
     dim = wh.read("company_dim")
-    new_rows = loads.load_companies(staged_companies, dim, as_of).checkpoint()
+    new_rows = write_once(loads.load_companies(staged_companies, dim, as_of))
     rejected = loads.company_load_rejects(staged_companies, dim).select(
         "source_file", "line_no", "ticker", F.lit(None).cast("string").alias("date_text"), "reason")
     loaded = new_rows.count()
-    wh.append("company_rejects", rejected)
+    wh.append("company_rejects", write_once(_new_rejects(wh, "company_rejects", rejected)))
     wh.append("company_dim", new_rows)
     return {"loaded": loaded}
 
 
 def key_high_water(wh: Warehouse, table: str, key: str) -> int:
-    """The largest surrogate key ever handed out for ``table``.
-
-    Read from the small ``key_marks`` table when it has a mark for the table; only the
-    first load of a table scans its key column.
-    """
-    marks = wh.read("key_marks").filter(F.col("table_name") == table).agg(F.max("max_key")).first()[0]
-    if marks is not None:
-        return int(marks)
-    stored = wh.read(table).agg(F.max(key)).first()[0]
-    return int(stored or 0)
+    """The largest surrogate key ever handed out for ``table``; only its first load scans the key column."""
+    mark = wh.key_mark(table)
+    return int(mark if mark is not None else wh.read(table).agg(F.max(key)).first()[0] or 0)
 
 
-def run_fact_load(wh: Warehouse, staged: DataFrame, layout: loads.FactLayout, load_id: str | None = None) -> DataFrame:
+def run_fact_load(wh: Warehouse, staged: DataFrame, layout: loads.FactLayout, load_id: str | None = None,
+                  years: tuple[int, int] = (FIRST_YEAR, LAST_YEAR)) -> DataFrame:
     """Append a staged price or statement batch to its fact, write its rejects and counts.
 
     Returns the outcome counts of this batch (loaded, each reject reason, duplicate). A
@@ -357,30 +329,34 @@ def run_fact_load(wh: Warehouse, staged: DataFrame, layout: loads.FactLayout, lo
     reject_table = "stock_rejects" if layout is loads.QUOTES else "financial_rejects"
     dim = wh.read("company_dim")
     fact = wh.read(fact_table)
-    # The batch is classified once and its winners fixed once: both are checkpointed to
-    # the shared checkpoint folder, so the counts, the rejects and the append all see the
-    # same rows and none of them repeats the parse.
-    classified = loads.classify_lines(staged, dim, layout).checkpoint()
+    # The batch is classified once and its winners fixed once, so the counts, the rejects
+    # and the append all see the same rows and none of them repeats the parse.
+    classified = write_once(loads.classify_lines(staged, dim, layout, years))
     days = [r[0] for r in classified.filter(F.col("reason").isNull()).select("date_key").distinct().collect()]
     batch_days = fact.filter(F.col("date_key").isin(days)) if days else fact.limit(0)
-    winners = loads.new_fact_rows(classified, batch_days, dim, layout).checkpoint()
+    winners = write_once(loads.new_fact_rows(classified, batch_days, dim, layout))
     counts_rows = loads.audit_counts(classified, winners).collect()
     rejected = (classified.filter(F.col("reason").isNotNull())
                 .select(*loads.LINE_ORDER, "ticker", F.col(layout.date_field).alias("date_text"), "reason"))
-    wh.append(reject_table, rejected)
+    wh.append(reject_table, write_once(_new_rejects(wh, reject_table, rejected)))
     new_rows = winners.count()
     if new_rows:
         base = key_high_water(wh, fact_table, layout.fact_key)
         wh.append("key_marks", wh.spark.createDataFrame([(fact_table, base + new_rows)], schemas.KEY_MARKS))
         mark = wh.spark.createDataFrame([(base,)], f"{layout.fact_key} bigint")
-        wh.append(fact_table, loads.keyed_fact_rows(winners, mark, layout), days=days)
-    else:
-        # Every valid line's day is stored (appended now or before), so noting them keeps
-        # the day list complete even when a rerun appends nothing.
-        wh.note_days(fact_table, days)
+        wh.append(fact_table, loads.keyed_fact_rows(winners, mark, layout))
     return _log(wh, load_id, fact_table, wh.spark.createDataFrame(counts_rows, "status string, rows bigint"))
 
 
+def run_valuation_load(wh: Warehouse, feed_payloads: DataFrame) -> int:
+    """Append the valuations of landed overview responses; returns how many. A rerun adds nothing."""
+    rows = write_once(loads.load_valuation(feed_payloads, wh.read("company_dim"), wh.read("valuation_facts")))
+    added = rows.count()
+    if added:
+        wh.append("valuation_facts", rows)
+    return added
+
+
 def run_scd2_update(wh: Warehouse, changes: DataFrame, as_of=None) -> str:
     """Apply change requests as type 2 history and switch the dimension to the new version."""
     as_of = as_of or datetime.date.today().isoformat()
@@ -398,17 +374,21 @@ def run_dedupe_daily_stock(wh: Warehouse) -> str:
 
 
 def run_etl(wh: Warehouse, staged_companies: DataFrame, staged_quotes: DataFrame, staged_financials: DataFrame,
-            as_of=None, start_year: int = 1995, end_year: int = 2026) -> dict[str, DataFrame]:
+            as_of=None, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR,
+            feed_payloads: DataFrame | None = None) -> dict[str, DataFrame]:
     """The whole warehouse job: schema, calendar, companies, prices, statements, then the console reports.
 
     Steps run in that order because each resolves keys against what the previous one
-    stored. A rerun adds no rows anywhere.
+    stored. Landed feed responses, when given, also fill the valuation fact. Fact rows are
+    accepted for the years of the calendar. A rerun adds no rows anywhere.
     """
     create_star_schema(wh)
     load_date_dimension(wh, start_year, end_year)
     run_company_load(wh, staged_companies, as_of)
-    quote_counts = run_fact_load(wh, staged_quotes, loads.QUOTES)
-    statement_counts = run_fact_load(wh, staged_financials, loads.STATEMENTS)
+    quote_counts = run_fact_load(wh, staged_quotes, loads.QUOTES, years=(start_year, end_year))
+    statement_counts = run_fact_load(wh, staged_financials, loads.STATEMENTS, years=(start_year, end_year))
+    if feed_payloads is not None:
+        run_valuation_load(wh, feed_payloads)
     out = reports.console_reports(wh.read("daily_stock"), wh.read("financial_facts"), wh.read("company_dim"),
                                   latest_day=wh.latest_day("daily_stock"),
                                   latest_quarter=wh.latest_day("financial_facts"))

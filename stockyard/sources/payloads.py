@@ -117,8 +117,10 @@ def first_n_per_ticker(feed_payloads: DataFrame, n: int | None = 1) -> DataFrame
     """
     payloads = feed_payloads.filter(F.col("endpoint") == DAILY).dropDuplicates(
         ["ticker", "endpoint", "fetched_at", "body"])
-    quotes = daily_quote_lines(payloads, None, keep=("fetched_at", "body"))
-    order = [F.col("fetched_at").asc(), F.col("body").asc(), F.col("line_pos").asc()]
+    # A response gives n lines at most; equal fetch times are told apart by a hash of the body.
+    hashed = payloads.withColumn("body_hash", F.sha2("body", 256))
+    quotes = daily_quote_lines(hashed, n, keep=("fetched_at", "body_hash"))
+    order = [F.col("fetched_at").asc(), F.col("body_hash").asc(), F.col("line_pos").asc()]
     if n is None:
         numbered = positions(quotes, order, group=["Ticker"], out="Position", nullable_groups=False)
     else:

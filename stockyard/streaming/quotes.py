@@ -6,11 +6,11 @@ earlier line can arrive in a later batch, so the streamed rows keep their origin
 and every batch merges its winners with what earlier batches stored for the same keys:
 
 * keys not stored yet are appended;
-* keys whose stored row came from a later line are replaced: only the affected
-  ``date_key`` partitions are rewritten (dynamic partition overwrite), after the
-  rewritten rows are checkpointed to the shared checkpoint folder;
+* keys whose stored row came from a later line get the better line appended, under the
+  key they have; readers take the earliest line of each ticker and day;
 * keys stored from an earlier line are skipped.
 
+Files are only ever added, each batch in one write, so a stop at any moment loses nothing.
 The final table therefore equals the batch load whatever the batch split. Replaying a
 batch after a failure finds its rows stored and changes nothing, so a restart from the
 checkpoint adds no duplicates. Rejects are written per batch into a folder named by the
@@ -28,7 +28,7 @@ from stockyard.operators.dedupe import first_per_key
 from stockyard.operators.keys import stored_ticker_keys
 from stockyard.operators.numbering import keys_above_max
 from stockyard.plans.loads import LINE_ORDER, QUOTES, classify_lines
-from stockyard.session import ensure_checkpoint_dir
+from stockyard.session import ensure_checkpoint_dir, write_once
 
 STAGED_QUOTES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
                                      T.StructField("line_no", T.LongType())]
@@ -58,11 +58,15 @@ class StreamingQuoteLoad:
         self.output = output.rstrip("/")
         self.loaded_path = f"{self.output}/loaded"
         self.rejects_path = f"{self.output}/rejects"
-        self._base_key = None
+        self._top: int | None = None
         ensure_checkpoint_dir(spark)
 
     def loaded(self) -> DataFrame:
-        return self.spark.read.schema(_loaded_schema()).parquet(self.loaded_path)
+        """The streamed rows: the earliest line of each ticker and day; none before the first write."""
+        if not self._has_loaded():
+            return self.spark.createDataFrame([], _loaded_schema())
+        rows = self.spark.read.schema(_loaded_schema()).parquet(self.loaded_path)
+        return first_per_key(rows, ["ticker", "date_key"], LINE_ORDER).select(*LOADED_COLUMNS)
 
     def _has_loaded(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -88,40 +92,23 @@ class StreamingQuoteLoad:
         winners = first_per_key(fresh, ["ticker", "date_key"], LINE_ORDER).checkpoint()
         if winners.isEmpty():
             return
-        if not self._has_loaded():
-            self._append(winners, None)
-            return
-        stored = self.loaded().filter(F.col("date_key").isin(days))
-        s = stored.select("ticker", "date_key", F.struct(*LINE_ORDER).alias("stored_line"), "stock_fact_key")
-        matched = winners.join(s, ["ticker", "date_key"], "left")
-        new_keys = matched.filter(F.col("stored_line").isNull()).drop("stored_line", "stock_fact_key")
-        better = (matched.filter(F.col("stored_line").isNotNull() & (F.struct(*LINE_ORDER) < F.col("stored_line")))
-                  .drop("stored_line"))
-        self._append(new_keys, stored)
-        if not better.isEmpty():
-            self._replace(better, days)
-
-    def _base_max(self) -> int:
-        if self._base_key is None:
-            self._base_key = int(self.base.agg(F.max("stock_fact_key")).first()[0] or 0)
-        return self._base_key
-
-    def _append(self, rows: DataFrame, stored: DataFrame | None) -> None:
-        # The base fact's largest key is read once per stream; later batches only add the
-        # streamed rows' own keys.
-        existing = self.spark.createDataFrame([(self._base_max(),)], "stock_fact_key bigint")
-        if stored is not None:
-            existing = existing.unionByName(self.loaded().select("stock_fact_key"))
-        keyed = keys_above_max(rows, [F.col("source_file").asc(), F.col("line_no").asc()], existing, "stock_fact_key")
-        keyed.select(*LOADED_COLUMNS).write.mode("append").partitionBy("date_key").parquet(self.loaded_path)
-
-    def _replace(self, better: DataFrame, days: list[int]) -> None:
-        affected = [r.date_key for r in better.select("date_key").distinct().collect()]
-        current = self.loaded().filter(F.col("date_key").isin(affected))
-        keep = current.join(better.select("ticker", "date_key"), ["ticker", "date_key"], "left_anti")
-        rewritten = keep.select(*LOADED_COLUMNS).unionByName(better.select(*LOADED_COLUMNS)).checkpoint()
-        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key")
-         .parquet(self.loaded_path))
+        stored = self.loaded().filter(F.col("date_key").isin(days)).select(
+            "ticker", "date_key", F.struct(*LINE_ORDER).alias("stored_line"), "stock_fact_key")
+        matched = write_once(winners.join(stored, ["ticker", "date_key"], "left"))
+        new = matched.filter(F.col("stored_line").isNull()).drop("stored_line", "stock_fact_key")
+        better = matched.filter(F.struct(*LINE_ORDER) < F.col("stored_line"))
+        top = self.spark.createDataFrame([(self._largest_key(),)], "stock_fact_key bigint")
+        keyed = write_once(keys_above_max(new, [F.col("source_file").asc(), F.col("line_no").asc()], top, "stock_fact_key"))
+        rows = keyed.select(*LOADED_COLUMNS).unionByName(better.select(*LOADED_COLUMNS))
+        rows.write.mode("append").partitionBy("date_key").parquet(self.loaded_path)
+        self._top += keyed.count()
+
+    def _largest_key(self) -> int:
+        """The largest key handed out; the stored keys are read once per start."""
+        if self._top is None:
+            stored = [df.agg(F.max("stock_fact_key")).first()[0] or 0 for df in (self.base, self.loaded())]
+            self._top = int(max(stored))
+        return self._top
 
     def appended_rows(self) -> DataFrame:
         """The streamed fact rows, in the fact's columns."""

@@ -1,3 +1,5 @@
+import datetime
+import json
 import os
 
 import pytest
@@ -51,10 +53,10 @@ def test_export_rows_match_model(spark, sf001):
     caps = {}
     for f, o in sorted(overviews, key=lambda x: (x[0], x[1][6])):
         caps.setdefault(o[0], o[6])
-    quotes = [q for t, e, _, b in rows if e == "TIME_SERIES_DAILY" for q in M.daily(t, b, 1) if q[0] in caps]
+    quotes = [q for t, e, _, b in rows if e == "TIME_SERIES_DAILY" for q in M.daily(t, b, 1)]
     got = exports.stock_rows(feed).collect()
     assert len(got) == len(quotes)
-    assert {(r.Ticker, r.Date, int(r.MarketCap)) for r in got} == {(q[0], q[1], caps[q[0]]) for q in quotes}
+    assert {(r.Ticker, r.Date, int(r.MarketCap)) for r in got} == {(q[0], q[1], caps.get(q[0], 0)) for q in quotes}
     tiers = {r.Ticker: r.MarketCapTier for r in exports.company_rows(feed).collect()}
     for _, o in overviews:
         cap = o[6]
@@ -146,3 +148,40 @@ def test_one_decimal_exports(spark, sf001):
     assert {t for c, t in fin.dtypes if c != "Ticker" and c != "QuarterEnd"} <= {
         "decimal(18,1)", "decimal(10,1)", "decimal(8,1)"}
     assert fin.count() == exports.financial_rows(feed).count()
+
+
+def _feed(spark, rows):
+    # Made-up feed responses for the test.
+    return spark.createDataFrame([(t, e, datetime.datetime(2026, 1, 2), b) for t, e, b in rows],
+                                 "ticker string, endpoint string, fetched_at timestamp, body string")
+
+
+def test_exported_prices_hold_the_expected_values(spark):
+    prices = "timestamp,open,high,low,close,volume\n2026-01-02,100.005,103,99.5,101.005,1200\n"
+    feed = _feed(spark, [("AA", "TIME_SERIES_DAILY", prices), ("BB", "TIME_SERIES_DAILY", prices.replace("100.005", "0")),
+                         ("AA", "OVERVIEW", json.dumps({"Symbol": "AA", "Name": "A", "MarketCapitalization": "5000000000"}))])
+    got = {tuple(str(v) for v in r) for r in exports.stock_rows(feed).collect()}
+    assert got == {("AA", "2026-01-02", "100.01", "103.00", "99.50", "101.01", "1200", "5000000000.00", "0.010000"),
+                   ("BB", "2026-01-02", "0.00", "103.00", "99.50", "101.01", "1200", "0.00", "0.000000")}
+
+
+def test_exported_statements_hold_the_expected_values(spark):
+    def income(revenue):
+        return json.dumps({"quarterlyReports": [{"fiscalDateEnding": "2025-09-30", "totalRevenue": revenue, "grossProfit": "50",
+                                                 "operatingIncome": "30", "netIncome": "20", "ebitda": "40"}]})
+
+    balance = json.dumps({"quarterlyReports": [{"fiscalDateEnding": "2025-09-30", "totalAssets": "100", "totalLiabilities": "150",
+                                                "cashAndCashEquivalentsAtCarryingValue": "7", "shortLongTermDebtTotal": "60"}]})
+    feed = _feed(spark, [("AA", "INCOME_STATEMENT", income("200")), ("ZZ", "INCOME_STATEMENT", income("0")),
+                         ("AA", "BALANCE_SHEET", balance)])
+    got = {r.Ticker: [str(v) for v in r[1:]] for r in exports.financial_rows(feed).collect()}
+    zeros = ["0.0000", "40.00"]
+    assert got["AA"] == ["2025-09-30", "200.00", "50.00", "30.00", "20.00", *zeros, "100.00", "150.00", "7.00", "60.00", "0.00", "0.00",
+                         "0.2500", "0.1500", "0.1000", "0.0000", "0.2000"]
+    assert got["ZZ"] == ["2025-09-30", "0.00", "50.00", "30.00", "20.00", *zeros, *["0.00"] * 6, *["0.0000"] * 5]
+
+
+def test_exports_are_written_and_read_back_unchanged(spark, sf001):
+    feed = read_table(spark, sf001, "feed_payloads")
+    assert_same_multiset([tuple(r) for r in jobs.export_companies(spark, sf001).collect()],
+                         [tuple(r) for r in exports.company_rows(feed).collect()])

@@ -55,11 +55,3 @@ def test_first_per_key_takes_smallest_order(spark):
         best[g] = min(best.get(g, (v, i)), (v, i))
     assert got == best
 
-
-def test_spread_for_cpu_only_splits_narrow_inputs(spark):
-    from stockyard.operators.partitioning import spread_for_cpu
-    narrow = spark.range(100).coalesce(1)
-    spread = spread_for_cpu(narrow, min_partitions=4)
-    assert spread.rdd.getNumPartitions() == 4 and spread.count() == 100
-    wide = spark.range(100).repartition(6)
-    assert spread_for_cpu(wide, min_partitions=4) is wide

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from stockyard import jobs
+from stockyard.operators import indicators
 from stockyard.plans import reports
 from stockyard.plans import warehouse as W
 from stockyard.tables import read_table
@@ -56,5 +57,5 @@ def test_latest_day_prunes_partitions_of_a_partitioned_fact(spark, scratch, sf00
 
 
 def test_indicator_windows_share_one_exchange(spark, sf0001):
-    plan = _plan(jobs.backfill_price_indicators(spark, sf0001))
+    plan = _plan(indicators.backfill_indicators(read_table(spark, sf0001, "daily_stock")))
     assert plan.count("Exchange hashpartitioning(company_key") == 1

@@ -105,3 +105,28 @@ def test_earlier_line_in_a_later_batch_replaces_the_stored_row(spark, scratch):
     assert set(rows) == {20260105, 20260106}
     assert str(rows[20260105].open_price) == "1.00"
     assert len({r.stock_fact_key for r in rows.values()}) == 2
+
+
+def test_stream_with_nothing_new_returns_no_rows(spark, sf001, scratch):
+    from stockyard.streaming.quotes import StreamingQuoteLoad
+
+    load = StreamingQuoteLoad(spark, read_table(spark, sf001, "company_dim"), read_table(spark, sf001, "daily_stock"),
+                              os.path.join(scratch, "empty"))
+    load.process_batch(read_table(spark, sf001, "staged_quotes").where("ticker = 'no such ticker'"), 0)
+    assert load.appended_rows().count() == 0
+
+
+def test_replayed_batch_changes_nothing(spark, sf001, scratch):
+    from stockyard.streaming.quotes import StreamingQuoteLoad
+
+    dim, fact = read_table(spark, sf001, "company_dim"), read_table(spark, sf001, "daily_stock")
+    staged = read_table(spark, sf001, "staged_quotes")
+    load = StreamingQuoteLoad(spark, dim, fact, os.path.join(scratch, "replay"))
+    load.process_batch(staged.where("line_no % 2 = 0"), 0)
+    load.process_batch(staged.where("line_no % 2 = 1"), 1)
+    once = sorted(load.appended_rows().collect())
+    restarted = StreamingQuoteLoad(spark, dim, fact, os.path.join(scratch, "replay"))
+    restarted.process_batch(staged.where("line_no % 2 = 1"), 1)
+    assert sorted(restarted.appended_rows().collect()) == once
+    keys = [r.stock_fact_key for r in once]
+    assert len(set(keys)) == len(keys)

@@ -34,8 +34,6 @@ def test_date_dimension_rules(spark):
     assert (row.quarter, row.month_name, row.week, row.day_of_week, row.fiscal_year, row.fiscal_quarter) == \
         (4, "December", 52, "Tuesday", 2026, 1)
     assert dd.filter("date_key = 20241231").first().week == 53
-    legacy = W.build_date_dimension(spark, 2025, 2025, legacy_fiscal_quarter=True)
-    assert legacy.filter("date_key = 20251230").first().fiscal_quarter == 2
 
 
 def test_calendar_and_seeds_insert_only_absent_rows(wh):
@@ -62,7 +60,7 @@ def test_fact_load_twice_adds_nothing(spark, wh, sf001):
     keys = wh.read("daily_stock").groupBy("stock_fact_key").count().filter("count > 1").count()
     assert keys == 0
     rejects = wh.read("stock_rejects").count()
-    assert rejects == 2 * sum(v for k, v in counts.items() if k not in ("loaded", "duplicate"))
+    assert rejects == sum(v for k, v in counts.items() if k not in ("loaded", "duplicate"))
 
 
 def test_company_load_and_scd2_update(spark, wh, sf001):
