@@ -35,7 +35,7 @@ from stockyard.session import checkpoint_subdir
 WINDOW = 2048
 QUANTUM = 512
 END_ID = 1
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
 _encoders: dict = {}
 
 
