@@ -92,6 +92,16 @@ def swaps(keys: np.ndarray, mentions: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.array(changes).reshape(-1, len(keys)), np.array(times)
 
 
+def _largest_bend(at: np.ndarray, row: np.ndarray, n: int, size: int) -> float:
+    """The largest eigenvalue of the rows' mean outer product, intercept included, by power iteration."""
+    v, v_bias, length = np.ones(size), 1.0, 1.0
+    for _ in range(30):
+        length = np.sqrt(v @ v + v_bias ** 2)
+        along = np.bincount(row, v[at] / length, n) + v_bias / length
+        v, v_bias = np.bincount(at, along[row], size) / n, along.mean()
+    return 1.1 * float(np.sqrt(v @ v + v_bias ** 2))
+
+
 def fit(rows: list[np.ndarray], labels: np.ndarray, keys: np.ndarray, ridge: float = 1e-2, steps: int = 400) -> Model:
     """Logistic regression on indicator rows with the swap penalty, by accelerated gradient steps."""
     if len(set(labels.tolist())) < 2 or not len(keys):
@@ -105,8 +115,8 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, keys: np.ndarray, ridge: flo
     change = change[:, touched]
     n, w, bias = len(rows), np.zeros(len(keys)), 0.0
     previous, moment = w, 0.0
-    widest = np.bincount(row, minlength=n).max(initial=1) + 1
-    step = 1 / (widest / 4 + ridge + 2 * SWAP_PENALTY * (times @ (change ** 2).sum(1) if len(times) else 0) / n)
+    bend = _largest_bend(at, row, n, len(keys)) / 4
+    step = 1 / (bend + ridge / n + 2 * SWAP_PENALTY * (times @ (change ** 2).sum(1) if len(times) else 0) / n)
     previous_bias = bias
     for k in range(1, steps + 1):
         moment = (k - 1) / (k + 2)
