@@ -36,6 +36,7 @@ WINDOW = 2048
 QUANTUM = 512
 END_ID = 1
 _CACHED_WORDS = 300_000
+_BETWEEN = " \0 "
 _encoders: dict = {}
 
 
@@ -59,13 +60,25 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        """Encode new pieces in one text, a NUL between each two; one by one where a piece holds a NUL itself."""
+        ids = self._ids(_BETWEEN.join(pieces))
+        mark = self._ids("\0")
+        ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+        if len(ends) == len(pieces) - 1:
+            sizes = np.diff(ends, prepend=-1, append=len(ids)) - 1
+            ids = np.delete(ids, ends)
+        else:
+            encoded = [self._ids(p) for p in pieces]
+            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            ids = np.concatenate([self.ids[:0], *encoded])
         begin = len(self.codes)
         self.codes.update(zip(pieces, range(begin, begin + len(pieces))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, *(np.array(e, np.uint32) for e in encoded)]) if encoded else self.ids
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
