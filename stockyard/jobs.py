@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from stockyard.operators import history, indicators
 from stockyard.operators.constraints import star_violations
-from stockyard.plans import checks, extract, loads, reports, warehouse
+from stockyard.plans import checks, extract, loads, reports, trends, warehouse
 from stockyard.session import checkpoint_subdir
 from stockyard.streaming import payloads as stream_payloads
 from stockyard.streaming import quotes as stream_quotes
@@ -182,6 +182,31 @@ def dedupe_daily_stock_by_ticker(spark, tables_dir) -> DataFrame:
     return _as_snapshot(checks.dedupe_daily_stock_by_ticker(t.daily_stock, t.company_dim), "daily_stock")
 
 
+def calendar_coverage(spark, tables_dir, start_year: int = 2020, end_year: int = 2026) -> DataFrame:
+    """Write the calendar of these years and count the fact rows of each day."""
+    t = _t(spark, tables_dir)
+    calendar = _as_snapshot(warehouse.build_date_dimension(spark, start_year, end_year), "date_dim")
+    return checks.calendar_coverage(calendar, t.daily_stock, t.financial_facts, t.valuation_facts)
+
+
+# Price history -----------------------------------------------------------------------------
+
+def company_risk_report(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return trends.company_risk_report(t.daily_stock, t.company_dim)
+
+
+def top_companies_changes(spark, tables_dir, n: int = 500) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return trends.top_companies_changes(t.daily_stock, t.company_dim, n)
+
+
+def derive_valuations(spark, tables_dir) -> DataFrame:
+    """The valuation ratios that the warehouse job would append."""
+    t = _t(spark, tables_dir)
+    return trends.derive_valuations(t.daily_stock, t.financial_facts, t.valuation_facts, t.company_dim)
+
+
 # Loads -----------------------------------------------------------------------------------
 
 def clean_numeric_columns(spark, tables_dir) -> DataFrame:
@@ -286,6 +311,11 @@ def select_universe(spark, tables_dir, n: int | None = None, ticker: str | None
     return universe.select_universe(universe.scan_universe(_t(spark, tables_dir).ticker_universe), n, ticker)
 
 
+def fetch_backlog(spark, tables_dir, wait: int = 12) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return extract.fetch_backlog(universe.scan_universe(t.ticker_universe), t.feed_payloads, wait)
+
+
 def export_stock_data(spark, tables_dir) -> DataFrame:
     return _as_files(exports.stock_rows(_t(spark, tables_dir).feed_payloads), "stock_data")
 

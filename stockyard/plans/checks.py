@@ -72,3 +72,14 @@ def deduplicated_daily_stock(daily_stock: DataFrame, company_dim: DataFrame) ->
     known = daily_stock.join(company_dim.select("company_key"), "company_key", "left_semi")
     unknown = daily_stock.join(company_dim.select("company_key"), "company_key", "left_anti")
     return known.join(kept, "stock_fact_key", "left_semi").unionByName(unknown).select(*daily_stock.columns)
+
+
+def calendar_coverage(calendar: DataFrame, daily_stock: DataFrame, financial_facts: DataFrame,
+                      valuation_facts: DataFrame) -> DataFrame:
+    """Rows of each fact per calendar day, and the fact dates that are no calendar day (``in_calendar`` false)."""
+    facts = {"price_rows": daily_stock, "statement_rows": financial_facts, "valuation_rows": valuation_facts}
+    used = [fact.groupBy("date_key").agg(F.count(F.lit(1)).alias(name)) for name, fact in facts.items()]
+    rows = calendar.drop("is_holiday").withColumn("in_calendar", F.lit(True))
+    for counts in used:
+        rows = rows.join(counts, "date_key", "full")
+    return rows.fillna(False, ["in_calendar"]).fillna(0, list(facts))

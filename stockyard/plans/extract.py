@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.operators.numbering import positions
 from stockyard.sources import exports
 from stockyard.sources import payloads as P
 from stockyard.sources.staging import write_staging_csv
 from stockyard.sources.universe import rank_universe, select_universe
 
 FEEDS = ("prices", "overviews", "income", "balance")
+# The feeds in the order in which they are fetched.
+ENDPOINTS = (P.OVERVIEW, P.DAILY, P.INCOME, P.BALANCE)
 # Name under which the extract reports the income quarters that found their balance sheet.
 MATCHED = "matched_statements"
 
@@ -60,3 +63,20 @@ def extract_summary(staged: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         union = union.unionByName(p)
     return union.groupBy("staging_file").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def fetch_backlog(listed: DataFrame, feed_payloads: DataFrame, wait: int = 12) -> DataFrame:
+    """What the next extract has to fetch: every ticker and feed without a usable response, largest companies first.
+
+    ``StartSecond`` spaces the calls ``wait`` seconds apart. ``State`` is ``failed`` where
+    all responses so far were unusable and ``never`` where there is none.
+    """
+    symbols = listed.groupBy("Symbol").agg(F.max("MarketCap").alias("MarketCap"))
+    wanted = symbols.select("Symbol", "MarketCap", F.posexplode(F.array(*map(F.lit, ENDPOINTS))).alias("feed", "Endpoint"))
+    tried = P.checked_payloads(feed_payloads).groupBy(F.col("ticker").alias("Symbol"), F.col("endpoint").alias("Endpoint")) \
+        .agg(F.bool_or(F.col("reason").isNull()).alias("usable"), F.max("fetched_at").alias("LastTry"))
+    missing = wanted.join(tried, ["Symbol", "Endpoint"], "left").filter("usable is null or not usable")
+    ordered = positions(missing, [F.col("MarketCap").desc(), F.col("Symbol").asc(), F.col("feed").asc()], out="Position")
+    return ordered.select("Position", "Symbol", "Endpoint", "MarketCap",
+                          F.when(F.col("usable").isNull(), "never").otherwise("failed").alias("State"), "LastTry",
+                          ((F.col("Position") - 1) * wait).alias("StartSecond"))

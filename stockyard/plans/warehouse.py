@@ -25,7 +25,7 @@ from stockyard.functions.dates import FIRST_YEAR, LAST_YEAR, key_of_date
 from stockyard.operators.history import apply_scd2_changes
 from stockyard.operators.indicators import backfill_indicators
 from stockyard.operators.numbering import keys_above_max
-from stockyard.plans import checks, loads, reports
+from stockyard.plans import checks, loads, reports, trends
 from stockyard.session import ensure_checkpoint_dir, write_once
 
 # Fixed dimension rows the warehouse starts with: sectors (name, description).
@@ -357,6 +357,18 @@ def run_valuation_load(wh: Warehouse, feed_payloads: DataFrame) -> int:
     return added
 
 
+def run_derived_valuations(wh: Warehouse) -> int:
+    """Append valuations computed from prices and statements; returns how many. A rerun adds nothing."""
+    stored = wh.read("valuation_facts")
+    rows = trends.derive_valuations(wh.read("daily_stock"), wh.read("financial_facts"), stored, wh.read("company_dim"))
+    keyed = write_once(keys_above_max(rows, [F.col("date_key").asc(), F.col("company_key").asc()], stored, "valuation_key"))
+    added = keyed.count()
+    if added:
+        empty = stored.limit(0)
+        wh.append("valuation_facts", empty.unionByName(keyed, allowMissingColumns=True).select(*stored.columns))
+    return added
+
+
 def run_scd2_update(wh: Warehouse, changes: DataFrame, as_of=None) -> str:
     """Apply change requests as type 2 history and switch the dimension to the new version."""
     as_of = as_of or datetime.date.today().isoformat()

@@ -217,8 +217,11 @@ def merge_statements(feed_payloads: DataFrame, quarters: int = 4) -> DataFrame:
 
 # Rejected responses ---------------------------------------------------------------------
 
-def rejected_payloads(feed_payloads: DataFrame) -> DataFrame:
-    """Responses that yield no record, with why: ``empty``, ``empty_object``, ``error`` or ``no_rows``."""
+def checked_payloads(feed_payloads: DataFrame) -> DataFrame:
+    """Every response of the four feeds; ``reason`` tells why it yields no record and is null where it does.
+
+    Reasons are ``empty``, ``empty_object``, ``error`` and ``no_rows``.
+    """
     body = F.col("body")
     endpoint = F.col("endpoint")
     keys = F.json_object_keys(body)
@@ -235,8 +238,14 @@ def rejected_payloads(feed_payloads: DataFrame) -> DataFrame:
               .when(is_obj & (F.size(keys) == 0), F.lit("empty_object"))
               .when(is_obj & lacks_keys, F.lit("error"))
               .otherwise(F.lit("no_rows")))
-    rows = feed_payloads.filter(endpoint.isin(DAILY, OVERVIEW, INCOME, BALANCE)).filter(~F.coalesce(yields, F.lit(False)))
-    return rows.select("ticker", "endpoint", "fetched_at", reason.alias("reason"))
+    rows = feed_payloads.filter(endpoint.isin(DAILY, OVERVIEW, INCOME, BALANCE))
+    return rows.select("ticker", "endpoint", "fetched_at",
+                       F.when(~F.coalesce(yields, F.lit(False)), reason).alias("reason"))
+
+
+def rejected_payloads(feed_payloads: DataFrame) -> DataFrame:
+    """Responses that yield no record, with the reason."""
+    return checked_payloads(feed_payloads).filter(F.col("reason").isNotNull())
 
 
 # Landed batches ---------------------------------------------------------------------------
