@@ -52,6 +52,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.ignores_case = np.array_equal(self._ids("The Hat"), self._ids("the hat"))
         self._reset()
 
     def _reset(self) -> None:
@@ -81,6 +82,8 @@ class WordEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if self.ignores_case:  # Fewer distinct pieces. Beyond ASCII, lower case can change how characters combine.
+            texts = [t.lower() if t.isascii() else t for t in texts]
         split = [t.replace("\n", " ").split(" ") for t in texts]
         words = [w for s in split for w in s]
         if len(self.codes) > _CACHED_WORDS:
