@@ -182,7 +182,7 @@ def assign_surrogate_keys(staged_companies: DataFrame, company_dim: DataFrame) -
     return keyed.select("ticker", "source_file", "line_no", "company_key")
 
 
-def _company_reason() -> Column:
+def company_reason() -> Column:
     too_long = F.lit(False)
     for col, limit in COMPANY_TEXT_LIMITS:
         too_long = too_long | F.coalesce(F.length(col) > limit, F.lit(False))
@@ -193,19 +193,21 @@ def _company_reason() -> Column:
 def company_load_rejects(staged_companies: DataFrame, company_dim: DataFrame) -> DataFrame:
     """Lines that would be inserted but cannot be: empty or long ticker (``ticker``), long text (``too_long``)."""
     lines = new_company_lines(staged_companies, company_dim)
-    return (lines.withColumn("reason", _company_reason()).filter(F.col("reason").isNotNull())
+    return (lines.withColumn("reason", company_reason()).filter(F.col("reason").isNotNull())
             .select("source_file", "line_no", "ticker", "reason"))
 
 
-def load_companies(staged_companies: DataFrame, company_dim: DataFrame, as_of="2026-01-05") -> DataFrame:
+def load_companies(staged_companies: DataFrame, company_dim: DataFrame, as_of="2026-01-05",
+                   used_keys: DataFrame | None = None) -> DataFrame:
     """New current dimension rows for tickers with no current row; never updates a stored ticker.
 
     A rejected line still claims its ticker. ``founded`` is the integer text or null,
-    ``employees`` the integer text or 0. Keys come from :func:`assign_surrogate_keys`.
+    ``employees`` the integer text or 0. Keys are above all of ``used_keys``, by default those of the dimension.
     """
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
-    lines = new_company_lines(staged_companies, company_dim).withColumn("reason", _company_reason())
-    keyed = keys_above_max(lines, [F.col("source_file").asc(), F.col("line_no").asc()], company_dim, "company_key")
+    lines = new_company_lines(staged_companies, company_dim).withColumn("reason", company_reason())
+    keyed = keys_above_max(lines, [F.col("source_file").asc(), F.col("line_no").asc()],
+                           company_dim if used_keys is None else used_keys, "company_key")
     ok = keyed.filter(F.col("reason").isNull())
     return ok.select(
         F.col("company_key").cast("bigint"), "ticker", "company_name", "sector", "industry", "ceo",

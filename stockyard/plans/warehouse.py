@@ -16,6 +16,7 @@ import datetime
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -287,20 +288,30 @@ def _log(wh: Warehouse, load_id: str, target: str, counts: DataFrame) -> DataFra
     return wh.read("load_log").filter((F.col("load_id") == load_id) & (F.col("target") == target))
 
 
-def _new_rejects(wh: Warehouse, table: str, rejected: DataFrame) -> DataFrame:
+def new_rejects(wh: Warehouse, table: str, rejected: DataFrame) -> DataFrame:
     """Rejected lines that no earlier run has stored."""
     return rejected.join(wh.read(table).select(*loads.LINE_ORDER), loads.LINE_ORDER, "left_anti")
 
 
+def used_company_keys(wh: Warehouse) -> DataFrame:
+    """The largest company key of the dimension and of each fact.
+
+    Facts can hold keys that the dimension has lost. A new company must not be given one of
+    them, or it would inherit those rows.
+    """
+    largest = [wh.read(table).agg(F.max("company_key").alias("company_key")) for table in ("company_dim", *FACTS)]
+    return reduce(DataFrame.unionByName, largest)
+
+
 def run_company_load(wh: Warehouse, staged_companies: DataFrame, as_of=None) -> dict[str, int]:
     """Append new companies and write rejected lines; a rerun adds no rows."""
     as_of = as_of or datetime.date.today().isoformat()
     dim = wh.read("company_dim")
-    new_rows = write_once(loads.load_companies(staged_companies, dim, as_of))
+    new_rows = write_once(loads.load_companies(staged_companies, dim, as_of, used_company_keys(wh)))
     rejected = loads.company_load_rejects(staged_companies, dim).select(
         "source_file", "line_no", "ticker", F.lit(None).cast("string").alias("date_text"), "reason")
     loaded = new_rows.count()
-    wh.append("company_rejects", write_once(_new_rejects(wh, "company_rejects", rejected)))
+    wh.append("company_rejects", write_once(new_rejects(wh, "company_rejects", rejected)))
     wh.append("company_dim", new_rows)
     return {"loaded": loaded}
 
@@ -338,7 +349,7 @@ def run_fact_load(wh: Warehouse, staged: DataFrame, layout: loads.FactLayout, lo
     counts_rows = loads.audit_counts(classified, winners).collect()
     rejected = (classified.filter(F.col("reason").isNotNull())
                 .select(*loads.LINE_ORDER, "ticker", F.col(layout.date_field).alias("date_text"), "reason"))
-    wh.append(reject_table, write_once(_new_rejects(wh, reject_table, rejected)))
+    wh.append(reject_table, write_once(new_rejects(wh, reject_table, rejected)))
     new_rows = winners.count()
     if new_rows:
         base = key_high_water(wh, fact_table, layout.fact_key)
@@ -372,7 +383,8 @@ def run_derived_valuations(wh: Warehouse) -> int:
 def run_scd2_update(wh: Warehouse, changes: DataFrame, as_of=None) -> str:
     """Apply change requests as type 2 history and switch the dimension to the new version."""
     as_of = as_of or datetime.date.today().isoformat()
-    return wh.replace("company_dim", apply_scd2_changes(wh.read("company_dim"), changes, as_of))
+    largest = used_company_keys(wh).agg(F.max("company_key")).first()[0] or 0
+    return wh.replace("company_dim", apply_scd2_changes(wh.read("company_dim"), changes, as_of, largest))
 
 
 def run_backfill_indicators(wh: Warehouse) -> str:

@@ -197,21 +197,21 @@ MERGED_COLUMNS = ["Ticker", "FiscalDate", "Revenue", "GrossProfit", "OperatingIn
                   "TotalAssets", "TotalLiabilities", "Cash", "TotalDebt"]
 
 
-def merge_statements(feed_payloads: DataFrame, quarters: int = 4) -> DataFrame:
+def merge_statements(feed_payloads: DataFrame, quarters: int = 4, keep: tuple = ()) -> DataFrame:
     """Income quarters left-joined to the balance quarter of the same ticker and fiscal date.
 
     Of several matching balance rows the first counts (earliest fetch, then array
     position); unmatched income keeps zeros; balance rows without income are dropped.
     ``Matched`` tells which income rows found a balance sheet.
     """
-    income = ingest_income_statements(feed_payloads, quarters)
+    income = ingest_income_statements(feed_payloads, quarters, keep)
     balance = ingest_balance_sheets(feed_payloads, quarters, keep=("fetched_at", "report_pos"))
     first = first_per_key(balance, ["Ticker", "FiscalDate"], ["fetched_at", "report_pos"]).drop(
         "fetched_at", "report_pos").withColumn("Matched", F.lit(True))
     merged = income.join(first, ["Ticker", "FiscalDate"], "left")
     zeros = {c: F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("TotalAssets", "TotalLiabilities", "Cash",
                                                                      "TotalDebt")}
-    return merged.select(*[zeros.get(c, F.col(c)) for c in MERGED_COLUMNS],
+    return merged.select(*keep, *[zeros.get(c, F.col(c)) for c in MERGED_COLUMNS],
                          F.coalesce("Matched", F.lit(False)).alias("Matched"))
 
 
