@@ -45,14 +45,19 @@ class WordEncoder:
 
     Such a tokenizer gives each blank-separated piece the same ids everywhere, so each
     distinct piece is encoded once and texts are put together from a table of ids. The
-    table is emptied when it holds ``_CACHED_WORDS`` pieces.
+    table is emptied when it holds ``_CACHED_WORDS`` pieces. Where the tokenizer's normalizer
+    does no more to Latin-1 text than put it in lower case, such text is lower-cased here and
+    skips the normalizer, which takes half of the time.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.ignores_case = np.array_equal(self._ids("The Hat"), self._ids("the hat"))
+        self.tokenizer, self.bare = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.bare.normalizer = normalizers.Sequence([])
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        sample = " ".join(f"{c} x{c}y {c}{c}" for c in map(chr, range(256)))
+        self.only_lowers = np.array_equal(self._ids(self.tokenizer, sample), self._ids(self.bare, sample.lower()))
         self._reset()
 
     def _reset(self) -> None:
@@ -60,16 +65,34 @@ class WordEncoder:
         self.starts, self.sizes = np.zeros(1, np.int64), np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _lowered(self, text: str) -> str | None:
+        """The text in lower case if it can skip the normalizer; special tokens count only as they are written."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return None
+        low = text.lower()
+        return low if self.only_lowers and not any(s in low for s in self.special) else None
+
     def _learn(self, pieces: list[str]) -> None:
+        lowered = [self._lowered(p) for p in pieces]
+        self._add([p for p, low in zip(pieces, lowered) if low is not None], [low for low in lowered if low is not None],
+                  self.bare)
+        odd = [p for p, low in zip(pieces, lowered) if low is None]
+        self._add(odd, odd, self.tokenizer)
+
+    def _add(self, pieces: list[str], texts: list[str], tokenizer) -> None:
         """Encode new pieces in one text, a NUL between each two; one by one where a piece holds a NUL itself."""
-        ids = self._ids(_BETWEEN.join(pieces))
-        mark = self._ids("\0")
+        if not pieces:
+            return
+        ids = self._ids(tokenizer, _BETWEEN.join(texts))
+        mark = self._ids(tokenizer, "\0")
         ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
         if len(ends) == len(pieces) - 1:
             sizes = np.diff(ends, prepend=-1, append=len(ids)) - 1
             ids = np.delete(ids, ends)
         else:
-            encoded = [self._ids(p) for p in pieces]
+            encoded = [self._ids(tokenizer, t) for t in texts]
             sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
             ids = np.concatenate([self.ids[:0], *encoded])
         begin = len(self.codes)
@@ -78,12 +101,13 @@ class WordEncoder:
         self.sizes = np.concatenate([self.sizes, sizes])
         self.ids = np.concatenate([self.ids, ids])
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+    @staticmethod
+    def _ids(tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if self.ignores_case:  # Fewer distinct pieces. Beyond ASCII, lower case can change how characters combine.
-            texts = [t.lower() if t.isascii() else t for t in texts]
+        lowered = [self._lowered(t) for t in texts]  # fewer distinct pieces
+        texts = [t if low is None else low for t, low in zip(texts, lowered)]
         split = [t.replace("\n", " ").split(" ") for t in texts]
         words = [w for s in split for w in s]
         if len(self.codes) > _CACHED_WORDS:
