@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from stockyard.llm.words import slices
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = set("script style noscript template head title svg select button textarea option iframe object".split())
+# Only tags that must be closed, or that stand inside one: a page may leave out </head> and </option>. All that a head holds
+# is void or unread by itself.
+UNREAD = set("script style noscript template title svg select datalist button textarea option iframe object".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time "
              "tt u var big strike".split())
 ARTICLE_TAGS = {"article", "main"}
@@ -59,7 +61,7 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
-        if tag in VOID:
+        if tag in VOID or tag == "head":
             self._gap() if tag in ("br", "hr") else None
         elif tag in UNREAD or self.unread:
             if tag in UNREAD:

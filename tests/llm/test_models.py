@@ -134,3 +134,13 @@ def test_page_text_over_unseen_layouts(spark):
     table = spark.createDataFrame([(i, "u", h) for i, h in enumerate(pages)], "page_id bigint, url string, html string")
     got = [r.text for r in html_text.extract_text(table).orderBy("page_id").collect()]
     assert got == ["Title & more First part, boldly told. Second part here.", "", "", "", ""]
+
+
+def test_page_text_where_optional_end_tags_are_left_out():
+    # Made-up page for the test.
+    story = "<article><h1>A title</h1><p>First part, told at length.<p>Second part here, and no more.</article>"
+    text, trees = "A title First part, told at length. Second part here, and no more.", html_text.trained_trees()
+    head = "<html><head><meta charset=utf-8><title>Site</title><style>p {}</style>"
+    for page in (f"{head}</head><body>{story}</body>", f"{head}<body>{story}", f"{head}{story}",
+                 f"{head}<body><datalist><option>One<option>Two</datalist>{story}"):
+        assert html_text.main_text(page, trees) == text
