@@ -1,15 +1,18 @@
 """Score documents with an n-gram language model of the corpus.
 
 Tokens are words (see :mod:`stockyard.llm.words`) and one end token per document. All counts
-cover all training documents. Words and n-grams that make up at least ``SHARE`` of the training
-tokens enter the trie, so it has at most ``1 / SHARE`` entries per level whatever the size of the
-corpus, and every task maps it. An n-gram is only counted when its parts are frequent enough
-to allow it. The rest of the vocabulary is never held in one place: occurrences of other words
-are joined with the word counts and summed per document.
+cover all training documents, and every n-gram that occurs ``LEAST`` times or more is in the model,
+whatever the size of the corpus. An n-gram is only counted when its parts are frequent enough to allow it.
 
 Unigram probabilities are ``(count + 0.5) / (tokens + 0.5 * (words + 1))``; longer contexts use
-interpolated absolute discounting. Defined results: a null or empty text is just the end token;
-rows with null or repeated ids are scored like any other.
+interpolated absolute discounting. The log probability of a document is then a sum of one value per
+occurrence of an n-gram: what the n-gram adds to the shorter context, and its own weight as a context.
+So the model can lie in two places. N-grams that make up at least ``SHARE`` of the training tokens stand in a
+trie that every task maps; they are few at any size and too common for an even join. All others stay
+in tables spread over the cluster, and their occurrences are joined with them and summed per document.
+
+Defined results: a null or empty text is just the end token; rows with null or repeated ids are scored
+like any other.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +30,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.ngram_trie import Trie
-from stockyard.llm.words import U, Words, slices
+from stockyard.llm.words import U, Words, lookup, mix, slices
 from stockyard.session import checkpoint_subdir
 
 ORDER = 3
 SHARE = 1e-6
 LEAST = 2
+DISCOUNT = 0.75
 END = U(0x5BF03635)
 HELD_COUNTS = 3_000_000
 _tries: dict[str, Trie] = {}
@@ -52,20 +57,55 @@ def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _counted(keys_of: Callable[[list[bytes]], np.ndarray]) -> Callable:
-    """Count keys over the texts of a task, handing on partial counts whenever many keys are held."""
+def gram_keys(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Keys of n-grams, from the keys of all their words but the last and of all but the first."""
+    return mix(context * U(0x9E3779B97F4A7C15) + suffix)
+
+
+def grams(hashes: np.ndarray, begins: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Keys of the n-grams that end at each token, for n up to ``order``, and how many tokens of its text precede it.
+
+    An n-gram with fewer than n - 1 tokens before its last one spans two texts and does not count.
+    """
+    keys = [hashes]
+    for _ in range(order - 1):
+        keys.append(np.concatenate([keys[-1][:1], gram_keys(keys[-1][:-1], keys[-1][1:])]))
+    return keys, np.arange(len(hashes)) - np.repeat(begins[:-1], np.diff(begins))
+
+
+class KeyFilter:
+    """Tells most keys outside a set from those inside it. Its size follows the set, up to 32 MB."""
+
+    def __init__(self, keys: DataFrame):
+        self.bits = min(28, max(10, (16 * keys.count()).bit_length()))
+        place = F.shiftrightunsigned("key", 64 - self.bits)
+        found = keys.select(F.shiftrightunsigned(place, 6).alias("at"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit")) \
+            .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+        self.seen = np.zeros(1 << (self.bits - 6), U)
+        self.seen[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(U)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        place = keys >> U(64 - self.bits)
+        return (self.seen[(place >> U(6)).astype(np.int64)] >> (place & U(63)) & U(1)).astype(bool)
+
+
+def _counted(columns_of: Callable[[list[bytes]], list[np.ndarray]], names: list[str]) -> Callable:
+    """Count words, or n-grams given by two keys, over the texts of a task, handing on partial counts whenever many are held."""
+    def grouped(columns: list[np.ndarray], n: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+        _, at, where = np.unique(columns[0] if len(columns) == 1 else gram_keys(*columns), return_index=True, return_inverse=True)
+        return [c[at] for c in columns], np.bincount(where, n, len(at)).astype(np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[list[np.ndarray], np.ndarray]] = []
 
         def merged() -> pa.RecordBatch:
-            keys, where = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            counts = np.bincount(where, np.concatenate([c for _, c in held])).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+            columns, n = grouped([np.concatenate(c) for c in zip(*(c for c, _ in held))], np.concatenate([n for _, n in held]))
+            return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)], names=[*names, "n"])
 
         for batch in batches:
             for _, texts in slices(batch):
-                held.append(np.unique(keys_of(texts), return_counts=True))
-                if sum(len(k) for k, _ in held) > HELD_COUNTS:
+                held.append(grouped(columns_of(texts)))
+                if sum(len(n) for _, n in held) > HELD_COUNTS:
                     yield merged()
                     held = []
         if held:
@@ -73,6 +113,12 @@ def _counted(keys_of: Callable[[list[bytes]], np.ndarray]) -> Callable:
     return run
 
 
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = gram_keys(*(batch.column(i).to_numpy().view(U) for i in (0, 1)))
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *batch.columns], names=["key", "context", "suffix", "n"])
+
+
 def _ship(docs: DataFrame, trie: Trie) -> str:
     """Give the trie to every machine through Spark's own file distribution.
 
@@ -86,64 +132,98 @@ def _ship(docs: DataFrame, trie: Trie) -> str:
     return name
 
 
-def train(docs: DataFrame, order: int = ORDER, share: float = SHARE) -> tuple[Trie, DataFrame, int, int]:
-    """The trie, the counts ``key, n`` of all words, the number of tokens and the number of distinct words."""
+def train(docs: DataFrame, order: int = ORDER, share: float = SHARE) \
+        -> tuple[Trie, DataFrame, list[KeyFilter], int, float]:
+    """Count all n-grams and give each its value; ``share`` only says which of them the trie holds.
+
+    Returns the trie, ``key, base, value`` of all other words and n-grams, a filter for the n-grams of each
+    length, the number of tokens and the divisor of unigram probabilities.
+    """
     texts, spark = docs.select("text"), docs.sparkSession
-    path = checkpoint_subdir(spark, f"word-counts-{uuid.uuid4().hex}")
-    texts.mapInArrow(_counted(lambda t: token_hashes(t)[0]), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")) \
-        .write.parquet(path)
-    counts = spark.read.parquet(path)
+    folder = checkpoint_subdir(spark, f"ngrams-{uuid.uuid4().hex}")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    counts = written(texts.mapInArrow(_counted(lambda t: [token_hashes(t)[0]], ["key"]), "key bigint, n bigint")
+                     .groupBy("key").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(LEAST, share * tokens)
-    words, n = _frequent(counts, least)
-    trie = Trie(words.view(U), n, tokens + 0.5 * (distinct + 1))
-    for level in range(order - 1):
-        name = _ship(docs, trie)
-
-        def keys_of(texts: list[bytes], level=level, name=name) -> np.ndarray:
-            trie = shared_trie(name)
-            hashes, begins = token_hashes(texts)
-            ids = trie.word_ids(hashes)
-            last = trie.paths(ids, begins)[-1]
-            context = np.concatenate([[-1], last[:-1]])
-            context[begins[:-1]] = -1
-            possible = (context >= 0) & (last >= 0)  # both its first and its last words form frequent n-grams
-            return context[possible] * len(trie.words) + ids[possible]
-
-        grams = texts.mapInArrow(_counted(keys_of), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-        keys, n = _frequent(grams, least)
-        trie.add_level(keys, n, _lower(trie, keys))
-    return trie, counts, tokens, distinct
-
-
-def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys counted often enough, sorted, and their counts; few by the meaning of the limit."""
-    found = counts.where(F.col("n") >= least).toArrow()
-    keys, n = found.column("key").to_numpy(), found.column("n").to_numpy()
-    order = np.argsort(keys.view(U)) if len(keys) else slice(None)
-    return keys[order], n[order]
-
-
-def _lower(trie: Trie, keys: np.ndarray) -> np.ndarray:
-    """log10 probability of the last word of each new n-gram after all but the first of the words before it."""
-    if not len(keys):
-        return np.zeros(0)
-    word, path = keys % len(trie.words), [keys // len(trie.words)]
-    middle = []
-    for level in reversed(trie.levels):  # spell out the context's words from the last to the first
-        value = level.entries[path[-1]]
-        middle.append(value % len(trie.words))
-        path.append(value // len(trie.words))
-    spelled = np.stack([*middle[::-1], word], 1)
-    begins = np.arange(len(keys) + 1) * spelled.shape[1]
-    return trie.score(spelled.ravel(), begins)[spelled.shape[1] - 1::spelled.shape[1]]
+    unseen, least = tokens + 0.5 * (distinct + 1), max(LEAST, share * tokens)
+    chance = F.log10((F.col("n") + 0.5) / F.lit(unseen))
+    # ``chance``: log10 probability of the last word after the others; ``gain``: what the n-gram adds to the shorter context.
+    level = counts.select("key", "n", chance.alias("chance"), chance.alias("gain"))
+    filters, levels, spelled = [KeyFilter(counts.where(F.col("n") >= LEAST))], [], []
+    for length in range(2, order + 1):
+        found = written(_pairs(texts, length, filters[-1]), f"counts{length}")
+        weights = written(
+            found.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+            .join(level.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+            .select("context", "total", F.log10(F.greatest(F.lit(1e-4), 1 - F.col("taken") / F.col("total"))).alias("weight")),
+            f"contexts{length}")
+        levels.append(_valued(level, weights))
+        shorter = F.col("weight") + F.col("lower")
+        gain = F.log10(1 + (F.col("n") - DISCOUNT) / F.col("total") / F.pow(F.lit(10.0), shorter))
+        level = written(found.join(weights, "context").join(level.select(F.col("key").alias("suffix"), F.col("chance").alias("lower")), "suffix")
+                        .select("key", "n", (shorter + gain).alias("chance"), gain.alias("gain")), f"values{length}")
+        filters.append(KeyFilter(found))
+        spelled.append(found)
+    levels.append(level.select("key", "n", F.col("gain").alias("value"), "chance"))
+    rest = [t.where(F.col("n") < least).select("key", (F.lit(None).cast("double") if i else F.col("chance")).alias("base"), "value")
+            for i, t in enumerate(levels)]
+    common = [t.where(F.col("n") >= least) for t in levels]
+    trie = _trie(common[0], [t.join(s.where(F.col("n") >= least).drop("n"), "key") for t, s in zip(common[1:], spelled)])
+    return trie, reduce(DataFrame.unionByName, rest), filters, tokens, unseen
+
+
+def _pairs(texts: DataFrame, length: int, parts: KeyFilter) -> DataFrame:
+    """``key, context, suffix, n`` of all n-grams of this length that occur often enough."""
+    shared = texts.sparkSession.sparkContext.broadcast(parts)
+
+    def columns_of(batch: list[bytes]) -> list[np.ndarray]:
+        keys, before = grams(*token_hashes(batch), length - 1)
+        known = shared.value.may_hold(keys[-1])
+        possible = known[:-1] & known[1:] & (before[1:] >= length - 1)
+        return [keys[-1][:-1][possible], keys[-1][1:][possible]]
+
+    return texts.mapInArrow(_counted(columns_of, ["context", "suffix"]), "context bigint, suffix bigint, n bigint") \
+        .groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST) \
+        .mapInArrow(_with_keys, "key bigint, context bigint, suffix bigint, n bigint")
+
+
+def _valued(level: DataFrame, weights: DataFrame) -> DataFrame:
+    """``key, n, value, chance``: an n-gram counts for what it adds and, before the next word, for its weight as a context."""
+    return level.join(weights.select(F.col("context").alias("key"), "weight"), "key", "left") \
+        .select("key", "n", (F.col("gain") + F.coalesce("weight", F.lit(0.0))).alias("value"), "chance")
+
+
+def _trie(words: DataFrame, longer: list[DataFrame]) -> Trie:
+    """The trie of n-grams so common that they are few; with each n-gram it has all its parts."""
+    def columns(table: DataFrame, *names: str) -> list[np.ndarray]:
+        found = table.select(*names).toArrow()
+        return [found.column(n).to_numpy() for n in names]
+
+    keys, chance, value = columns(words, "key", "chance", "value")
+    order = np.argsort(keys.view(U))
+    trie = Trie(keys.view(U)[order], chance[order], value[order])
+    known, entry, last = trie.words, np.arange(len(order)), np.arange(len(order))  # by key: place in the trie, last word
+    for table in longer:
+        keys, context, suffix, value = columns(table, "key", "context", "suffix", "value")
+        word = last[lookup(known, suffix.view(U))]
+        spelled = entry[lookup(known, context.view(U))] * len(trie.words) + word
+        order, by_key = np.argsort(spelled), np.argsort(keys.view(U))
+        trie.add_level(spelled[order], value[order])
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        known, entry, last = keys.view(U)[by_key], place[by_key], word[by_key]
+    return trie
 
 
 def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER, share: float = SHARE) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every document."""
     spark = docs.sparkSession
-    trie, counts, tokens, distinct = train(docs.where(~held_out), order, share)
-    name, unseen = _ship(docs, trie), tokens + 0.5 * (distinct + 1)
+    trie, rest, filters, tokens, unseen = train(docs.where(~held_out), order, share)
+    name, shared = _ship(docs, trie), spark.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = shared_trie(name)
@@ -151,14 +231,22 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER, share
             for part, texts in slices(batch):
                 hashes, begins = token_hashes(texts)
                 ids = trie.word_ids(hashes)
+                paths = trie.paths(ids, begins)
                 known = ids >= 0
-                base = np.where(known, trie.unigram[np.maximum(ids, 0)], 0.0) if len(trie.words) else np.zeros(len(ids))
-                rare = np.flatnonzero(~known)
-                offsets = np.searchsorted(rare, begins).astype(np.int32)
-                sums = [np.add.reduceat(v, begins[:-1]) for v in (known.astype(np.int64), base, trie.score(ids, begins))]
+                base = np.zeros(len(ids))
+                base[known] = trie.unigram[ids[known]]
+                keys, before = grams(hashes, begins, order)
+                at = [np.flatnonzero(~known)]
+                for n in range(1, order):
+                    left = np.flatnonzero((paths[n] < 0) & (before >= n))
+                    at.append(left[shared.value[n].may_hold(keys[n][left])])
+                others, places = np.concatenate([k[i] for k, i in zip(keys, at)]), np.concatenate(at)
+                by_place = np.argsort(places, kind="stable")
+                offsets = np.searchsorted(places[by_place], begins).astype(np.int32)
+                sums = [np.add.reduceat(v, begins[:-1]) for v in (known.astype(np.int64), base, trie.total(paths))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(np.diff(begins)), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[rare].view(np.int64)))],
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(others[by_place].view(np.int64)))],
                     names=["doc_id", "held_out", "n_tokens", "known", "base", "scored", "others"])
 
     path = checkpoint_subdir(spark, f"scored-{uuid.uuid4().hex}")
@@ -166,11 +254,11 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER, share
         run, "doc_id bigint, held_out boolean, n_tokens bigint, known bigint, base double, scored double, others array<bigint>") \
         .withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     scored = spark.read.parquet(path)
-    others = scored.select("row", F.explode("others").alias("key")).join(counts, "key", "left").groupBy("row").agg(
-        F.count("n").alias("more_known"),
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(unseen))).alias("more"))
-    more = F.coalesce("more", F.lit(0.0))
+    others = scored.select("row", F.explode("others").alias("key")).join(rest, "key").groupBy("row").agg(
+        F.count("base").alias("more_known"), F.sum("base").alias("more_base"), F.sum("value").alias("more"))
+    n_known = F.col("known") + F.coalesce("more_known", F.lit(0))
+    new_words = (F.col("n_tokens") - n_known) * F.log10(F.lit(0.5 / unseen))
     return scored.drop("others").join(others, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("bigint").alias("train_tokens"), (F.col("base") + more).alias("base_score"),
-        (F.col("scored") + more).alias("score"))
+        "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(tokens).cast("bigint").alias("train_tokens"),
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) + new_words).alias("base_score"),
+        (F.col("scored") + F.coalesce("more", F.lit(0.0)) + new_words).alias("score"))

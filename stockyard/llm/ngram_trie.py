@@ -1,9 +1,9 @@
-"""A compact n-gram trie: Elias-Fano sequences and quantised probabilities in one memory-mapped file.
+"""A compact n-gram trie: Elias-Fano sequences and quantised values in one memory-mapped file.
 
 Level n holds the n-grams sorted by context and last word. An entry is the number
 ``context * words + word``, so a level is one monotone sequence, and so are the pointers from each
 context to its first successor. Both are stored as Elias-Fano codes and read in place. A lookup
-searches the successors of one context. Probabilities and back-off weights are 8-bit codes.
+searches the successors of one context. The values of n-grams are 8-bit codes.
 """
 
 from __future__ import annotations
@@ -74,10 +74,10 @@ _SELECT = np.array([([i for i in range(8) if b >> i & 1] + [0] * 8)[:8] for b in
 
 
 def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """8-bit codes and the code book: the means of equally filled bins."""
+    """8-bit codes and the code book: the means of equally wide bins, so no value is off by more than 1/256 of the range."""
     if not len(values):
         return np.zeros(0, np.uint8), np.zeros(1)
-    edges = np.unique(np.quantile(values, np.linspace(0, 1, 257)[1:-1]))
+    edges = np.linspace(values.min(), values.max(), 257)[1:-1]
     codes = np.searchsorted(edges, values).astype(np.uint8)
     sums, counts = np.bincount(codes, values, 256), np.bincount(codes, minlength=256)
     return codes, sums / np.maximum(counts, 1)
@@ -87,20 +87,15 @@ def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Level:
     entries: EliasFano
     pointers: EliasFano
-    probability: np.ndarray
-    probability_book: np.ndarray
-    backoff: np.ndarray
-    backoff_book: np.ndarray
+    value: np.ndarray
+    value_book: np.ndarray
 
 
 class Trie:
-    """``words``: sorted hashes of the frequent words, with their counts; ``levels``: n-grams from two words on."""
+    """``words``: sorted hashes of words, with two numbers for each; ``levels``: n-grams from two words on, with one."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, unseen: float):
-        self.words, self.counts, self.levels = words, counts, []
-        self.unigram = np.log10((counts + 0.5) / unseen)
-        self.backoff, self.backoff_book = np.zeros(len(words), np.uint8), np.zeros(1)
-        self.totals = counts  # of the longest n-grams so far, as contexts
+    def __init__(self, words: np.ndarray, unigram: np.ndarray, value: np.ndarray):
+        self.words, self.unigram, self.value, self.levels = words, unigram, value, []
 
     def find(self, level: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Entry of ``word`` after each context (an entry of the level below), or -1; equal queries run once."""
@@ -124,45 +119,30 @@ class Trie:
         return found
 
     def score(self, ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """log10 probability of each token in its context; for words outside the trie, only the back-off weights."""
-        paths = self.paths(ids, begins)
-        value = np.where(ids >= 0, self.unigram[np.maximum(ids, 0)], 0.0) if len(self.words) else np.zeros(len(ids))
-        for n, level in enumerate(self.levels):
-            context = np.concatenate([[-1], paths[n][:-1]])
-            context[begins[begins < len(ids)]] = -1
-            codes, book = (self.backoff, self.backoff_book) if n == 0 else (self.levels[n - 1].backoff, self.levels[n - 1].backoff_book)
-            weight = np.where(context >= 0, book[codes[np.maximum(context, 0)]], 0.0) if len(codes) else 0.0
-            entry = paths[n + 1]
-            stored = level.probability_book[level.probability[np.maximum(entry, 0)]] if level.entries.size else 0.0
-            value = np.where(entry >= 0, stored, value + weight)
-        return value
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray, lower: np.ndarray, discount: float = 0.75) -> None:
-        """Add the n-grams ``keys`` (sorted ``context * words + word``) by interpolated absolute discounting.
-
-        ``lower`` is the log10 probability of each last word in the context shorter by its first word.
-        """
-        context = keys // max(1, len(self.words))
-        share = (counts - discount) / np.maximum(self.totals[context], counts)
-        left = np.clip(1 - np.bincount(context, share, len(self.totals)), 1e-4, 1.0)
-        codes, book = quantise(np.log10(left))
-        if self.levels:
-            self.levels[-1].backoff, self.levels[-1].backoff_book = codes, book
-        else:
-            self.backoff, self.backoff_book = codes, book
-        probability = quantise(np.log10(share + left[context] * 10.0 ** lower))
-        pointers = np.searchsorted(context, np.arange(len(self.totals) + 1))
-        self.levels.append(Level(EliasFano.encode(keys), EliasFano.encode(pointers), *probability,
-                                 np.zeros(len(keys), np.uint8), np.zeros(1)))
-        self.totals = counts
+        """For each token, the sum of the values of all n-grams in the trie that end there."""
+        return self.total(self.paths(ids, begins))
+
+    def total(self, paths: list[np.ndarray]) -> np.ndarray:
+        """The sum of the values of the entries found by :meth:`paths`."""
+        total = np.zeros(len(paths[0]))
+        for n, entry in enumerate(paths):
+            found = np.flatnonzero(entry >= 0)
+            at = entry[found]
+            total[found] += self.levels[n - 1].value_book[self.levels[n - 1].value[at]] if n else self.value[at]
+        return total
+
+    def add_level(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Add the n-grams ``keys`` (sorted ``context * words + word``) one word longer than the last level's."""
+        contexts = self.levels[-1].entries.size if self.levels else len(self.words)
+        pointers = np.searchsorted(keys // max(1, len(self.words)), np.arange(contexts + 1))
+        self.levels.append(Level(EliasFano.encode(keys), EliasFano.encode(pointers), *quantise(values)))
 
     def word_ids(self, hashes: np.ndarray) -> np.ndarray:
         return lookup(self.words, hashes)
 
     def save(self, path: str) -> None:
         """Write all arrays one after the other, aligned, behind a header that says where each lies."""
-        arrays = {"words": self.words, "counts": self.counts, "unigram": self.unigram, "backoff": self.backoff,
-                  "backoff_book": self.backoff_book}
+        arrays = {"words": self.words, "unigram": self.unigram, "value": self.value}
         sizes = []
         for n, level in enumerate(self.levels):
             sizes.append([[c.size, c.low_bits] for c in (level.entries, level.pointers)])
@@ -188,7 +168,7 @@ class Trie:
         begin = -(-(size + 8) // 64) * 64
         arrays = {k: raw[begin + at:begin + at + n * np.dtype(kind).itemsize].view(kind) for k, (at, kind, n) in head["arrays"].items()}
         trie = cls.__new__(cls)
-        for name in ("words", "counts", "unigram", "backoff", "backoff_book"):
+        for name in ("words", "unigram", "value"):
             setattr(trie, name, arrays[name])
         trie.levels = []
         for n, codes in enumerate(head["levels"]):
@@ -197,4 +177,4 @@ class Trie:
         return trie
 
 
-_LEVEL_ARRAYS = ("probability", "probability_book", "backoff", "backoff_book")
+_LEVEL_ARRAYS = ("value", "value_book")

@@ -98,6 +98,31 @@ def test_language_model_scores(spark, documents):
         assert np.allclose(Trie.open(f"{folder}/trie").score(ids, begins), trie.score(ids, begins))
 
 
+def test_language_model_holds_every_repeated_ngram_whatever_is_in_the_trie(spark, documents):
+    texts = [prose(k % 30, 40) + " and so on" for k in range(70)] + ODD
+    tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for t in texts]
+    counts = Counter(tuple(t[i:i + n]) for k, t in enumerate(tokens) if k % 4 != 3 for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total, distinct = sum(n for g, n in counts.items() if len(g) == 1), sum(len(g) == 1 for g in counts)
+    after = {}
+    for gram, n in counts.items():
+        if len(gram) > 1 and n >= 2:
+            after.setdefault(gram[:-1], []).append(n)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 0.5) / (total + 0.5 * (distinct + 1))
+        context = gram[:-1]
+        left = max(1e-4, 1 - sum(n - 0.75 for n in after.get(context, [])) / max(1, counts[context]))
+        return (counts[gram] - 0.75) / counts[context] * (counts[gram] >= 2) + left * chance(gram[1:]) if counts[context] else chance(gram[1:])
+
+    for share, error in ((1.0, 1e-9), (3e-3, 0.05), (1e-9, 0.05)):  # per token: values in the trie are rounded
+        got = language_model.score_documents(documents(texts, ids=range(len(texts))), F.col("doc_id") % 4 == 3, share=share)
+        for r in got.collect():
+            t = tokens[r.doc_id]
+            want = sum(math.log10(chance(tuple(t[max(0, i - 2):i + 1]))) for i in range(len(t)))
+            assert abs(r.score - want) <= error * len(t)
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(5)
