@@ -329,10 +329,10 @@ def export_financials(spark, tables_dir) -> DataFrame:
 
 
 def extract_staging(spark, tables_dir) -> DataFrame:
-    """Rows per staging file of a whole extract over every ticker and feed."""
+    """Write the staging files of a whole extract over every ticker and feed; the rows that each file holds."""
     t = _t(spark, tables_dir)
     staged = extract.run_extract(universe.scan_universe(t.ticker_universe), t.feed_payloads)
-    return extract.extract_summary(staged)
+    return extract.extract_summary({name: df if name == extract.MATCHED else _as_files(df, name) for name, df in staged.items()})
 
 
 # Warehouse jobs ----------------------------------------------------------------------------

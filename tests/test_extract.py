@@ -111,6 +111,16 @@ def test_extract_honours_feed_choice(spark, sf001):
     assert {r.Ticker for r in one["stock_data.csv"].collect()} <= {"ROBXD"}
 
 
+def test_whole_extract_writes_its_files(spark, sf0001, monkeypatch):
+    written = {}
+    write = staging.write_staging_csv
+    monkeypatch.setattr(staging, "write_staging_csv", lambda df, path: written.update({path: df.count()}) or write(df, path))
+    rows = {r.staging_file: r.rows for r in jobs.extract_staging(spark, sf0001).collect()}
+    files = {os.path.basename(path).split("-")[0]: n for path, n in written.items()}
+    assert set(files) == {"tickers.csv", "companies.csv", "stock_data.csv", "financials.csv"}
+    assert files == {name: n for name, n in rows.items() if name != extract.MATCHED}
+
+
 def test_merge_count_reported(spark, sf001):
     merged = P.merge_statements(read_table(spark, sf001, "feed_payloads"))
     matched = merged.filter("Matched").count()
