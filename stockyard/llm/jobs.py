@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm import (decontamination, html_text, language_model, line_dedup, near_duplicates, packing, quality,
-                            repeated_passages, top_k, toxicity)
+                            repeated_passages, source_divergence, top_k, toxicity)
 from stockyard.llm.labelled import in_fold, score_texts
 
 
@@ -75,3 +75,8 @@ def repeated_passages_removed(spark, tables_dir: str) -> DataFrame:
     """Remove every 100-byte passage that stands earlier in the corpus; a checksum of what is left."""
     cut = repeated_passages.remove_repeated(_read(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_vocabularies(spark, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and the words that mark each."""
+    return source_divergence.source_divergence(_read(spark, tables_dir, "documents"))
