@@ -40,6 +40,10 @@ LIST_TAGS = {"ul", "ol", "li", "dl"}
 CLOSED_BY = {"p": set("p div ul ol dl table article section aside nav header footer form h1 h2 h3 h4 h5 h6 blockquote pre main"
                       .split()), "li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"},
              "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
+# A tag that the page ends in.
+_UNFINISHED = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
+# Text directly in these stands outside all blocks.
+LOOSE = {"", "html", "body"}
 # Words in class, id and role that name parts around an article, and the article itself.
 OTHER_WORDS = set(
     "ad ads advert advertisement banner sponsor sponsored promo nav navbar navigation menu header masthead footer sidebar aside "
@@ -56,8 +60,8 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.words, self.marked = [-1], [""], [frozenset()], [False]
         self.texts: list[tuple[int, str, bool]] = []
-        self.open, self.unread, self.in_link = [0], [], False
-        self.feed(html)
+        self.open, self.unread, self.in_link, self.blocks = [0], [], False, 0
+        self.feed(_UNFINISHED.sub("", html))
         self.close()
 
     def handle_starttag(self, tag, attrs):
@@ -72,12 +76,10 @@ class Page(HTMLParser):
             self._gap()
             while len(self.open) > 1 and tag in CLOSED_BY.get(self.tag[self.open[-1]], ()):
                 self.open.pop()
+            self.blocks += tag not in LOOSE
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            self.parent.append(self.open[-1])
-            self.open.append(len(self.tag))
-            self.tag.append(tag)
-            self.words.append(frozenset(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", named).lower())))
-            self.marked.append(any(k == "data-article" for k, _ in attrs))
+            self._open(tag, frozenset(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", named).lower())),
+                       any(k == "data-article" for k, _ in attrs))
             self.in_link = False
 
     def handle_endtag(self, tag):
@@ -95,8 +97,17 @@ class Page(HTMLParser):
 
     def handle_data(self, data):
         if not self.unread:
+            if self.tag[self.open[-1]] in LOOSE and data.strip():  # as a paragraph, which the next block ends
+                self._open("p", frozenset(), False)
             self.texts.append((self.open[-1], data, self.in_link))
 
+    def _open(self, tag: str, words: frozenset, marked: bool) -> None:
+        self.parent.append(self.open[-1])
+        self.open.append(len(self.tag))
+        self.tag.append(tag)
+        self.words.append(words)
+        self.marked.append(marked)
+
     def _gap(self):
         self.texts.append((self.open[-1], " ", False))
 
@@ -278,7 +289,8 @@ def main_text(html: str, trees: BoostedTrees) -> str:
     x = features(page)
     if not x[0, 2]:
         return ""
-    kept = kept_nodes(page, trees.probability(x), x[:, 1] > 0)
+    # Without any block there is nothing around the text to tell it from.
+    kept = kept_nodes(page, trees.probability(x), x[:, 1] > 0) if page.blocks else np.ones(len(x), bool)
     return " ".join("".join(text if kept[node] else " " for node, text, _ in page.texts).split())
 
 

@@ -169,3 +169,13 @@ def test_page_text_where_optional_end_tags_are_left_out():
     for page in (f"{head}</head><body>{story}</body>", f"{head}<body>{story}", f"{head}{story}",
                  f"{head}<body><datalist><option>One<option>Two</datalist>{story}"):
         assert html_text.main_text(page, trees) == text
+
+
+def test_page_text_outside_block_elements():
+    # Made-up pages for the test, written by hand.
+    story = "This page was written without any tags. It tells a short story, and then it ends. " * 4
+    trees = html_text.trained_trees()
+    for page in (story, f"<body>{story}", f"<html><body><br>{story}<br></body></html>", f"{story}<footer>&copy; us, 2020</footer>",
+                 f"<nav><ul><li><a href=x>Home</a></ul></nav><i>{story}</i>"):
+        assert html_text.main_text(page, trees) == story.strip()
+    assert html_text.main_text("Hi <b>there</b>", trees) == "Hi there"
