@@ -21,8 +21,8 @@ Open runs are handed to the next step as a bit filter of at most ``FILTER_BITS``
 means that a run is looked at again. Grams and runs are compared by 64-bit hashes next to the first
 eight bytes.
 
-Defined results: null texts are empty. Documents without an id are not compared and stay whole.
-Rows with the same id and text are one document; each is returned.
+Defined results: null texts are empty. Documents without an id, or with the id of a different text, are not
+compared and stay whole. Rows with the same id and text are one document; each is returned.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.words import BYTE_CODES, U, _power_tables, mix
-from stockyard.session import checkpoint_subdir
+from stockyard.session import checkpoint_subdir, write_once
 
 LENGTH = 100
 GRAMS = (32, 84, 100)
@@ -214,12 +214,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, grams: tuple[int, ...]
     """``doc_id, start, n``: n consecutive windows from ``start`` on that are all repeated. Spans may overlap."""
     spark = docs.sparkSession
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    # Anchors of the first step stand this far apart on average; later steps only look at what is open.
+    apart = (length - grams[0] + 2) / 2
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(size / apart) // BUCKET_ROWS + 1)
     filters: list[np.ndarray] = []
     found = []
     for step in range(len(grams)):
         rows = texts.mapInArrow(_suffixes(grams[:step + 1], spark.sparkContext.broadcast(list(filters)), length),
                                 "token bigint, rest bigint, content bigint, doc_id bigint, start bigint, n bigint")
-        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() * 100 // BUCKET_ROWS)
         path = checkpoint_subdir(spark, f"suffixes-{uuid.uuid4().hex}")
         last = step + 1 == len(grams)
         rows.repartitionByRange(buckets, "token", "rest", "content", "doc_id", "start").mapInArrow(_compare(last), _ROW) \
@@ -238,7 +241,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, grams: tuple[int, ...]
 
 def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans`` and ``kept``, the bytes that are left, of every document."""
-    spans = repeated_spans(docs, length).groupBy("doc_id") \
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    clashing = write_once(docs.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.min(text).alias("a"), F.max(text).alias("b"))
+                          .where("doc_id is not null and a != b").select("doc_id"))
+    compared = docs if clashing.isEmpty() else docs.join(clashing, "doc_id", "left_anti")
+    spans = repeated_spans(compared, length).groupBy("doc_id") \
         .agg(F.collect_list("start").alias("starts"), F.collect_list((F.col("start") + F.col("n") - 1 + length)).alias("ends"))
     joined = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(spans, "doc_id", "left")
 
