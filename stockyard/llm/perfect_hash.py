@@ -7,6 +7,7 @@ import numpy as np
 from stockyard.llm.words import U, Words, mix
 
 _PER_BUCKET = 4
+_TRIED = 64
 
 
 class PerfectHash:
@@ -31,12 +32,7 @@ class PerfectHash:
             bucket = self._buckets(h[:1])[0]
             if len(group) == 1:  # these come last and take the places that are left
                 break
-            move = 1
-            while True:
-                places = self._places(h, move)
-                if free[places].all() and len(set(places.tolist())) == len(places):
-                    break
-                move += 1
+            move, places = self._fitting(h, free)
             self._put(bucket, move, group, places, free, keys)
         left = iter(np.flatnonzero(free).tolist())
         for group in groups:
@@ -46,6 +42,17 @@ class PerfectHash:
         for place, key in enumerate(self.clashing, self.size):
             self.clashing[key], self.keys[place] = place, key
 
+    def _fitting(self, hashes: np.ndarray, free: np.ndarray) -> tuple[int, np.ndarray]:
+        """The first number that sends all keys of a bucket to different free places."""
+        begin = 1
+        while True:
+            places = self._places(hashes[:, None], np.arange(begin, begin + _TRIED)[None, :])
+            apart = (np.diff(np.sort(places, axis=0), axis=0) > 0).all(0)
+            fits = np.flatnonzero(apart & free[places].all(0))
+            if len(fits):
+                return begin + int(fits[0]), places[:, fits[0]]
+            begin += _TRIED
+
     def _put(self, bucket: int, move: int, group: np.ndarray, places: np.ndarray, free: np.ndarray, keys: list[bytes]) -> None:
         self.moves[bucket], free[places] = move, False
         for place, i in zip(places.tolist(), group.tolist()):

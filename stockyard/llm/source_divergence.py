@@ -32,7 +32,7 @@ from stockyard.session import checkpoint_subdir
 
 LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
 PACK_BYTES = 48 << 20
 HELD_TERMS = 1_000_000
 HELD_PLACES = 4_000_000
