@@ -88,7 +88,9 @@ class LineRuns:
 
     def surplus(self, lines: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
         """The lines that go: held by ``min_docs`` documents or more, one with a larger id among them."""
-        shared = self.entries().where(F.col("docs") >= min_docs).select(*RUN_COLUMNS, "last_doc")
+        path = f"{self.folder}/shared-{uuid.uuid4().hex}"  # read from storage, Spark can split the rows of a very common line
+        self.entries().where(F.col("docs") >= min_docs).select(*RUN_COLUMNS, "last_doc").write.parquet(path)
+        shared = self.spark.read.parquet(path)
         return lines.join(shared, RUN_COLUMNS).where("doc_id < last_doc").select("doc_id", "text_hash", "pos")
 
     def unseen(self, lines: DataFrame) -> DataFrame:
