@@ -29,9 +29,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the long lines that five or more of them share; one copy of each line stays."""
-    left = line_dedup.drop_shared_lines(docs).withColumnRenamed("text", "left")
-    return left.select("row.*", "left").withColumns({"text": F.col("left"), "n_chars": F.char_length("left").cast("bigint")}) \
-        .select(*docs.columns)
+    left = line_dedup.drop_shared_lines(docs)
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
+    return left.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
