@@ -48,6 +48,12 @@ def lenient_long(c) -> Column:
     return F.coalesce(integer_prefix(c).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def too_long_integer(c) -> Column:
+    """Whether the integer prefix is beyond 64 bits, so that :func:`lenient_long` gives 0 for it."""
+    prefix = integer_prefix(c)
+    return F.coalesce((prefix != "") & prefix.try_cast("bigint").isNull(), F.lit(False))
+
+
 def lenient_int(c) -> Column:
     """Text to int from the longest integer prefix; 0 when none or beyond 32 bits."""
     return F.coalesce(integer_prefix(c).try_cast("int"), F.lit(0))

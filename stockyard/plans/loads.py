@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.dates import FIRST_YEAR, LAST_YEAR, date_key_from_text, date_parts, is_calendar_date, key_of_date
-from stockyard.functions.numeric import lenient_decimal, lenient_double, lenient_long, strict_int
+from stockyard.functions.numeric import lenient_decimal, lenient_double, lenient_long, strict_int, too_long_integer
 from stockyard.operators.dedupe import first_per_key, insert_if_absent
 from stockyard.operators.keys import current_key_per_ticker, stored_ticker_keys
 from stockyard.operators.numbering import keys_above_max
@@ -99,6 +99,7 @@ def classify_lines(staged: DataFrame, company_dim: DataFrame, layout: FactLayout
     for src, dst, precision, scale in layout.measures:
         if precision is None:
             values.append(lenient_long(src).alias(dst))
+            overflows.append(too_long_integer(src))
         else:
             value, overflow = lenient_decimal(src, precision, scale)
             values.append(value.alias(dst))

@@ -34,6 +34,11 @@ def _long(x):
     return f"coalesce(TRY_CAST(regexp_extract({x}, '{INTEGER_PREFIX}', 1) AS BIGINT), 0)"
 
 
+def _too_long(x):
+    prefix = f"regexp_extract({x}, '{INTEGER_PREFIX}', 1)"
+    return f"coalesce({prefix} <> '' AND TRY_CAST({prefix} AS BIGINT) IS NULL, false)"
+
+
 def _double(x):
     return f"CASE WHEN {_zero(x)} THEN CAST(0 AS DOUBLE) ELSE TRY_CAST({_prefix(x)} AS DOUBLE) END"
 
@@ -54,6 +59,7 @@ def _classified(staged, layout):
     for src, dst, p, s in layout.measures:
         if p is None:
             values.append(f"{_long('q.' + src)} AS {dst}")
+            flags.append(_too_long("q." + src))
         else:
             values.append(f"{_decimal('q.' + src, p, s)} AS {dst}")
             flags.append(_overflow("q." + src, p, s))

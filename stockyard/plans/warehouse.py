@@ -13,10 +13,8 @@ Every step reads its inputs back from storage, which also cuts lineage between s
 from __future__ import annotations
 
 import datetime
-import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +26,7 @@ from stockyard.operators.indicators import backfill_indicators
 from stockyard.operators.numbering import keys_above_max
 from stockyard.plans import checks, loads, reports, trends
 from stockyard.session import ensure_checkpoint_dir, write_once
+from stockyard.tables import largest_value
 
 # Fixed dimension rows the warehouse starts with: sectors (name, description).
 SEED_SECTORS = (
@@ -66,6 +65,7 @@ SEED_COMPANIES = (
 SEED_EFFECTIVE = "2025-01-01"
 
 FACTS = ("daily_stock", "financial_facts", "valuation_facts")
+FACT_TABLES = {loads.QUOTES: "daily_stock", loads.STATEMENTS: "financial_facts"}
 KEYS = {"daily_stock": "stock_fact_key", "financial_facts": "financial_key", "valuation_facts": "valuation_key"}
 
 # Tables emptied by a purge, facts first; exchange and metric type dimensions are left alone.
@@ -81,8 +81,6 @@ class Warehouse:
         self.partition_daily = partition_daily
         # Loads checkpoint their classified batches to the shared checkpoint folder.
         ensure_checkpoint_dir(spark)
-        self._locks: dict[str, threading.Lock] = {}
-        self._locks_guard = threading.Lock()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -137,28 +135,8 @@ class Warehouse:
         return rows.write
 
     def append(self, table: str, df: DataFrame) -> None:
-        """Append rows to the current version.
-
-        Where a high-water mark of the table's keys is kept, it is raised first, so keys that
-        came with the rows are never handed out again.
-        """
-        key = KEYS.get(table)
-        if key in df.columns and self.key_mark(table) is not None:
-            self.raise_key_mark(table, df.agg(F.max(key)).first()[0])
-        # Two jobs appending to one folder at once would share its commit scratch space, so
-        # appends to the same table are serialized; different tables still write concurrently.
-        with self._lock_for(table):
-            self._writer(table, df).mode("append").parquet(self.location(table))
-
-    def key_mark(self, table: str) -> int | None:
-        """The recorded high-water mark of the table's surrogate keys, if there is one."""
-        if not self.exists("key_marks"):
-            return None
-        return self.read("key_marks").filter(F.col("table_name") == table).agg(F.max("max_key")).first()[0]
-
-    def raise_key_mark(self, table: str, key: int | None) -> None:
-        if key is not None and key > (self.key_mark(table) or 0):
-            self.append("key_marks", self.spark.createDataFrame([(table, int(key))], schemas.KEY_MARKS))
+        """Append rows to the current version. Two jobs must not append to one table at once."""
+        self._writer(table, df).mode("append").parquet(self.location(table))
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the table's next version; readers switch when the write commits."""
@@ -166,13 +144,9 @@ class Warehouse:
         self._writer(table, df).mode("errorifexists").parquet(target)
         return target
 
-    def _lock_for(self, table: str) -> threading.Lock:
-        with self._locks_guard:
-            return self._locks.setdefault(table, threading.Lock())
-
-    def latest_day(self, table: str) -> int | None:
-        """The largest ``date_key`` stored; only that column is read."""
-        return self.read(table).agg(F.max("date_key")).first()[0]
+    def largest(self, table: str, column: str) -> int | None:
+        """The largest value stored in a column, from the statistics in the Parquet footers."""
+        return largest_value(self.spark, self.location(table), column)
 
     def create(self, table: str) -> bool:
         """Create an empty table with its schema when absent; True when it was created."""
@@ -299,8 +273,7 @@ def used_company_keys(wh: Warehouse) -> DataFrame:
     Facts can hold keys that the dimension has lost. A new company must not be given one of
     them, or it would inherit those rows.
     """
-    largest = [wh.read(table).agg(F.max("company_key").alias("company_key")) for table in ("company_dim", *FACTS)]
-    return reduce(DataFrame.unionByName, largest)
+    return wh.spark.createDataFrame([(wh.largest(t, "company_key"),) for t in ("company_dim", *FACTS)], "company_key bigint")
 
 
 def run_company_load(wh: Warehouse, staged_companies: DataFrame, as_of=None) -> dict[str, int]:
@@ -316,10 +289,25 @@ def run_company_load(wh: Warehouse, staged_companies: DataFrame, as_of=None) ->
     return {"loaded": loaded}
 
 
-def key_high_water(wh: Warehouse, table: str, key: str) -> int:
-    """The largest surrogate key ever handed out for ``table``; only its first load scans the key column."""
-    mark = wh.key_mark(table)
-    return int(mark if mark is not None else wh.read(table).agg(F.max(key)).first()[0] or 0)
+def append_facts(wh: Warehouse, staged: DataFrame, layout: loads.FactLayout,
+                 years: tuple[int, int] = (FIRST_YEAR, LAST_YEAR)) -> tuple[DataFrame, DataFrame]:
+    """Append the new rows of a staged batch to its fact; returns all its lines, classified, and the appended ones.
+
+    The batch is classified once and its winners fixed once, so that counts, rejects and the append
+    see the same rows. Only the stored rows of the batch's own days are read to find what is already
+    loaded: the day list is bounded by the calendar, and as a literal filter it prunes
+    ``date_key`` partitions (or Parquet row groups) instead of scanning the whole fact.
+    """
+    table, dim = FACT_TABLES[layout], wh.read("company_dim")
+    fact = wh.read(table)
+    classified = write_once(loads.classify_lines(staged, dim, layout, years))
+    days = [r[0] for r in classified.filter(F.col("reason").isNull()).select("date_key").distinct().collect()]
+    batch_days = fact.filter(F.col("date_key").isin(days)) if days else fact.limit(0)
+    winners = write_once(loads.new_fact_rows(classified, batch_days, dim, layout))
+    if not winners.isEmpty():
+        top = wh.spark.createDataFrame([(wh.largest(table, layout.fact_key) or 0,)], f"{layout.fact_key} bigint")
+        wh.append(table, loads.keyed_fact_rows(winners, top, layout))
+    return classified, winners
 
 
 def run_fact_load(wh: Warehouse, staged: DataFrame, layout: loads.FactLayout, load_id: str | None = None,
@@ -328,35 +316,15 @@ def run_fact_load(wh: Warehouse, staged: DataFrame, layout: loads.FactLayout, lo
 
     Returns the outcome counts of this batch (loaded, each reject reason, duplicate). A
     rerun, or a restart after a failed job, finds every line stored and adds nothing.
-
-    Only the stored rows of the batch's own days are read to find what is already
-    loaded: the day list is bounded by the calendar, and as a literal filter it prunes
-    ``date_key`` partitions (or Parquet row groups) instead of scanning the whole fact.
-    New keys start above the table's key high-water mark, which is recorded before the
-    rows are appended, so a failed append leaves a gap in the keys, never a repeat.
     """
-    load_id = load_id or str(uuid.uuid4())
-    fact_table = "daily_stock" if layout is loads.QUOTES else "financial_facts"
     reject_table = "stock_rejects" if layout is loads.QUOTES else "financial_rejects"
-    dim = wh.read("company_dim")
-    fact = wh.read(fact_table)
-    # The batch is classified once and its winners fixed once, so the counts, the rejects
-    # and the append all see the same rows and none of them repeats the parse.
-    classified = write_once(loads.classify_lines(staged, dim, layout, years))
-    days = [r[0] for r in classified.filter(F.col("reason").isNull()).select("date_key").distinct().collect()]
-    batch_days = fact.filter(F.col("date_key").isin(days)) if days else fact.limit(0)
-    winners = write_once(loads.new_fact_rows(classified, batch_days, dim, layout))
+    classified, winners = append_facts(wh, staged, layout, years)
     counts_rows = loads.audit_counts(classified, winners).collect()
     rejected = (classified.filter(F.col("reason").isNotNull())
                 .select(*loads.LINE_ORDER, "ticker", F.col(layout.date_field).alias("date_text"), "reason"))
     wh.append(reject_table, write_once(new_rejects(wh, reject_table, rejected)))
-    new_rows = winners.count()
-    if new_rows:
-        base = key_high_water(wh, fact_table, layout.fact_key)
-        wh.append("key_marks", wh.spark.createDataFrame([(fact_table, base + new_rows)], schemas.KEY_MARKS))
-        mark = wh.spark.createDataFrame([(base,)], f"{layout.fact_key} bigint")
-        wh.append(fact_table, loads.keyed_fact_rows(winners, mark, layout))
-    return _log(wh, load_id, fact_table, wh.spark.createDataFrame(counts_rows, "status string, rows bigint"))
+    return _log(wh, load_id or str(uuid.uuid4()), FACT_TABLES[layout],
+                wh.spark.createDataFrame(counts_rows, "status string, rows bigint"))
 
 
 def run_valuation_load(wh: Warehouse, feed_payloads: DataFrame) -> int:
@@ -383,7 +351,7 @@ def run_derived_valuations(wh: Warehouse) -> int:
 def run_scd2_update(wh: Warehouse, changes: DataFrame, as_of=None) -> str:
     """Apply change requests as type 2 history and switch the dimension to the new version."""
     as_of = as_of or datetime.date.today().isoformat()
-    largest = used_company_keys(wh).agg(F.max("company_key")).first()[0] or 0
+    largest = max(wh.largest(t, "company_key") or 0 for t in ("company_dim", *FACTS))
     return wh.replace("company_dim", apply_scd2_changes(wh.read("company_dim"), changes, as_of, largest))
 
 
@@ -414,8 +382,8 @@ def run_etl(wh: Warehouse, staged_companies: DataFrame, staged_quotes: DataFrame
     if feed_payloads is not None:
         run_valuation_load(wh, feed_payloads)
     out = reports.console_reports(wh.read("daily_stock"), wh.read("financial_facts"), wh.read("company_dim"),
-                                  latest_day=wh.latest_day("daily_stock"),
-                                  latest_quarter=wh.latest_day("financial_facts"))
+                                  latest_day=wh.largest("daily_stock", "date_key"),
+                                  latest_quarter=wh.largest("financial_facts", "date_key"))
     out["quote_load"] = quote_counts
     out["statement_load"] = statement_counts
     return out

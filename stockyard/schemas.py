@@ -34,7 +34,7 @@ VALUATION_FACTS = ("valuation_key bigint, date_key int, company_key bigint, pe_r
                    "dividend_yield decimal(8,4), beta decimal(6,4), short_ratio decimal(8,2)")
 REJECTS = "source_file string, line_no bigint, ticker string, date_text string, reason string"
 LOAD_LOG = "load_id string, target string, status string, rows bigint"
-KEY_MARKS = "table_name string, max_key bigint"
+RECORD_REJECTS = "source_file string, line_no bigint, text string, reason string"
 
 STAR = {
     "date_dim": DATE_DIM, "company_dim": COMPANY_DIM, "sector_dim": SECTOR_DIM, "exchange_dim": EXCHANGE_DIM,
@@ -42,7 +42,7 @@ STAR = {
     "valuation_facts": VALUATION_FACTS,
 }
 SERVICE = {"stock_rejects": REJECTS, "financial_rejects": REJECTS, "company_rejects": REJECTS, "load_log": LOAD_LOG,
-           "key_marks": KEY_MARKS}
+           "record_rejects": RECORD_REJECTS}
 
 # Dimensions before facts: the order tables are created, published and loaded in.
 PUBLISH_ORDER = ("date_dim", "sector_dim", "exchange_dim", "metric_type_dim", "company_dim", "daily_stock",

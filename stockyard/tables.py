@@ -7,9 +7,10 @@ Catalyst prunes the columns a query does not use and pushes filters into the sca
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STAGING_TABLES = ("ticker_universe", "feed_payloads", "staged_quotes", "staged_companies",
-                  "staged_financials", "company_changes")
+                  "staged_financials", "company_changes", "staging_files")
 WAREHOUSE_TABLES = ("company_dim", "daily_stock", "financial_facts", "valuation_facts")
 
 
@@ -21,6 +22,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def maximum(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """The largest value of a number column as one row; the scan reads the statistics in the Parquet footers only."""
+    footers = spark.newSession()  # its settings leave the caller's session alone
+    footers.conf.set("spark.sql.sources.useV1SourceList", "")
+    footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return footers.read.parquet(path).agg(F.max(column).alias(column))
+
+
+def largest_value(spark: SparkSession, path: str, column: str) -> int | None:
+    return maximum(spark, path, column).first()[0]
+
+
 class TableSet:
     """Lazy access to the tables of one folder, by attribute: ``TableSet(spark, d).daily_stock``."""
 

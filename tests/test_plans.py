@@ -9,7 +9,7 @@ from stockyard import jobs
 from stockyard.operators import indicators
 from stockyard.plans import reports
 from stockyard.plans import warehouse as W
-from stockyard.tables import read_table
+from stockyard.tables import maximum, read_table, table_path
 
 READ_ONLY = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
              and getattr(getattr(jobs, n), "__module__", "") == "stockyard.jobs"
@@ -59,3 +59,10 @@ def test_latest_day_prunes_partitions_of_a_partitioned_fact(spark, scratch, sf00
 def test_indicator_windows_share_one_exchange(spark, sf0001):
     plan = _plan(indicators.backfill_indicators(read_table(spark, sf0001, "daily_stock")))
     assert plan.count("Exchange hashpartitioning(company_key") == 1
+
+
+def test_largest_keys_come_from_parquet_footers(spark, sf0001):
+    for table, column in (("daily_stock", "date_key"), ("company_dim", "company_key")):
+        found = maximum(spark, table_path(sf0001, table), column)
+        assert f"PushedAggregation: [MAX({column})]" in _plan(found)
+        assert found.first()[0] == read_table(spark, sf0001, table).agg({column: "max"}).first()[0]

@@ -53,11 +53,11 @@ def test_valuations_fill_a_fresh_warehouse_once(spark, scratch, sf001):
     assert W.run_valuation_load(wh, payloads) == 0
 
 
-def test_appended_keys_raise_the_key_mark(spark, scratch, sf001):
+def test_appended_keys_count_for_the_largest(spark, scratch, sf001):
     wh = W.Warehouse(spark, os.path.join(scratch, "marks"))
     W.create_star_schema(wh)
     _copy_star(spark, wh, sf001)
     W.run_fact_load(wh, read_table(spark, sf001, "staged_quotes"), loads.QUOTES)
-    high = W.key_high_water(wh, "daily_stock", "stock_fact_key") + 500
+    high = wh.largest("daily_stock", "stock_fact_key") + 500
     wh.append("daily_stock", wh.read("daily_stock").limit(1).withColumn("stock_fact_key", F.lit(high)))
-    assert W.key_high_water(wh, "daily_stock", "stock_fact_key") == high
+    assert wh.largest("daily_stock", "stock_fact_key") == high

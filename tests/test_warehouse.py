@@ -126,27 +126,27 @@ def test_reload_after_type2_change_adds_no_facts(spark, wh, sf001):
     assert "loaded" not in again and wh.read("daily_stock").count() == size
 
 
-def test_new_fact_keys_continue_from_the_high_water_mark(spark, wh, sf001):
+def test_new_fact_keys_continue_from_the_largest(spark, wh, sf001):
     _copy_star(spark, wh, sf001)
     top = wh.read("daily_stock").agg(F.max("stock_fact_key")).first()[0]
     staged = read_table(spark, sf001, "staged_quotes")
     counts = {r.status: r.rows for r in W.run_fact_load(wh, staged, loads.QUOTES).collect()}
     keys = [r.stock_fact_key for r in wh.read("daily_stock").filter(F.col("stock_fact_key") > top).collect()]
     assert sorted(keys) == list(range(top + 1, top + 1 + counts["loaded"]))
-    assert W.key_high_water(wh, "daily_stock", "stock_fact_key") == top + counts["loaded"]
+    assert wh.largest("daily_stock", "stock_fact_key") == top + counts["loaded"]
 
 
-def test_day_list_gives_the_latest_day_as_a_literal_filter(spark, wh, sf001):
+def test_footers_give_the_latest_day_as_a_literal_filter(spark, wh, sf001):
     _copy_star(spark, wh, sf001)
     staged = read_table(spark, sf001, "staged_quotes")
     W.run_fact_load(wh, staged, loads.QUOTES)
-    latest = wh.latest_day("daily_stock")
+    latest = wh.largest("daily_stock", "date_key")
     assert latest == wh.read("daily_stock").agg(F.max("date_key")).first()[0]
     from stockyard.plans import reports
     plan = reports.sector_breakdown(wh.read("daily_stock"), wh.read("company_dim"), latest_day=latest)
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert f"EqualTo(date_key,{latest})" in text and "Subquery" not in text
     W.run_fact_load(wh, staged, loads.QUOTES)
-    assert wh.latest_day("daily_stock") == latest
+    assert wh.largest("daily_stock", "date_key") == latest
     W.purge_warehouse(wh)
-    assert wh.latest_day("daily_stock") is None
+    assert wh.largest("daily_stock", "date_key") is None
