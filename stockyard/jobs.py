@@ -201,6 +201,16 @@ def top_companies_changes(spark, tables_dir, n: int = 500) -> DataFrame:
     return trends.top_companies_changes(t.daily_stock, t.company_dim, n)
 
 
+def top_companies_index(spark, tables_dir, n: int = 500, base: float = 1000.0) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return trends.top_companies_index(t.daily_stock, t.company_dim, n, base)
+
+
+def sector_peer_comparison(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reports.sector_peer_comparison(t.financial_facts, t.valuation_facts, t.company_dim)
+
+
 def derive_valuations(spark, tables_dir) -> DataFrame:
     """The valuation ratios that the warehouse job would append."""
     t = _t(spark, tables_dir)

@@ -18,7 +18,7 @@ RATIO_DEFINITIONS = (
 )
 
 
-def _ratio_half_up(num, den, precision: int, scale: int):
+def ratio_half_up(num, den, precision: int, scale: int):
     """Exact decimal quotient when the denominator is positive, else 0, rounded half up."""
     q = F.when(den > 0, F.try_divide(num, den)).otherwise(F.lit(0))
     return F.round(q, scale).try_cast(f"decimal({precision},{scale})")
@@ -26,7 +26,7 @@ def _ratio_half_up(num, den, precision: int, scale: int):
 
 def daily_return_check(daily_stock: DataFrame) -> DataFrame:
     """Stored price rows whose intraday return differs from ``(close - open) / open`` (0 when open is 0)."""
-    expected = _ratio_half_up(F.col("close_price") - F.col("open_price"), F.col("open_price"), 8, 6)
+    expected = ratio_half_up(F.col("close_price") - F.col("open_price"), F.col("open_price"), 8, 6)
     return (daily_stock.select("stock_fact_key", F.col("daily_return").alias("stored"), expected.alias("expected"))
             .filter(~F.col("stored").eqNullSafe(F.col("expected"))))
 
@@ -35,7 +35,7 @@ def financial_ratio_check(financial_facts: DataFrame) -> DataFrame:
     """One row per statement and ratio whose stored value differs from the recomputed one."""
     rows = financial_facts.withColumn("equity", F.col("total_assets") - F.col("total_liabilities"))
     checks = F.array(*[F.struct(F.lit(name).alias("ratio"), F.col(name).cast("decimal(8,4)").alias("stored"),
-                                _ratio_half_up(F.col(num), F.col(den), 8, 4).alias("expected"))
+                                ratio_half_up(F.col(num), F.col(den), 8, 4).alias("expected"))
                        for name, num, den in RATIO_DEFINITIONS])
     return (rows.select("financial_key", F.inline(checks))
             .filter(~F.col("stored").eqNullSafe(F.col("expected"))))

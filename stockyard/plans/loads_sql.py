@@ -53,7 +53,7 @@ _DATE_OK = (f"coalesce(y BETWEEN {FIRST_YEAR} AND {LAST_YEAR} AND m BETWEEN 1 AN
             f"AND d <= {_DAYS}, false)")
 
 
-def _classified(staged, layout):
+def classified_sql(staged, layout):
     values = []
     flags = []
     for src, dst, p, s in layout.measures:
@@ -99,11 +99,11 @@ def _load_sql(staged, fact, layout):
             cols.append(f"CAST(NULL AS DECIMAL(18,2)) AS {c}")
         else:
             cols.append(c)
-    return f"WITH {_classified(staged, layout)},{_winners(fact)}\nSELECT {', '.join(cols)} FROM win"
+    return f"WITH {classified_sql(staged, layout)},{_winners(fact)}\nSELECT {', '.join(cols)} FROM win"
 
 
 def _rejects_sql(staged, layout):
-    return (f"WITH {_classified(staged, layout)}\n"
+    return (f"WITH {classified_sql(staged, layout)}\n"
             f"SELECT source_file, line_no, ticker, {layout.date_field}, reason FROM c WHERE reason IS NOT NULL")
 
 
@@ -112,7 +112,7 @@ DAILY_STOCK_REJECTS_SQL = _rejects_sql("staged_quotes", QUOTES)
 LOAD_FINANCIALS_SQL = _load_sql("staged_financials", "financial_facts", STATEMENTS)
 FINANCIALS_REJECTS_SQL = _rejects_sql("staged_financials", STATEMENTS)
 
-LOAD_AUDIT_SQL = f"""WITH {_classified("staged_quotes", QUOTES)},{_winners("daily_stock")}
+LOAD_AUDIT_SQL = f"""WITH {classified_sql("staged_quotes", QUOTES)},{_winners("daily_stock")}
 SELECT status, CAST(count(*) AS BIGINT) AS rows FROM (
   SELECT CASE WHEN c.reason IS NOT NULL THEN c.reason WHEN w.line_no IS NOT NULL THEN 'loaded' ELSE 'duplicate' END
          AS status

@@ -129,6 +129,31 @@ def sector_analysis(daily_stock: DataFrame, financial_facts: DataFrame, company_
             .orderBy(F.col("TotalMarketCapT").desc(), F.col("Sector").asc_nulls_first()))
 
 
+def sector_peer_comparison(financial_facts: DataFrame, valuation_facts: DataFrame, company_dim: DataFrame) -> DataFrame:
+    """Each current company's latest valuation and profitability beside the exact medians of its sector.
+
+    The latest rows are those of the ticker under any of its versions; older rows do not fill in what is missing.
+    """
+    current = company_dim.filter("is_current").groupBy("ticker").agg(
+        F.max(F.struct("company_key", "company_name", "sector")).alias("c"))
+
+    def latest(fact: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+        newest = F.max(F.struct("date_key", (-F.col(key)).alias("key"), *columns)).alias("f")
+        return fact.join(company_dim.select("company_key", "ticker"), "company_key").groupBy("ticker").agg(newest) \
+            .select("ticker", *[_dbl(f"f.{c}").alias(name) for c, name in columns.items()])
+
+    rows = (current.join(latest(valuation_facts, "valuation_key", {"pe_ratio": "PE", "price_to_sales": "PriceToSales"}), "ticker", "left")
+            .join(latest(financial_facts, "financial_key", {"net_margin": "NetMargin", "roe": "ROE"}), "ticker", "left")
+            .select(F.col("ticker").alias("Ticker"), F.col("c.company_name").alias("CompanyName"), F.col("c.sector").alias("Sector"),
+                    "PE", "PriceToSales", "NetMargin", "ROE"))
+    measures = ("PE", "PriceToSales", "NetMargin", "ROE")
+    # One row per sector.
+    medians = rows.groupBy(F.col("Sector").alias("of")).agg(
+        F.count(F.lit(1)).alias("Peers"), *[F.median(m).alias(f"Sector{m}") for m in measures])
+    return rows.join(F.broadcast(medians), F.col("Sector").eqNullSafe(F.col("of"))).select(
+        "Ticker", "CompanyName", "Sector", "Peers", *[c for m in measures for c in (m, f"Sector{m}")])
+
+
 def sector_performance(financial_facts: DataFrame, valuation_facts: DataFrame, company_dim: DataFrame) -> DataFrame:
     """Revenue, net income (billions) and mean P/E per sector and calendar quarter.
 

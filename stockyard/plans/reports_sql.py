@@ -172,3 +172,19 @@ FROM valuation_facts v JOIN company_dim c ON c.company_key = v.company_key AND c
 WHERE v.date_key = (SELECT max(w.date_key) FROM valuation_facts w WHERE w.company_key = v.company_key)
 ORDER BY c.ticker, c.company_key, v.valuation_key
 """
+
+SECTOR_PEER_COMPARISON_SQL = """
+WITH cur AS (SELECT * FROM company_dim WHERE is_current
+             QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY company_key DESC) = 1),
+v AS (SELECT d.ticker, f.pe_ratio::DOUBLE AS pe, f.price_to_sales::DOUBLE AS ps
+      FROM valuation_facts f JOIN company_dim d USING (company_key)
+      QUALIFY row_number() OVER (PARTITION BY d.ticker ORDER BY f.date_key DESC, f.valuation_key) = 1),
+s AS (SELECT d.ticker, f.net_margin::DOUBLE AS nm, f.roe::DOUBLE AS roe
+      FROM financial_facts f JOIN company_dim d USING (company_key)
+      QUALIFY row_number() OVER (PARTITION BY d.ticker ORDER BY f.date_key DESC, f.financial_key) = 1)
+SELECT ticker AS Ticker, company_name AS CompanyName, sector AS Sector, count(*) OVER w AS Peers,
+       pe AS PE, median(pe) OVER w AS SectorPE, ps AS PriceToSales, median(ps) OVER w AS SectorPriceToSales,
+       nm AS NetMargin, median(nm) OVER w AS SectorNetMargin, roe AS ROE, median(roe) OVER w AS SectorROE
+FROM cur LEFT JOIN v USING (ticker) LEFT JOIN s USING (ticker)
+WINDOW w AS (PARTITION BY sector)
+"""

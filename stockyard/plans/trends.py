@@ -76,6 +76,29 @@ def top_companies_changes(daily_stock: DataFrame, company_dim: DataFrame, n: int
                                                         change("left", "day_after", "after")))))
 
 
+def top_companies_index(daily_stock: DataFrame, company_dim: DataFrame, n: int = 500, base: float = 1000.0) -> DataFrame:
+    """The ``n`` largest companies as one index: its members, return and level on every trading day.
+
+    A day's return is that of the companies that were members on the day before and have a price on both days,
+    weighted by their earlier market cap. So a company that enters or leaves never moves the level by itself.
+    """
+    prices = dedupe_daily_stock_by_ticker(daily_stock, company_dim).filter("close_price > 0").select(
+        "Ticker", "date_key", F.col("close_price").cast("double").alias("close"), "market_cap")
+    # One row per trading day, so windows over all days are bounded by the calendar.
+    all_days = Window.orderBy("date_key")
+    days = prices.select("date_key").distinct().withColumn("next_day", F.lead("date_key").over(all_days))
+    by_cap = Window.partitionBy("date_key").orderBy(F.col("market_cap").desc(), F.col("Ticker").asc())
+    members = write_once(prices.withColumn("Place", F.row_number().over(by_cap)).filter(F.col("Place") <= n))
+    held = members.join(F.broadcast(days), "date_key").select(
+        "Ticker", F.col("next_day").alias("date_key"), F.col("close").alias("before"), F.col("market_cap").cast("double").alias("weight"))
+    gain = F.sum((F.col("close") / F.col("before") - 1) * F.col("weight"))
+    moves = held.join(prices.select("Ticker", "date_key", "close"), ["Ticker", "date_key"]).groupBy("date_key").agg(
+        F.count(F.lit(1)).alias("Compared"), F.when(F.sum("weight") > 0, F.try_divide(gain, F.sum("weight"))).alias("Return"))
+    sizes = members.groupBy("date_key").agg(F.count(F.lit(1)).alias("Members")).join(moves, "date_key", "left").fillna(0)
+    return sizes.select("date_key", "Members", "Compared", "Return",
+                        (base * F.product(1 + F.col("Return")).over(all_days)).alias("Level"))
+
+
 def _trailing_years(financial_facts: DataFrame, company_dim: DataFrame) -> DataFrame:
     """Each statement of a ticker with the sums of its last four; ``whole`` if just these lie within twelve months."""
     stored = financial_facts.join(ticker_of_key(company_dim).withColumnRenamed("ticker", "Ticker"), "company_key").select(

@@ -43,6 +43,20 @@ SELECT date_key, Ticker, Change, Place, MarketCap,
 FROM changes
 """
 
+TOP_COMPANIES_INDEX_SQL = f"""
+WITH prices AS (SELECT Ticker, date_key, close_price::DOUBLE AS c, market_cap FROM ({_PRICES}) WHERE close_price > 0),
+days AS (SELECT date_key, lead(date_key) OVER (ORDER BY date_key) AS later FROM (SELECT DISTINCT date_key FROM prices)),
+members AS (SELECT * FROM prices
+            QUALIFY row_number() OVER (PARTITION BY date_key ORDER BY market_cap DESC, Ticker) <= 500),
+moves AS (SELECT p.date_key, count(*) AS n, sum((p.c / m.c - 1) * m.market_cap::DOUBLE) AS gain, sum(m.market_cap::DOUBLE) AS w
+          FROM members m JOIN days USING (date_key) JOIN prices p ON p.Ticker = m.Ticker AND p.date_key = later
+          GROUP BY p.date_key),
+returns AS (SELECT date_key, count(*) AS Members, coalesce(any_value(n), 0) AS Compared,
+                   CASE WHEN any_value(w) > 0 THEN any_value(gain) / any_value(w) ELSE 0 END AS r
+            FROM members LEFT JOIN moves USING (date_key) GROUP BY date_key)
+SELECT date_key, Members, Compared, r AS "Return", 1000 * product(1 + r) OVER (ORDER BY date_key) AS Level FROM returns
+"""
+
 
 def _ratio(value: str, divisor: str, name: str) -> str:
     """Rounded half up in whole cents; null for a divisor of 0 or less, or beyond eight digits before the point."""

@@ -276,17 +276,21 @@ def used_company_keys(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame([(wh.largest(t, "company_key"),) for t in ("company_dim", *FACTS)], "company_key bigint")
 
 
+def append_companies(wh: Warehouse, staged_companies: DataFrame, as_of) -> DataFrame:
+    """Append the new companies; returns the first line of each new ticker with the ``reason`` that kept it out, if any."""
+    dim = wh.read("company_dim")
+    considered = write_once(loads.new_company_lines(staged_companies, dim).withColumn("reason", loads.company_reason()))
+    wh.append("company_dim", write_once(loads.load_companies(staged_companies, dim, as_of, used_company_keys(wh))))
+    return considered
+
+
 def run_company_load(wh: Warehouse, staged_companies: DataFrame, as_of=None) -> dict[str, int]:
     """Append new companies and write rejected lines; a rerun adds no rows."""
-    as_of = as_of or datetime.date.today().isoformat()
-    dim = wh.read("company_dim")
-    new_rows = write_once(loads.load_companies(staged_companies, dim, as_of, used_company_keys(wh)))
-    rejected = loads.company_load_rejects(staged_companies, dim).select(
+    considered = append_companies(wh, staged_companies, as_of or datetime.date.today().isoformat())
+    rejected = considered.filter("reason is not null").select(
         "source_file", "line_no", "ticker", F.lit(None).cast("string").alias("date_text"), "reason")
-    loaded = new_rows.count()
     wh.append("company_rejects", write_once(new_rejects(wh, "company_rejects", rejected)))
-    wh.append("company_dim", new_rows)
-    return {"loaded": loaded}
+    return {"loaded": considered.filter("reason is null").count()}
 
 
 def append_facts(wh: Warehouse, staged: DataFrame, layout: loads.FactLayout,
