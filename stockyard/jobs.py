@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
 from stockyard.operators import history, indicators
 from stockyard.operators.constraints import star_violations
 from stockyard.plans import checks, extract, loads, reports, trends, warehouse
@@ -295,8 +295,11 @@ def ingest_balance_sheets(spark, tables_dir, quarters: int = 4) -> DataFrame:
     return payloads.ingest_balance_sheets(_t(spark, tables_dir).feed_payloads, quarters)
 
 
-def merge_statements(spark, tables_dir) -> DataFrame:
-    return payloads.merge_statements(_t(spark, tables_dir).feed_payloads).drop("Matched")
+def merge_statements(spark, tables_dir, report: Observation | None = None) -> DataFrame:
+    """The merged quarters; how many found their balance sheet is reported as the metrics ``merge_statements``."""
+    merged = payloads.merge_statements(_t(spark, tables_dir).feed_payloads)
+    return merged.observe("merge_statements" if report is None else report, F.count(F.lit(1)).alias("rows"),
+                          F.count_if("Matched").alias("matched")).drop("Matched")
 
 
 def first_n_per_ticker(spark, tables_dir, n: int | None = 1) -> DataFrame:
@@ -342,7 +345,8 @@ def extract_staging(spark, tables_dir) -> DataFrame:
     """Write the staging files of a whole extract over every ticker and feed; the rows that each file holds."""
     t = _t(spark, tables_dir)
     staged = extract.run_extract(universe.scan_universe(t.ticker_universe), t.feed_payloads)
-    return extract.extract_summary({name: df if name == extract.MATCHED else _as_files(df, name) for name, df in staged.items()})
+    rows = extract.write_extract(staged, checkpoint_subdir(spark, f"extract-{uuid.uuid4().hex}"))
+    return spark.createDataFrame(list(rows.items()), "staging_file string, rows bigint")
 
 
 # Warehouse jobs ----------------------------------------------------------------------------

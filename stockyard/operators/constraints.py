@@ -31,11 +31,26 @@ COMPANY_DIM_SPEC = TableSpec(
                 "market_cap_tier": 20, "description": 500})
 
 
+def repeated_keys(df: DataFrame, key: tuple) -> DataFrame:
+    """The keys that more than one row has.
+
+    Integer keys are first marked as bits of blocks of 32,768 keys. A block holds a repeat only if it has more
+    rows than set bits, so usually nothing but one bit per key is shuffled and no block is searched.
+    """
+    keys = df.select(*key)
+    if len(key) == 1 and keys.dtypes[0][1] in ("int", "bigint"):
+        number = F.col(key[0]).cast("bigint")
+        marked = keys.filter(number.isNotNull()).groupBy(F.bitmap_bucket_number(number).alias("__block")).agg(
+            F.count(F.lit(1)).alias("rows"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(number))).alias("bits"))
+        doubtful = marked.filter("rows > bits").select("__block")
+        keys = keys.join(doubtful, F.bitmap_bucket_number(number) == F.col("__block"), "left_semi")
+    return keys.groupBy(*key).count().filter(F.col("count") > 1).select(*key)
+
+
 def flag_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Every row of ``df`` with ``violation``: the first constraint it breaks, or null.
 
-    Duplicate keys are found by counting keys in one aggregation and joining the
-    repeated keys back; references are checked by left joins against the referenced
+    Repeated keys come from :func:`repeated_keys` and are joined back; references are checked by left joins against the referenced
     key sets (Spark broadcasts them when they are small).
     """
     checks = []
@@ -47,8 +62,7 @@ def flag_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
         checks.append((F.col(c).isNotNull() & F.col(c).try_cast(f"decimal({p},{s})").isNull(), f"does_not_fit_{c}"))
     rows = df
     if spec.key:
-        repeated = (df.groupBy(*spec.key).count().filter(F.col("count") > 1).select(*spec.key)
-                    .withColumn("__repeated", F.lit(True)))
+        repeated = repeated_keys(df, spec.key).withColumn("__repeated", F.lit(True))
         rows = rows.join(repeated, list(spec.key), "left")
         checks.insert(0, (F.col("__repeated").isNotNull(), "duplicate_key"))
     for c, (ref, ref_col) in spec.references.items():

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stockyard.operators.numbering import positions
-from stockyard.sources import exports
+from stockyard.sources import exports, staging
 from stockyard.sources import payloads as P
-from stockyard.sources.staging import write_staging_csv
 from stockyard.sources.universe import rank_universe, select_universe
 
 FEEDS = ("prices", "overviews", "income", "balance")
@@ -47,10 +46,21 @@ def run_extract(universe: DataFrame, feed_payloads: DataFrame, feeds=FEEDS, n: i
     return out
 
 
-def write_extract(staged: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write every staging DataFrame under ``out_dir`` as a CSV file set; returns the paths."""
-    return {name: write_staging_csv(df, f"{out_dir.rstrip('/')}/{name}") for name, df in staged.items()
-            if name != MATCHED}
+def write_extract(staged: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
+    """Write every staging DataFrame under ``out_dir`` as a CSV file set; returns the rows of each, counted on the way.
+
+    The entry ``matched_statements`` counts the income quarters that found a balance sheet; it has no file.
+    """
+    rows = {}
+    for name, df in staged.items():
+        seen = Observation()
+        counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if name == MATCHED:
+            counted.write.format("noop").mode("overwrite").save()
+        else:
+            staging.write_staging_csv(counted, f"{out_dir.rstrip('/')}/{name}")
+        rows[name] = seen.get["rows"]
+    return rows
 
 
 def extract_summary(staged: dict[str, DataFrame]) -> DataFrame:

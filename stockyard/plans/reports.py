@@ -339,7 +339,9 @@ def report_lines(sectors: DataFrame, revenue: DataFrame) -> DataFrame:
     Both reports are small: one row per sector, and a top-n cut.
     """
     by_total = Window.orderBy(F.col("TotalMarketCapT").desc(), F.col("Sector").asc_nulls_first())
-    by_revenue = Window.orderBy(F.col("RevenueB").desc(), "Ticker")
+    # The top-n cut comes in its own order, which also tells companies with one ticker and revenue apart.
+    revenue = revenue.withColumn("place", F.monotonically_increasing_id())
+    by_revenue = Window.orderBy("place")
     first = sectors.select(F.lit("sector_breakdown").alias("Report"), F.row_number().over(by_total).alias("Position"),
                            "Sector", "Companies", "TotalMarketCapT")
     second = revenue.select(F.lit("top_revenue").alias("Report"), F.row_number().over(by_revenue).alias("Position"),

@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 
 from stockyard import jobs
-from stockyard.operators.constraints import TableSpec, validate, violations
+from stockyard.operators.constraints import TableSpec, repeated_keys, validate, violations
 from stockyard.operators.constraints_sql import STAR_VIOLATIONS_SQL
 from tests.oracle import assert_same_rows
 
@@ -28,3 +28,9 @@ def test_each_kind_of_violation(spark):
                    (4, 1, "does_not_fit_amount"), (5, 9, "orphan_ref")]
     valid, rejects = validate(df, spec)
     assert [r.id for r in valid.collect()] == [6] and rejects.count() == 6
+
+
+def test_repeated_keys_in_any_block(spark):
+    keys = [0, 1, 1, -5, -5, 32_767, 32_768, 32_768, 32_769, 9_000_000_001, 9_000_000_001, 7, None, None]
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    assert sorted(r.k for r in repeated_keys(df, ("k",)).collect()) == [-5, 1, 32_768, 9_000_000_001]

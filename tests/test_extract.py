@@ -3,6 +3,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import Observation
 
 from stockyard import jobs
 from stockyard.plans import extract
@@ -125,6 +126,9 @@ def test_merge_count_reported(spark, sf001):
     merged = P.merge_statements(read_table(spark, sf001, "feed_payloads"))
     matched = merged.filter("Matched").count()
     assert 0 < matched < merged.count()
+    report = Observation()
+    rows = len(jobs.merge_statements(spark, sf001, report).collect())
+    assert report.get == {"rows": rows, "matched": matched}
 
 
 def test_written_ranking_file_is_in_rank_order(spark, sf001, scratch):
@@ -134,9 +138,10 @@ def test_written_ranking_file_is_in_rank_order(spark, sf001, scratch):
 
     t_univ = universe.scan_universe(read_table(spark, sf001, "ticker_universe"))
     staged = extract.run_extract(t_univ, read_table(spark, sf001, "feed_payloads"), feeds=("balance",))
-    paths = extract.write_extract(staged, os.path.join(scratch, "out"))
-    parts = sorted(glob.glob(os.path.join(paths["tickers.csv"], "part-*.csv")))
+    rows = extract.write_extract(staged, os.path.join(scratch, "out"))
+    parts = sorted(glob.glob(os.path.join(scratch, "out", "tickers.csv", "part-*.csv")))
     ranks = pd.concat([pd.read_csv(p) for p in parts])["Rank"].tolist()
+    assert rows == {"tickers.csv": len(ranks)}
     assert ranks == list(range(1, len(ranks) + 1))
 
 
