@@ -7,9 +7,11 @@ whatever the size of the corpus. An n-gram is only counted when its parts are fr
 Unigram probabilities are ``(count + 0.5) / (tokens + 0.5 * (words + 1))``; longer contexts use
 interpolated absolute discounting. The log probability of a document is then a sum of one value per
 occurrence of an n-gram: what the n-gram adds to the shorter context, and its own weight as a context.
-So the model can lie in two places. N-grams that make up at least ``SHARE`` of the training tokens stand in a
-trie that every task maps; they are few at any size and too common for an even join. All others stay
-in tables spread over the cluster, and their occurrences are joined with them and summed per document.
+
+The n-grams lie in tries of about ``TRIE_ROWS`` n-grams each. A trie holds a range of contexts: all n-grams whose
+first two words have their hash in the range, so that even a very common first word is spread. Tasks build
+the tries, Spark writes them to the shared folder, and the tasks that score map the files and look up
+every n-gram of their texts there.
 
 Defined results: a null or empty text is just the end token; rows with null or repeated ids are scored
 like any other.
@@ -17,10 +19,9 @@ like any other.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -34,21 +35,11 @@ from stockyard.llm.words import U, Words, lookup, mix, slices
 from stockyard.session import checkpoint_subdir
 
 ORDER = 3
-SHARE = 1e-6
 LEAST = 2
 DISCOUNT = 0.75
 END = U(0x5BF03635)
 HELD_COUNTS = 3_000_000
-_tries: dict[str, Trie] = {}
-_folders: list[tempfile.TemporaryDirectory] = []
-
-
-def shared_trie(name: str) -> Trie:
-    """The trie file that Spark has copied to this machine, mapped once per process."""
-    if name not in _tries:
-        _tries.clear()
-        _tries[name] = Trie.open(SparkFiles.get(name))
-    return _tries[name]
+TRIE_ROWS = 1_000_000
 
 
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -119,26 +110,76 @@ def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *batch.columns], names=["key", "context", "suffix", "n"])
 
 
-def _ship(docs: DataFrame, trie: Trie) -> str:
-    """Give the trie to every machine through Spark's own file distribution.
-
-    Executors may start at any time, so the driver keeps its copy until the process ends.
-    """
-    name = f"ngrams-{uuid.uuid4().hex}"
-    _folders.append(tempfile.TemporaryDirectory())
-    path = os.path.join(os.path.realpath(_folders[-1].name), name)
-    trie.save(path)
-    docs.sparkSession.sparkContext.addFile(path)
-    return name
-
+@dataclass
+class TrieFiles:
+    """Tries in the shared folder; number i holds the keys whose leading ``bits`` are i."""
+
+    files: dict[int, str]
+    bits: int
+
+    def numbers(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> U(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(keys), np.int64)
+
+    def open(self) -> dict[int, Trie]:
+        return {number: Trie.open(path if path.startswith("/") else SparkFiles.get(path)) for number, path in self.files.items()}
+
+    @classmethod
+    def write(cls, rows: DataFrame, range_key: str, build: Callable[[pa.Table], Trie], folder: str) -> TrieFiles:
+        """Build one trie for each range of ``range_key`` and write it as a file of its own."""
+        spark = rows.sparkSession
+        bits = max(0, (rows.count() // TRIE_ROWS).bit_length())
+        number = F.shiftrightunsigned(range_key, 64 - bits).cast("int") if bits else F.lit(0)
+
+        def built(key: tuple, table: pa.Table) -> pa.Table:
+            return pa.table({"number": pa.array([key[0].as_py()], pa.int32()), "trie": [build(table).to_bytes()]})
+
+        # The text writer puts out the bytes of a string as they are, on any file system.
+        rows.withColumn("number", number).groupBy("number").applyInArrow(built, "number int, trie binary") \
+            .select("number", F.col("trie").cast("string").alias("value")).write.partitionBy("number").text(folder)
+        files = {}
+        for uri in spark.read.text(folder).inputFiles() if not rows.isEmpty() else []:
+            at = int(uri.split("/number=")[1].split("/")[0])
+            if uri.startswith("file:"):
+                files[at] = "/" + uri[5:].lstrip("/")
+            else:  # each machine fetches its copy from the shared store
+                spark.sparkContext.addFile(uri)
+                files[at] = uri.rsplit("/", 1)[1]
+        return cls(files, bits)
+
+
+@dataclass
+class Model:
+    words: TrieFiles
+    ngrams: TrieFiles
+    tokens: int
+    unseen: float
+
+
+def _words_trie(table: pa.Table) -> Trie:
+    keys = table.column("key").to_numpy().view(U)
+    order = np.argsort(keys)
+    return Trie(keys[order], table.column("chance").to_numpy()[order], table.column("value").to_numpy()[order])
+
+
+def _ngrams_trie(table: pa.Table) -> Trie:
+    """The trie of all n-grams in the rows ``length, context, last, key, value``; with each it has the n-gram before its last word."""
+    length, value = table.column("length").to_numpy(), table.column("value").to_numpy()
+    context, last, key = (table.column(c).to_numpy().view(U) for c in ("context", "last", "key"))
+    trie = Trie(np.unique(np.concatenate([context[length == 2], last])), np.zeros(0), np.zeros(0))
+    known, entry = trie.words, np.arange(len(trie.words))  # by key: place in the level above
+    for n in range(2, int(length.max()) + 1):
+        own = np.flatnonzero(length == n)
+        spelled = entry[lookup(known, context[own])] * len(trie.words) + lookup(trie.words, last[own])
+        order, by_key = np.argsort(spelled), np.argsort(key[own])
+        trie.add_level(spelled[order], value[own][order])
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        known, entry = key[own][by_key], place[by_key]
+    return trie
 
-def train(docs: DataFrame, order: int = ORDER, share: float = SHARE) \
-        -> tuple[Trie, DataFrame, list[KeyFilter], int, float]:
-    """Count all n-grams and give each its value; ``share`` only says which of them the trie holds.
 
-    Returns the trie, ``key, base, value`` of all other words and n-grams, a filter for the n-grams of each
-    length, the number of tokens and the divisor of unigram probabilities.
-    """
+def train(docs: DataFrame, order: int = ORDER) -> Model:
+    """Count all n-grams, give each its value and store them in tries."""
     texts, spark = docs.select("text"), docs.sparkSession
     folder = checkpoint_subdir(spark, f"ngrams-{uuid.uuid4().hex}")
 
@@ -149,31 +190,30 @@ def train(docs: DataFrame, order: int = ORDER, share: float = SHARE) \
     counts = written(texts.mapInArrow(_counted(lambda t: [token_hashes(t)[0]], ["key"]), "key bigint, n bigint")
                      .groupBy("key").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    unseen, least = tokens + 0.5 * (distinct + 1), max(LEAST, share * tokens)
+    unseen = tokens + 0.5 * (distinct + 1)
     chance = F.log10((F.col("n") + 0.5) / F.lit(unseen))
-    # ``chance``: log10 probability of the last word after the others; ``gain``: what the n-gram adds to the shorter context.
-    level = counts.select("key", "n", chance.alias("chance"), chance.alias("gain"))
-    filters, levels, spelled = [KeyFilter(counts.where(F.col("n") >= LEAST))], [], []
+    # ``chance``: log10 probability of the last word after the others; ``gain``: what the n-gram adds to the shorter
+    # context; ``head``: key of the first two words.
+    level = counts.select("key", "n", chance.alias("chance"), chance.alias("gain"), F.col("key").alias("last"), F.col("key").alias("head"))
+    levels, parts = [], KeyFilter(counts.where(F.col("n") >= LEAST))
     for length in range(2, order + 1):
-        found = written(_pairs(texts, length, filters[-1]), f"counts{length}")
+        found = written(_pairs(texts, length, parts), f"counts{length}")
         weights = written(
             found.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-            .join(level.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
-            .select("context", "total", F.log10(F.greatest(F.lit(1e-4), 1 - F.col("taken") / F.col("total"))).alias("weight")),
-            f"contexts{length}")
+            .join(level.select(F.col("key").alias("context"), F.col("n").alias("total"), "head"), "context")
+            .select("context", "total", "head", F.log10(1 - F.col("taken") / F.col("total")).alias("weight")), f"contexts{length}")
         levels.append(_valued(level, weights))
+        lower = level.select(F.col("key").alias("suffix"), F.col("chance").alias("lower"), "last")
         shorter = F.col("weight") + F.col("lower")
         gain = F.log10(1 + (F.col("n") - DISCOUNT) / F.col("total") / F.pow(F.lit(10.0), shorter))
-        level = written(found.join(weights, "context").join(level.select(F.col("key").alias("suffix"), F.col("chance").alias("lower")), "suffix")
-                        .select("key", "n", (shorter + gain).alias("chance"), gain.alias("gain")), f"values{length}")
-        filters.append(KeyFilter(found))
-        spelled.append(found)
-    levels.append(level.select("key", "n", F.col("gain").alias("value"), "chance"))
-    rest = [t.where(F.col("n") < least).select("key", (F.lit(None).cast("double") if i else F.col("chance")).alias("base"), "value")
-            for i, t in enumerate(levels)]
-    common = [t.where(F.col("n") >= least) for t in levels]
-    trie = _trie(common[0], [t.join(s.where(F.col("n") >= least).drop("n"), "key") for t, s in zip(common[1:], spelled)])
-    return trie, reduce(DataFrame.unionByName, rest), filters, tokens, unseen
+        level = written(found.join(weights, "context").join(lower, "suffix").select(
+            "key", "n", (shorter + gain).alias("chance"), gain.alias("gain"), "last",
+            F.col("key" if length == 2 else "head").alias("head"), "context", F.lit(length).alias("length")), f"values{length}")
+        parts = KeyFilter(found)
+    levels.append(level.withColumn("value", F.col("gain")))
+    ngrams = reduce(DataFrame.unionByName, [t.select("head", "length", "context", "last", "key", "value") for t in levels[1:]])
+    return Model(TrieFiles.write(levels[0].select("key", "chance", "value"), "key", _words_trie, f"{folder}/word-tries"),
+                 TrieFiles.write(ngrams, "head", _ngrams_trie, f"{folder}/tries"), tokens, unseen)
 
 
 def _pairs(texts: DataFrame, length: int, parts: KeyFilter) -> DataFrame:
@@ -192,73 +232,60 @@ def _pairs(texts: DataFrame, length: int, parts: KeyFilter) -> DataFrame:
 
 
 def _valued(level: DataFrame, weights: DataFrame) -> DataFrame:
-    """``key, n, value, chance``: an n-gram counts for what it adds and, before the next word, for its weight as a context."""
+    """Add ``value``: an n-gram counts for what it adds and, before the next word, for its weight as a context."""
     return level.join(weights.select(F.col("context").alias("key"), "weight"), "key", "left") \
-        .select("key", "n", (F.col("gain") + F.coalesce("weight", F.lit(0.0))).alias("value"), "chance")
-
-
-def _trie(words: DataFrame, longer: list[DataFrame]) -> Trie:
-    """The trie of n-grams so common that they are few; with each n-gram it has all its parts."""
-    def columns(table: DataFrame, *names: str) -> list[np.ndarray]:
-        found = table.select(*names).toArrow()
-        return [found.column(n).to_numpy() for n in names]
-
-    keys, chance, value = columns(words, "key", "chance", "value")
-    order = np.argsort(keys.view(U))
-    trie = Trie(keys.view(U)[order], chance[order], value[order])
-    known, entry, last = trie.words, np.arange(len(order)), np.arange(len(order))  # by key: place in the trie, last word
-    for table in longer:
-        keys, context, suffix, value = columns(table, "key", "context", "suffix", "value")
-        word = last[lookup(known, suffix.view(U))]
-        spelled = entry[lookup(known, context.view(U))] * len(trie.words) + word
-        order, by_key = np.argsort(spelled), np.argsort(keys.view(U))
-        trie.add_level(spelled[order], value[order])
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        known, entry, last = keys.view(U)[by_key], place[by_key], word[by_key]
-    return trie
+        .withColumn("value", F.col("gain") + F.coalesce("weight", F.lit(0.0)))
+
 
+def _ngram_values(tries: dict[int, Trie], numbers: np.ndarray, hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """For each token, the sum of the values of all n-grams of two words or more that end there.
 
-def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER, share: float = SHARE) -> DataFrame:
+    ``numbers``: the trie of the two words that end at each token; ``before``: how many tokens of its text precede it.
+    """
+    total = np.zeros(len(hashes))
+    pairs = np.flatnonzero(before >= 1)
+    pairs = pairs[np.argsort(numbers[pairs], kind="stable")]
+    cuts = np.searchsorted(numbers[pairs], np.arange(int(numbers.max(initial=0)) + 2))
+    for number, trie in tries.items():
+        at = pairs[cuts[number]:cuts[number + 1]] if number + 1 < len(cuts) else pairs[:0]
+        entry = trie.word_ids(hashes[at - 1])
+        for level, stored in enumerate(trie.levels):
+            entry = trie.find(level, entry, trie.word_ids(hashes[at]))
+            found = entry >= 0
+            at, entry = at[found], entry[found]
+            total[at] += stored.values(entry)
+            more = at + 1 < len(hashes)
+            at, entry = at[more] + 1, entry[more]
+            inside = before[at] >= level + 2
+            at, entry = at[inside], entry[inside]
+    return total
+
+
+def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every document."""
-    spark = docs.sparkSession
-    trie, rest, filters, tokens, unseen = train(docs.where(~held_out), order, share)
-    name, shared = _ship(docs, trie), spark.sparkContext.broadcast(filters)
+    model = train(docs.where(~held_out), order)
+    new_word = np.log10(0.5 / model.unseen)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared_trie(name)
+        words, tries = model.words.open(), model.ngrams.open()
         for batch in batches:
             for part, texts in slices(batch):
                 hashes, begins = token_hashes(texts)
-                ids = trie.word_ids(hashes)
-                paths = trie.paths(ids, begins)
-                known = ids >= 0
-                base = np.zeros(len(ids))
-                base[known] = trie.unigram[ids[known]]
-                keys, before = grams(hashes, begins, order)
-                at = [np.flatnonzero(~known)]
-                for n in range(1, order):
-                    left = np.flatnonzero((paths[n] < 0) & (before >= n))
-                    at.append(left[shared.value[n].may_hold(keys[n][left])])
-                others, places = np.concatenate([k[i] for k, i in zip(keys, at)]), np.concatenate(at)
-                by_place = np.argsort(places, kind="stable")
-                offsets = np.searchsorted(places[by_place], begins).astype(np.int32)
-                sums = [np.add.reduceat(v, begins[:-1]) for v in (known.astype(np.int64), base, trie.total(paths))]
+                distinct, which = np.unique(hashes, return_inverse=True)
+                known, base, value = np.zeros(len(distinct), np.int64), np.full(len(distinct), new_word), np.full(len(distinct), new_word)
+                numbers = model.words.numbers(distinct)
+                for number, trie in words.items():
+                    own = np.flatnonzero(numbers == number)
+                    ids = trie.word_ids(distinct[own])
+                    own, ids = own[ids >= 0], ids[ids >= 0]
+                    known[own], base[own], value[own] = 1, trie.unigram[ids], trie.value[ids]
+                keys, before = grams(hashes, begins, 2)
+                longer = _ngram_values(tries, model.ngrams.numbers(keys[1]), hashes, before)
+                sums = [np.add.reduceat(v, begins[:-1]) for v in (known[which], base[which], value[which] + longer)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(np.diff(begins)), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(others[by_place].view(np.int64)))],
-                    names=["doc_id", "held_out", "n_tokens", "known", "base", "scored", "others"])
-
-    path = checkpoint_subdir(spark, f"scored-{uuid.uuid4().hex}")
-    docs.select(F.col("doc_id").cast("bigint"), held_out.alias("held_out"), "text").mapInArrow(
-        run, "doc_id bigint, held_out boolean, n_tokens bigint, known bigint, base double, scored double, others array<bigint>") \
-        .withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    scored = spark.read.parquet(path)
-    others = scored.select("row", F.explode("others").alias("key")).join(rest, "key").groupBy("row").agg(
-        F.count("base").alias("more_known"), F.sum("base").alias("more_base"), F.sum("value").alias("more"))
-    n_known = F.col("known") + F.coalesce("more_known", F.lit(0))
-    new_words = (F.col("n_tokens") - n_known) * F.log10(F.lit(0.5 / unseen))
-    return scored.drop("others").join(others, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) + new_words).alias("base_score"),
-        (F.col("scored") + F.coalesce("more", F.lit(0.0)) + new_words).alias("score"))
+                    [part.column(0), part.column(1), pa.array(np.diff(begins)), pa.array(sums[0]),
+                     pa.array(np.full(len(texts), model.tokens, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+                    names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), held_out.alias("held_out"), "text").mapInArrow(
+        run, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -3,7 +3,7 @@
 Level n holds the n-grams sorted by context and last word. An entry is the number
 ``context * words + word``, so a level is one monotone sequence, and so are the pointers from each
 context to its first successor. Both are stored as Elias-Fano codes and read in place. A lookup
-searches the successors of one context. The values of n-grams are 8-bit codes.
+searches the successors of one context. The values of n-grams are 16-bit codes.
 """
 
 from __future__ import annotations
@@ -74,13 +74,11 @@ _SELECT = np.array([([i for i in range(8) if b >> i & 1] + [0] * 8)[:8] for b in
 
 
 def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """8-bit codes and the code book: the means of equally wide bins, so no value is off by more than 1/256 of the range."""
+    """16-bit codes, and the lowest value and the step between codes: no value is off by more than half a step."""
     if not len(values):
-        return np.zeros(0, np.uint8), np.zeros(1)
-    edges = np.linspace(values.min(), values.max(), 257)[1:-1]
-    codes = np.searchsorted(edges, values).astype(np.uint8)
-    sums, counts = np.bincount(codes, values, 256), np.bincount(codes, minlength=256)
-    return codes, sums / np.maximum(counts, 1)
+        return np.zeros(0, np.uint16), np.zeros(2)
+    low, step = values.min(), max((values.max() - values.min()) / 65535, 1e-12)
+    return np.rint((values - low) / step).astype(np.uint16), np.array([low, step])
 
 
 @dataclass
@@ -88,11 +86,14 @@ class Level:
     entries: EliasFano
     pointers: EliasFano
     value: np.ndarray
-    value_book: np.ndarray
+    scale: np.ndarray
+
+    def values(self, at: np.ndarray) -> np.ndarray:
+        return self.scale[0] + self.scale[1] * self.value[at]
 
 
 class Trie:
-    """``words``: sorted hashes of words, with two numbers for each; ``levels``: n-grams from two words on, with one."""
+    """``words``: sorted hashes of words, with two numbers for each or none; ``levels``: n-grams from two words on, with one."""
 
     def __init__(self, words: np.ndarray, unigram: np.ndarray, value: np.ndarray):
         self.words, self.unigram, self.value, self.levels = words, unigram, value, []
@@ -109,28 +110,6 @@ class Trie:
         out[asked] = self.levels[level].entries.find(pointers[above], pointers[above + 1], keys)[back]
         return out
 
-    def paths(self, ids: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
-        """For each token and n, the entry of the n-gram that ends there, or -1; none spans two texts."""
-        found = [ids]
-        for level in range(len(self.levels)):
-            before = np.concatenate([[-1], found[-1][:-1]])
-            before[begins[begins < len(ids)]] = -1
-            found.append(self.find(level, before, ids))
-        return found
-
-    def score(self, ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """For each token, the sum of the values of all n-grams in the trie that end there."""
-        return self.total(self.paths(ids, begins))
-
-    def total(self, paths: list[np.ndarray]) -> np.ndarray:
-        """The sum of the values of the entries found by :meth:`paths`."""
-        total = np.zeros(len(paths[0]))
-        for n, entry in enumerate(paths):
-            found = np.flatnonzero(entry >= 0)
-            at = entry[found]
-            total[found] += self.levels[n - 1].value_book[self.levels[n - 1].value[at]] if n else self.value[at]
-        return total
-
     def add_level(self, keys: np.ndarray, values: np.ndarray) -> None:
         """Add the n-grams ``keys`` (sorted ``context * words + word``) one word longer than the last level's."""
         contexts = self.levels[-1].entries.size if self.levels else len(self.words)
@@ -140,8 +119,8 @@ class Trie:
     def word_ids(self, hashes: np.ndarray) -> np.ndarray:
         return lookup(self.words, hashes)
 
-    def save(self, path: str) -> None:
-        """Write all arrays one after the other, aligned, behind a header that says where each lies."""
+    def to_bytes(self) -> bytes:
+        """All arrays one after the other, aligned, behind a header that says where each lies."""
         arrays = {"words": self.words, "unigram": self.unigram, "value": self.value}
         sizes = []
         for n, level in enumerate(self.levels):
@@ -154,10 +133,10 @@ class Trie:
             places[name] = [at, a.dtype.str, len(a)]
             at += -(-a.nbytes // 64) * 64
         head = json.dumps({"arrays": places, "levels": sizes}).encode()
-        with open(path, "wb") as f:
-            f.write(len(head).to_bytes(8, "little") + head + b" " * (-(len(head) + 8) % 64))
-            for a in arrays.values():
-                f.write(a.tobytes() + b"\0" * (-a.nbytes % 64))
+        parts = [len(head).to_bytes(8, "little"), head, b" " * (-(len(head) + 8) % 64)]
+        for a in arrays.values():
+            parts += [a.tobytes(), b"\0" * (-a.nbytes % 64)]
+        return b"".join(parts)
 
     @classmethod
     def open(cls, path: str) -> "Trie":
@@ -177,4 +156,4 @@ class Trie:
         return trie
 
 
-_LEVEL_ARRAYS = ("value", "value_book")
+_LEVEL_ARRAYS = ("value", "scale")

@@ -3,7 +3,6 @@
 import math
 import os
 import re
-import tempfile
 from collections import Counter
 
 import numpy as np
@@ -12,7 +11,7 @@ from tokenizers import Tokenizer
 
 from stockyard.llm import html_text, language_model, packing, quality, top_k, toxicity
 from stockyard.llm.labelled import score_texts
-from stockyard.llm.ngram_trie import EliasFano, Trie
+from stockyard.llm.ngram_trie import EliasFano
 from tests.llm.conftest import prose
 
 ODD = [None, "", "   ", "é ß", "x" * 150]
@@ -81,7 +80,7 @@ def test_language_model_scores(spark, documents):
     texts = [prose(k % 20, 60) + " the end" for k in range(80)] + ODD
     docs = documents(texts, ids=range(len(texts)))
     held_out = F.col("doc_id") % 4 == 3
-    got = {r.doc_id: r for r in language_model.score_documents(docs, held_out, share=1e-3).collect()}
+    got = {r.doc_id: r for r in language_model.score_documents(docs, held_out).collect()}
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for t in texts]
     counts = Counter(w for k, t in enumerate(tokens) if k % 4 != 3 for w in t)
     total, distinct = sum(counts.values()), len(counts)
@@ -91,14 +90,9 @@ def test_language_model_scores(spark, documents):
         assert (got[k].n_tokens, got[k].n_known) == (len(t), sum(counts[w] > 0 for w in t))
         assert got[k].score <= 0
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
-    trie, *_ = language_model.train(docs, share=1e-3)
-    with tempfile.TemporaryDirectory() as folder:
-        trie.save(f"{folder}/trie")
-        ids, begins = np.arange(12) % len(trie.words), np.array([0, 5, 12])
-        assert np.allclose(Trie.open(f"{folder}/trie").score(ids, begins), trie.score(ids, begins))
 
 
-def test_language_model_holds_every_repeated_ngram_whatever_is_in_the_trie(spark, documents):
+def test_language_model_holds_every_repeated_ngram_in_one_trie_or_many(spark, documents, monkeypatch):
     texts = [prose(k % 30, 40) + " and so on" for k in range(70)] + ODD
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for t in texts]
     counts = Counter(tuple(t[i:i + n]) for k, t in enumerate(tokens) if k % 4 != 3 for n in (1, 2, 3) for i in range(len(t) - n + 1))
@@ -112,15 +106,16 @@ def test_language_model_holds_every_repeated_ngram_whatever_is_in_the_trie(spark
         if len(gram) == 1:
             return (counts[gram] + 0.5) / (total + 0.5 * (distinct + 1))
         context = gram[:-1]
-        left = max(1e-4, 1 - sum(n - 0.75 for n in after.get(context, [])) / max(1, counts[context]))
+        left = (1 - sum(n - 0.75 for n in after.get(context, [])) / max(1, counts[context]))
         return (counts[gram] - 0.75) / counts[context] * (counts[gram] >= 2) + left * chance(gram[1:]) if counts[context] else chance(gram[1:])
 
-    for share, error in ((1.0, 1e-9), (3e-3, 0.05), (1e-9, 0.05)):  # per token: values in the trie are rounded
-        got = language_model.score_documents(documents(texts, ids=range(len(texts))), F.col("doc_id") % 4 == 3, share=share)
+    for rows in (1_000_000, 50):
+        monkeypatch.setattr(language_model, "TRIE_ROWS", rows)
+        got = language_model.score_documents(documents(texts, ids=range(len(texts))), F.col("doc_id") % 4 == 3)
         for r in got.collect():
             t = tokens[r.doc_id]
             want = sum(math.log10(chance(tuple(t[max(0, i - 2):i + 1]))) for i in range(len(t)))
-            assert abs(r.score - want) <= error * len(t)
+            assert abs(r.score - want) <= 1e-4 * len(t)  # values are rounded to 16 bits
 
 
 def test_top_k_equals_brute_force(spark, monkeypatch):
