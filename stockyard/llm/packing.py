@@ -19,6 +19,7 @@ sequence can be shorter than the window.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -36,8 +37,13 @@ WINDOW = 2048
 QUANTUM = 512
 END_ID = 1
 _CACHED_WORDS = 300_000
+_ENCODED_AT_ONCE = 20_000
 _BETWEEN = " \0 "
-_encoders: dict = {}
+_MARKS = ".,"
+_PLAIN_WORD = re.compile("[a-z\xdf-\xf6\xf8-\xff]+[.,]?")
+# Byte-level models write bytes as letters: printable ones stand for themselves, the others follow from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = dict(zip(sorted(set(range(256)) - _PRINTABLE), range(256, 512)))
 
 
 class WordEncoder:
@@ -47,17 +53,26 @@ class WordEncoder:
     distinct piece is encoded once and texts are put together from a table of ids. The
     table is emptied when it holds ``_CACHED_WORDS`` pieces. Where the tokenizer's normalizer
     does no more to Latin-1 text than put it in lower case, such text is lower-cased here and
-    skips the normalizer, which takes half of the time.
+    skips the normalizer. Plain words, with a full stop or comma at most, go straight to the
+    tokenizer's model where that gives the same ids.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, normalizers
 
-        self.tokenizer, self.bare = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.bare.normalizer = normalizers.Sequence([])
+        self.tokenizer = Tokenizer.from_file(path)
+        self.normalizers = {True: self.tokenizer.normalizer, False: normalizers.Sequence([])}
+        self.normalizes = True
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         sample = " ".join(f"{c} x{c}y {c}{c}" for c in map(chr, range(256)))
-        self.only_lowers = np.array_equal(self._ids(self.tokenizer, sample), self._ids(self.bare, sample.lower()))
+        self.only_lowers = np.array_equal(self._ids(sample), self._ids(sample.lower(), normalize=False))
+        words = [c + m for c in "aqz\xdf\xe9\xff" for m in ("", ".", ",")] + ["caf\xe9", "na\xefve.", "stra\xdfe,", "hello"]
+        self._reset()
+        self.direct = False
+        expected = [i.tolist() for i in self.encode(words)]
+        self._reset()
+        self.direct = True
+        self.direct = self.only_lowers and [i.tolist() for i in self.encode(words)] == expected
         self._reset()
 
     def _reset(self) -> None:
@@ -75,35 +90,64 @@ class WordEncoder:
         return low if self.only_lowers and not any(s in low for s in self.special) else None
 
     def _learn(self, pieces: list[str]) -> None:
-        lowered = [self._lowered(p) for p in pieces]
-        self._add([p for p, low in zip(pieces, lowered) if low is not None], [low for low in lowered if low is not None],
-                  self.bare)
-        odd = [p for p, low in zip(pieces, lowered) if low is None]
-        self._add(odd, odd, self.tokenizer)
+        if self.direct:
+            plain = [p for p in pieces if _PLAIN_WORD.fullmatch(p)]
+            self._learn_plain(plain)
+            pieces = [p for p in pieces if p not in self.codes]
+        for begin in range(0, len(pieces), _ENCODED_AT_ONCE):
+            some = pieces[begin:begin + _ENCODED_AT_ONCE]
+            lowered = [self._lowered(p) for p in some]
+            self._add([p for p, low in zip(some, lowered) if low is not None], [low for low in lowered if low is not None],
+                      normalize=False)
+            odd = [p for p, low in zip(some, lowered) if low is None]
+            self._add(odd, odd, normalize=True)
+
+    def _learn_plain(self, pieces: list[str]) -> None:
+        """Words of small Latin-1 letters; one with a mark behind it has the ids of the bare word and of the mark."""
+        model, marked = self.tokenizer.model, [p for p in pieces if p[-1] in _MARKS]
+        bare = dict.fromkeys([*(p for p in pieces if p[-1] not in _MARKS), *(p[:-1] for p in marked), *_MARKS])
+        bare = [p for p in bare if p not in self.codes]
+        tokens = [model.tokenize(p if p.isascii() else p.encode().decode("latin-1").translate(_BYTE_LETTERS)) for p in bare]
+        self._store(bare, np.array([len(t) for t in tokens], np.int64), np.array([t.id for own in tokens for t in own], np.uint32))
+        if not marked:
+            return
+        codes = np.array([[self.codes[p[:-1]], self.codes[p[-1]]] for p in marked]).ravel()
+        sizes = self.sizes[codes]
+        self._store(marked, sizes.reshape(-1, 2).sum(1), self._gathered(codes))
+
+    def _gathered(self, codes: np.ndarray) -> np.ndarray:
+        """The ids of known pieces, one after the other."""
+        sizes = self.sizes[codes]
+        begins = np.cumsum(sizes) - sizes
+        return self.ids[np.repeat(self.starts[codes] - begins, sizes) + np.arange(sizes.sum())]
+
+    def _store(self, pieces: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
+        begin = len(self.codes)
+        self.codes.update(zip(pieces, range(begin, begin + len(pieces))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, ids])
 
-    def _add(self, pieces: list[str], texts: list[str], tokenizer) -> None:
+    def _add(self, pieces: list[str], texts: list[str], normalize: bool) -> None:
         """Encode new pieces in one text, a NUL between each two; one by one where a piece holds a NUL itself."""
         if not pieces:
             return
-        ids = self._ids(tokenizer, _BETWEEN.join(texts))
-        mark = self._ids(tokenizer, "\0")
+        ids = self._ids(_BETWEEN.join(texts), normalize)
+        mark = self._ids("\0", normalize)
         ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
         if len(ends) == len(pieces) - 1:
             sizes = np.diff(ends, prepend=-1, append=len(ids)) - 1
             ids = np.delete(ids, ends)
         else:
-            encoded = [self._ids(tokenizer, t) for t in texts]
+            encoded = [self._ids(t, normalize) for t in texts]
             sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
             ids = np.concatenate([self.ids[:0], *encoded])
-        begin = len(self.codes)
-        self.codes.update(zip(pieces, range(begin, begin + len(pieces))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, ids])
+        self._store(pieces, sizes, ids)
 
-    @staticmethod
-    def _ids(tokenizer, text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+    def _ids(self, text: str, normalize: bool = True) -> np.ndarray:
+        if self.normalizes != normalize:
+            self.tokenizer.normalizer, self.normalizes = self.normalizers[normalize], normalize
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         lowered = [self._lowered(t) for t in texts]  # fewer distinct pieces
@@ -114,10 +158,7 @@ class WordEncoder:
             self._reset()
         self._learn([w for w in dict.fromkeys(words) if w not in self.codes])
         codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-        sizes = self.sizes[codes]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.repeat(self.starts[codes] - (ends - sizes), sizes) + np.arange(total)]
+        ends, ids = np.cumsum(self.sizes[codes]), self._gathered(codes)
         cuts = np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))
         return np.split(ids, ends[cuts - 1][:-1]) if texts else []
 
@@ -125,12 +166,11 @@ class WordEncoder:
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """``doc``, ``doc_id``, ``source``, ``n_tokens`` and compressed ``ids`` of each document, stored once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_path not in _encoders:
-            _encoders[tokenizer_path] = WordEncoder(tokenizer_path)
+        encoder = WordEncoder(tokenizer_path)  # freed with the task: workers are reused
         packer = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             for part, texts in slices(batch):
-                ids = [np.append(i, np.uint32(end_id)) for i in _encoders[tokenizer_path].encode(
+                ids = [np.append(i, np.uint32(end_id)) for i in encoder.encode(
                     [t.decode("utf-8", "replace") for t in texts])]
                 small = [i.astype("<u2") if i.max() < 1 << 16 else i.astype("<u4") for i in ids]
                 yield pa.RecordBatch.from_arrays(

@@ -1,4 +1,5 @@
 import os
+import random
 
 from tokenizers import Tokenizer
 
@@ -15,3 +16,14 @@ def test_ids_equal_those_of_the_tokenizer():
     expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert [ids.tolist() for ids in encoder.encode(texts)] == expected
     assert [ids.tolist() for ids in encoder.encode(texts)] == expected  # from the table
+
+
+def test_plain_words_with_marks():
+    rng = random.Random(2)
+    letters = "abcdeghilnorstuvwxyz" * 3 + "\xe9\xe0\xfc\xdf\xf1'.,-A\xc93"
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randint(1, 9))) + rng.choice(["", "", ".", ",", "..", "!"])
+                      for _ in range(300)) for _ in range(20)]
+    tokenizer, encoder = Tokenizer.from_file(PATH), WordEncoder(PATH)
+    assert encoder.direct
+    for _ in range(2):
+        assert [ids.tolist() for ids in encoder.encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
