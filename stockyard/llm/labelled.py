@@ -33,11 +33,11 @@ def score_texts(docs: DataFrame, model, keep: list[str] | None = None) -> DataFr
     """``row`` (the columns to keep, all by default) and ``score``: the model's score of each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, texts in slices(batch):
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(shared.value.score(texts), pa.float64())],
-                                                 names=["row", "score"])
-
-    rows = docs.select(F.struct(*[docs[c] for c in keep or docs.columns]).alias("row"), "text")
-    return rows.mapInArrow(run, rows.select("row", F.lit(0.0).alias("score")).schema)
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            batch = pa.RecordBatch.from_arrays([column], names=["text"])
+            yield pa.array([x for _, part in slices(batch) for x in shared.value.score(part)], pa.float64())
+
+    return docs.select(F.struct(*[docs[c] for c in keep or docs.columns]).alias("row"),
+                       score.asNondeterministic()(docs["text"]).alias("score"))
