@@ -17,8 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate: every node hands its neighbours on to the
     smallest node it knows. Links stay about as many as they were, the number of rounds grows with
-    the logarithm of the longest chain. Smallest neighbours are stored before they are joined back, so
-    Spark can split the links of a node that has very many.
+    the logarithm of the longest chain.
     """
     edges = write_once(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
@@ -36,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _star(edges: DataFrame, passed_on: Column, keep_self: bool) -> DataFrame:
     """Link neighbours ``b`` of each node ``a`` to the smallest node around ``a``."""
-    least = write_once(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
+    least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
     linked = edges.join(least, "a").where(passed_on).select(F.col("b").alias("a"), F.col("least").alias("b"))
     if keep_self:
         linked = linked.unionByName(least.select("a", F.col("least").alias("b")))
