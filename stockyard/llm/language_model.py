@@ -21,13 +21,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.llm.ngram_trie import Trie
@@ -40,6 +41,7 @@ DISCOUNT = 0.75
 END = U(0x5BF03635)
 HELD_COUNTS = 3_000_000
 TRIE_ROWS = 1_000_000
+_TRIE_COLUMNS = ["head", "length", "context", "last", "value"]
 
 
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -124,20 +126,20 @@ class TrieFiles:
         return {number: Trie.open(path if path.startswith("/") else SparkFiles.get(path)) for number, path in self.files.items()}
 
     @classmethod
-    def write(cls, rows: DataFrame, range_key: str, build: Callable[[pa.Table], Trie], folder: str) -> TrieFiles:
-        """Build one trie for each range of ``range_key`` and write it as a file of its own."""
-        spark = rows.sparkSession
-        bits = max(0, (rows.count() // TRIE_ROWS).bit_length())
+    def write(cls, rows: DataFrame, size: int, range_key: str, build: Callable[[pa.Table], Trie], folder: str) -> TrieFiles:
+        """Build one trie for each range of ``range_key`` and write it as a file of its own; ``size`` is the number of rows."""
+        spark, bits = rows.sparkSession, (size // TRIE_ROWS).bit_length()
         number = F.shiftrightunsigned(range_key, 64 - bits).cast("int") if bits else F.lit(0)
 
         def built(key: tuple, table: pa.Table) -> pa.Table:
             return pa.table({"number": pa.array([key[0].as_py()], pa.int32()), "trie": [build(table).to_bytes()]})
 
         # The text writer puts out the bytes of a string as they are, on any file system.
-        rows.withColumn("number", number).groupBy("number").applyInArrow(built, "number int, trie binary") \
-            .select("number", F.col("trie").cast("string").alias("value")).write.partitionBy("number").text(folder)
+        tries = rows.withColumn("number", number).select("number", *[c for c in rows.columns if c != "head"]).groupBy("number").applyInArrow(built, "number int, trie binary")
+        with _freed_shuffles(spark):
+            tries.select("number", F.col("trie").cast("string").alias("value")).write.partitionBy("number").text(folder)
         files = {}
-        for uri in spark.read.text(folder).inputFiles() if not rows.isEmpty() else []:
+        for uri in spark.read.text(folder).inputFiles() if size else []:
             at = int(uri.split("/number=")[1].split("/")[0])
             if uri.startswith("file:"):
                 files[at] = "/" + uri[5:].lstrip("/")
@@ -155,6 +157,18 @@ class Model:
     unseen: float
 
 
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark removes the shuffle files of a query as soon as it ends, not when the driver next collects its garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _words_trie(table: pa.Table) -> Trie:
     keys = table.column("key").to_numpy().view(U)
     order = np.argsort(keys)
@@ -162,19 +176,24 @@ def _words_trie(table: pa.Table) -> Trie:
 
 
 def _ngrams_trie(table: pa.Table) -> Trie:
-    """The trie of all n-grams in the rows ``length, context, last, key, value``; with each it has the n-gram before its last word."""
+    """The trie of all n-grams in the rows ``length, context, last, value``; with each it has the n-gram before its last word."""
     length, value = table.column("length").to_numpy(), table.column("value").to_numpy()
-    context, last, key = (table.column(c).to_numpy().view(U) for c in ("context", "last", "key"))
+    context, last = (table.column(c).to_numpy().view(U) for c in ("context", "last"))
     trie = Trie(np.unique(np.concatenate([context[length == 2], last])), np.zeros(0), np.zeros(0))
-    known, entry = trie.words, np.arange(len(trie.words))  # by key: place in the level above
+    # By key: the place of each n-gram of the level above, and its words.
+    known, entry, spelled = trie.words, np.arange(len(trie.words)), [trie.words]
     for n in range(2, int(length.max()) + 1):
         own = np.flatnonzero(length == n)
-        spelled = entry[lookup(known, context[own])] * len(trie.words) + lookup(trie.words, last[own])
-        order, by_key = np.argsort(spelled), np.argsort(key[own])
-        trie.add_level(spelled[order], value[own][order])
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        known, entry = key[own][by_key], place[by_key]
+        above = lookup(known, context[own])
+        number = entry[above] * len(trie.words) + lookup(trie.words, last[own])
+        order = np.argsort(number)
+        trie.add_level(number[order], value[own][order])
+        spelled = [w[above][order] for w in spelled] + [last[own][order]]
+        keys = spelled
+        while len(keys) > 1:
+            keys = [gram_keys(a, b) for a, b in zip(keys, keys[1:])]
+        entry = np.argsort(keys[0])
+        known, spelled = keys[0][entry], [w[entry] for w in spelled]
     return trie
 
 
@@ -184,7 +203,8 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
     folder = checkpoint_subdir(spark, f"ngrams-{uuid.uuid4().hex}")
 
     def written(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
+        with _freed_shuffles(spark):
+            table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     counts = written(texts.mapInArrow(_counted(lambda t: [token_hashes(t)[0]], ["key"]), "key bigint, n bigint")
@@ -193,27 +213,42 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
     unseen = tokens + 0.5 * (distinct + 1)
     chance = F.log10((F.col("n") + 0.5) / F.lit(unseen))
     # ``chance``: log10 probability of the last word after the others; ``gain``: what the n-gram adds to the shorter
-    # context; ``head``: key of the first two words.
+    # context; ``head``: key of the first two words, which decides on the trie.
     level = counts.select("key", "n", chance.alias("chance"), chance.alias("gain"), F.col("key").alias("last"), F.col("key").alias("head"))
-    levels, parts = [], KeyFilter(counts.where(F.col("n") >= LEAST))
+    parts, stored, size = KeyFilter(counts.where(F.col("n") >= LEAST)), [], 0
     for length in range(2, order + 1):
         found = written(_pairs(texts, length, parts), f"counts{length}")
         weights = written(
             found.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
             .join(level.select(F.col("key").alias("context"), F.col("n").alias("total"), "head"), "context")
-            .select("context", "total", "head", F.log10(1 - F.col("taken") / F.col("total")).alias("weight")), f"contexts{length}")
-        levels.append(_valued(level, weights))
+            .select("context", "total", "head", F.log10(1 - F.col("taken") / F.col("total")).cast("float").alias("weight")),
+            f"contexts{length}")
+        finished = _valued(level, weights)
+        if length == 2:
+            words = TrieFiles.write(finished.select("key", "chance", "value"), distinct, "key", _words_trie, f"{folder}/word-tries")
+        else:
+            stored.append(written(finished.select(*_TRIE_COLUMNS), f"ngrams{length - 1}"))
         lower = level.select(F.col("key").alias("suffix"), F.col("chance").alias("lower"), "last")
         shorter = F.col("weight") + F.col("lower")
         gain = F.log10(1 + (F.col("n") - DISCOUNT) / F.col("total") / F.pow(F.lit(10.0), shorter))
-        level = written(found.join(weights, "context").join(lower, "suffix").select(
-            "key", "n", (shorter + gain).alias("chance"), gain.alias("gain"), "last",
-            F.col("key" if length == 2 else "head").alias("head"), "context", F.lit(length).alias("length")), f"values{length}")
-        parts = KeyFilter(found)
-    levels.append(level.withColumn("value", F.col("gain")))
-    ngrams = reduce(DataFrame.unionByName, [t.select("head", "length", "context", "last", "key", "value") for t in levels[1:]])
-    return Model(TrieFiles.write(levels[0].select("key", "chance", "value"), "key", _words_trie, f"{folder}/word-tries"),
-                 TrieFiles.write(ngrams, "head", _ngrams_trie, f"{folder}/tries"), tokens, unseen)
+        level = found.join(weights, "context").join(lower, "suffix").select(
+            "key", "n", (shorter + gain).cast("float").alias("chance"), gain.cast("float").alias("gain"), "last",
+            F.col("key" if length == 2 else "head").alias("head"), "context", F.lit(length).alias("length"))
+        size += found.count()
+        if length < order:
+            parts = KeyFilter(found)
+            level = written(level, f"values{length}")
+        else:
+            stored.append(written(level.withColumn("value", F.col("gain")).select(*_TRIE_COLUMNS), f"ngrams{length}"))
+        _remove(spark, f"{folder}/counts{length}")
+    ngrams = reduce(DataFrame.unionByName, stored)
+    return Model(words, TrieFiles.write(ngrams, size, "head", _ngrams_trie, f"{folder}/tries"), tokens, unseen)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run wrote and does not need any more."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def _pairs(texts: DataFrame, length: int, parts: KeyFilter) -> DataFrame:
@@ -234,7 +269,7 @@ def _pairs(texts: DataFrame, length: int, parts: KeyFilter) -> DataFrame:
 def _valued(level: DataFrame, weights: DataFrame) -> DataFrame:
     """Add ``value``: an n-gram counts for what it adds and, before the next word, for its weight as a context."""
     return level.join(weights.select(F.col("context").alias("key"), "weight"), "key", "left") \
-        .withColumn("value", F.col("gain") + F.coalesce("weight", F.lit(0.0)))
+        .withColumn("value", (F.col("gain") + F.coalesce("weight", F.lit(0.0))).cast("float"))
 
 
 def _ngram_values(tries: dict[int, Trie], numbers: np.ndarray, hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
