@@ -142,3 +142,11 @@ def test_sketch_registers_agree_as_often_as_sets_do():
     assert abs((a == b).mean() - 2000 / 3000) < 0.2
     merged = near_duplicates.sketches([items])[0]
     assert (np.maximum(a, b) == merged).all()
+
+
+def test_documents_that_share_an_id_but_differ_stay_whole(spark, documents):
+    shared, long = prose(1, 60), prose(2, 20_000)
+    texts = [shared, shared + " end", long, shared + " more", long]
+    got = repeated_passages.remove_repeated(documents(texts, [1, 1, 2, 3, 4])).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in got) == sorted(
+        [(1, len(shared), 0), (1, len(shared) + 4, 0), (2, len(long), 0), (3, len(shared) + 5, 0), (4, len(long), len(long))])
