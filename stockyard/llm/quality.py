@@ -59,20 +59,30 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -40, 40)))
 
 
-def dual_coordinate_descent(rows: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, size: int, cost: float = 1.0,
-                            epochs: int = 12) -> np.ndarray:
-    """Weights of the linear hinge-loss model; a row is (distinct columns, values)."""
-    w, alpha = np.zeros(size), np.zeros(len(rows))
-    norms = [float(v @ v) for _, v in rows]
+def dual_coordinate_descent(buckets: np.ndarray, first: np.ndarray, ratio: np.ndarray, y: np.ndarray, cost: float = 1.0,
+                            epochs: int = 12) -> tuple[np.ndarray, float, np.ndarray]:
+    """Weights, intercept and training margins of the linear hinge-loss model.
+
+    Document i has the buckets ``first[i]:first[i+1]``; its values are their ratios over the root of their number.
+    """
+    w, bias, alpha = np.zeros(BUCKETS), 0.0, np.zeros(len(y))
+
+    def row(i: int) -> tuple[np.ndarray, np.ndarray]:
+        at = buckets[first[i]:first[i + 1]]
+        return at, ratio[at] / np.sqrt(max(1, len(at)))
+
+    norms = [float(v @ v) + 1 for _, v in map(row, range(len(y)))]
     order = np.random.default_rng(0)
     for _ in range(epochs):
-        for i in order.permutation(len(rows)):
-            at, v = rows[i]
-            new = min(max(alpha[i] - (y[i] * (w[at] @ v) - 1) / norms[i], 0.0), cost)
+        for i in order.permutation(len(y)):
+            at, v = row(i)
+            new = min(max(alpha[i] - (y[i] * (w[at] @ v + bias) - 1) / norms[i], 0.0), cost)
             if new != alpha[i]:
-                w[at] += (new - alpha[i]) * y[i] * v
+                step = (new - alpha[i]) * y[i]
+                w[at] += step * v
+                bias += step
                 alpha[i] = new
-    return w
+    return w, float(bias), np.array([w[at] @ v + bias for at, v in map(row, range(len(y)))])
 
 
 def logistic_curve(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -87,29 +97,45 @@ def logistic_curve(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(max(theta[0], 1e-3)), float(theta[1])
 
 
-def fit(buckets: list[np.ndarray], labels: np.ndarray) -> Model:
+def fit(buckets: np.ndarray, first: np.ndarray, labels: np.ndarray) -> Model:
+    """The model of documents whose buckets lie one after the other, document i at ``first[i]:first[i+1]``."""
     y = np.where(labels > 0, 1, -1)
     if len(set(y.tolist())) < 2:
         share = (float((y > 0).sum()) + 1) / (len(y) + 2)
         return Model(np.zeros(BUCKETS, np.float32), 0.0, 1.0, float(np.log(share / (1 - share))))
-    counts = {s: np.bincount(np.concatenate([b for b, t in zip(buckets, y) if t == s]), minlength=BUCKETS) + 1.0
-              for s in (1, -1)}
+    counts = {1: np.ones(BUCKETS), -1: np.ones(BUCKETS)}
+    for i, side in enumerate(y.tolist()):
+        counts[side][buckets[first[i]:first[i + 1]]] += 1
     ratio = np.log(counts[1] / (y > 0).sum()) - np.log(counts[-1] / (y < 0).sum())
-    rows = [(np.append(b, BUCKETS), np.append(ratio[b] / np.sqrt(max(1, len(b))), 1.0)) for b in buckets]
-    w = dual_coordinate_descent(rows, y, BUCKETS + 1)
-    margin = np.array([w[at] @ v for at, v in rows])
-    return Model((w[:-1] * ratio).astype(np.float32), float(w[-1]), *logistic_curve(margin, y))
+    w, bias, margin = dual_coordinate_descent(buckets, first, ratio, y)
+    return Model((w * ratio).astype(np.float32), bias, *logistic_curve(margin, y))
 
 
 def train(docs: DataFrame, labels: DataFrame, held_out: Column, label: str = "quality", limit: int = TRAIN_DOCS) -> Model:
-    """Fit the model on a bounded sample of the labelled documents outside the held-out fold."""
+    """Fit the model on a bounded sample of the labelled documents outside the held-out fold.
+
+    Many tasks find the buckets; one task fits the model, so only the finished weights reach the driver.
+    """
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch):
                 found = [b.tobytes() for b in text_buckets(texts)]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), part.column(1)], names=["buckets", "label"])
 
-    rows = training_documents(docs, labels, label, held_out, limit).mapInArrow(buckets, "buckets binary, label int") \
-        .toArrow()
-    found = [np.frombuffer(b, np.int32) for b in rows.column("buckets").to_pylist()]
-    return fit(found, np.array(rows.column("label").to_pylist(), int))
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, sizes, classes = [np.zeros(0, np.int32)], [0], []
+        for batch in batches:
+            own = batch.column(0).to_pylist()
+            found.append(np.frombuffer(b"".join(own), np.int32))
+            sizes += [len(b) // 4 for b in own]
+            classes += batch.column(1).to_pylist()
+        model = fit(np.concatenate(found), np.cumsum(sizes), np.array(classes, int))
+        yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "bias": model.bias, "slope": model.slope,
+                                           "shift": model.shift}])
+
+    rows = training_documents(docs, labels, label, held_out, limit).mapInArrow(buckets, "buckets binary, label int")
+    model = rows.repartition(1).sortWithinPartitions("buckets", "label") \
+        .mapInArrow(fitted, "weights binary, bias double, slope double, shift double").first()
+    if model is None:  # no labelled documents at all
+        return fit(np.zeros(0, np.int32), np.zeros(1, int), np.zeros(0, int))
+    return Model(np.frombuffer(model.weights, np.float32), model.bias, model.slope, model.shift)
