@@ -217,7 +217,10 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
     level = counts.select("key", "n", chance.alias("chance"), chance.alias("gain"), F.col("key").alias("last"), F.col("key").alias("head"))
     parts, stored, size = KeyFilter(counts.where(F.col("n") >= LEAST)), [], 0
     for length in range(2, order + 1):
-        found = written(_pairs(texts, length, parts), f"counts{length}")
+        found = _pairs(texts, length, parts)
+        if length < order:  # nothing looks up the longest n-grams by key
+            found = found.mapInArrow(_with_keys, "key bigint, context bigint, suffix bigint, n bigint")
+        found = written(found, f"counts{length}")
         weights = written(
             found.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
             .join(level.select(F.col("key").alias("context"), F.col("n").alias("total"), "head"), "context")
@@ -229,18 +232,21 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
         else:
             stored.append(written(finished.select(*_TRIE_COLUMNS), f"ngrams{length - 1}"))
         lower = level.select(F.col("key").alias("suffix"), F.col("chance").alias("lower"), "last")
-        shorter = F.col("weight") + F.col("lower")
-        gain = F.log10(1 + (F.col("n") - DISCOUNT) / F.col("total") / F.pow(F.lit(10.0), shorter))
-        level = found.join(weights, "context").join(lower, "suffix").select(
-            "key", "n", (shorter + gain).cast("float").alias("chance"), gain.cast("float").alias("gain"), "last",
-            F.col("key" if length == 2 else "head").alias("head"), "context", F.lit(length).alias("length"))
+        # ``share``: log10 of what the context gives the n-gram, over the context's weight.
+        weighed = found.join(weights, "context").withColumn(
+            "share", (F.log10((F.col("n") - DISCOUNT) / F.col("total")) - F.col("weight")).cast("float"))
+        level = weighed.join(lower, "suffix").withColumn("gain", F.log10(1 + F.pow(F.lit(10.0), F.col("share") - F.col("lower"))).cast("float"))
         size += found.count()
         if length < order:
             parts = KeyFilter(found)
-            level = written(level, f"values{length}")
+            level = written(level.select(
+                "key", "n", (F.col("weight") + F.col("lower") + F.col("gain")).cast("float").alias("chance"), "gain", "last",
+                F.col("key" if length == 2 else "head").alias("head"), "context", F.lit(length).alias("length")), f"values{length}")
         else:
-            stored.append(written(level.withColumn("value", F.col("gain")).select(*_TRIE_COLUMNS), f"ngrams{length}"))
-        _remove(spark, f"{folder}/counts{length}")
+            stored.append(written(level.select("head", F.lit(length).alias("length"), "context", "last", F.col("gain").alias("value")),
+                                  f"ngrams{length}"))
+        for used in (f"counts{length}", f"contexts{length}", f"values{length - 1}" if length > 2 else "words"):
+            _remove(spark, f"{folder}/{used}")
     ngrams = reduce(DataFrame.unionByName, stored)
     return Model(words, TrieFiles.write(ngrams, size, "head", _ngrams_trie, f"{folder}/tries"), tokens, unseen)
 
@@ -252,7 +258,7 @@ def _remove(spark: SparkSession, path: str) -> None:
 
 
 def _pairs(texts: DataFrame, length: int, parts: KeyFilter) -> DataFrame:
-    """``key, context, suffix, n`` of all n-grams of this length that occur often enough."""
+    """``context, suffix, n`` of all n-grams of this length that occur often enough."""
     shared = texts.sparkSession.sparkContext.broadcast(parts)
 
     def columns_of(batch: list[bytes]) -> list[np.ndarray]:
@@ -262,8 +268,7 @@ def _pairs(texts: DataFrame, length: int, parts: KeyFilter) -> DataFrame:
         return [keys[-1][:-1][possible], keys[-1][1:][possible]]
 
     return texts.mapInArrow(_counted(columns_of, ["context", "suffix"]), "context bigint, suffix bigint, n bigint") \
-        .groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST) \
-        .mapInArrow(_with_keys, "key bigint, context bigint, suffix bigint, n bigint")
+        .groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
 
 
 def _valued(level: DataFrame, weights: DataFrame) -> DataFrame:
@@ -272,27 +277,33 @@ def _valued(level: DataFrame, weights: DataFrame) -> DataFrame:
         .withColumn("value", (F.col("gain") + F.coalesce("weight", F.lit(0.0))).cast("float"))
 
 
-def _ngram_values(tries: dict[int, Trie], numbers: np.ndarray, hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
+def _ngram_values(tries: dict[int, Trie], numbers: np.ndarray, distinct: np.ndarray, which: np.ndarray, before: np.ndarray) -> np.ndarray:
     """For each token, the sum of the values of all n-grams of two words or more that end there.
 
-    ``numbers``: the trie of the two words that end at each token; ``before``: how many tokens of its text precede it.
+    ``numbers``: the trie of the two words that end at each token; ``distinct[which]``: the tokens, the distinct ones
+    in order; ``before``: how many tokens of its text precede it.
     """
-    total = np.zeros(len(hashes))
+    total = np.zeros(len(which))
     pairs = np.flatnonzero(before >= 1)
     pairs = pairs[np.argsort(numbers[pairs], kind="stable")]
     cuts = np.searchsorted(numbers[pairs], np.arange(int(numbers.max(initial=0)) + 2))
+    words = np.full(len(distinct), -1)
     for number, trie in tries.items():
         at = pairs[cuts[number]:cuts[number + 1]] if number + 1 < len(cuts) else pairs[:0]
-        entry = trie.word_ids(hashes[at - 1])
+        asked = np.zeros(len(distinct), bool)
+        for step in range(-1, len(trie.levels)):
+            asked[which[np.minimum(at + step, len(which) - 1)]] = True
+        asked = np.flatnonzero(asked)
+        words[asked] = trie.word_ids(distinct[asked])
+        entry = words[which[at - 1]]
         for level, stored in enumerate(trie.levels):
-            entry = trie.find(level, entry, trie.word_ids(hashes[at]))
+            entry = trie.find(level, entry, words[which[at]])
             found = entry >= 0
             at, entry = at[found], entry[found]
             total[at] += stored.values(entry)
-            more = at + 1 < len(hashes)
-            at, entry = at[more] + 1, entry[more]
-            inside = before[at] >= level + 2
-            at, entry = at[inside], entry[inside]
+            inside = before[np.minimum(at + 1, len(which) - 1)] >= level + 2
+            inside &= at + 1 < len(which)
+            at, entry = at[inside] + 1, entry[inside]
     return total
 
 
@@ -315,7 +326,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> Da
                     own, ids = own[ids >= 0], ids[ids >= 0]
                     known[own], base[own], value[own] = 1, trie.unigram[ids], trie.value[ids]
                 keys, before = grams(hashes, begins, 2)
-                longer = _ngram_values(tries, model.ngrams.numbers(keys[1]), hashes, before)
+                longer = _ngram_values(tries, model.ngrams.numbers(keys[1]), distinct, which, before)
                 sums = [np.add.reduceat(v, begins[:-1]) for v in (known[which], base[which], value[which] + longer)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(np.diff(begins)), pa.array(sums[0]),

@@ -17,10 +17,16 @@ from stockyard.llm.words import U, lookup
 
 
 class EliasFano:
-    """A sorted sequence: low bits side by side, high bits as a bit vector with one set bit per value."""
+    """A sorted sequence: low bits side by side, high bits as a bit vector with one set bit per value.
+
+    A clear bit closes each group of values with equal high bits, so the group of a value is found without a search.
+    """
 
     def __init__(self, parts: dict[str, np.ndarray], size: int, low_bits: int):
         self.parts, self.size, self.low_bits = parts, size, low_bits
+        self._high, self._ones = parts["high"].view(U), parts["ones"]
+        self._zeros = np.arange(len(self._ones)) * 64 - self._ones
+        self._low = np.ndarray((len(parts["low"]) - 7,), U, parts["low"], strides=(1,))  # eight bytes from any byte on
 
     @classmethod
     def encode(cls, values: np.ndarray) -> "EliasFano":
@@ -28,7 +34,7 @@ class EliasFano:
         low_bits = max(0, int((int(values[-1]) + 1) // n).bit_length() - 1) if n else 0
         low = (values[:, None] >> np.arange(low_bits)) & 1
         places = (values >> low_bits) + np.arange(n)
-        bits = np.zeros((int(places[-1]) // 64 + 1) * 64 if n else 64, np.uint8)
+        bits = np.zeros((int(places[-1]) // 64 + 2) * 64 if n else 64, np.uint8)
         bits[places] = 1
         ones = np.concatenate([[0], np.cumsum(bits.reshape(-1, 64).sum(1))])
         packed = np.packbits(low.astype(np.uint8).ravel(), bitorder="little")
@@ -36,25 +42,23 @@ class EliasFano:
                     "ones": ones.astype(np.int64)}, n, low_bits)
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self.parts["ones"], at, side="right") - 1
-        left = at - self.parts["ones"][word]
-        byte = word * 8
-        place = np.zeros(len(at), np.int64)
-        for _ in range(7):  # step over whole bytes
-            ones = np.bitwise_count(self.parts["high"][byte])
-            step = left >= ones
-            left, byte = left - step * ones, byte + step
-        place = byte * 8 + _SELECT[self.parts["high"][byte], left]
+        word = np.searchsorted(self._ones, at, side="right") - 1
+        place = word * 64 + _select(self._high[word], at - self._ones[word])
         first = at * self.low_bits
-        window = np.zeros(len(at), U)
-        for k in range((self.low_bits + 14) // 8):
-            window |= self.parts["low"][(first >> 3) + k].astype(U) << U(8 * k)
-        low = (window >> (first & 7).astype(U)) & U((1 << self.low_bits) - 1)
+        low = (self._low[first >> 3] >> (first & 7).astype(U)) & U((1 << self.low_bits) - 1)
         return ((place - at) << self.low_bits) | low.astype(np.int64)
 
+    def _group_end(self, high: np.ndarray) -> np.ndarray:
+        """How many values have these high bits or lower ones."""
+        word = np.searchsorted(self._zeros, high, side="right") - 1
+        return word * 64 + _select(~self._high[word], high - self._zeros[word]) - high
+
     def find(self, begin: np.ndarray, end: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Position of each value within its own range ``begin:end``, or -1."""
-        low, high = begin.copy(), end.copy()
+        high = np.minimum(values >> self.low_bits, self._zeros[-1] - 1)
+        low = np.maximum(begin, np.where(high > 0, self._group_end(np.maximum(high - 1, 0)), 0))
+        end = np.minimum(end, self._group_end(high))
+        high = end.copy()
         open_ = np.flatnonzero(low < high)
         while len(open_):
             middle = (low[open_] + high[open_]) // 2
@@ -71,6 +75,18 @@ class EliasFano:
 
 # Place of the k-th set bit (column) of each byte value (row).
 _SELECT = np.array([([i for i in range(8) if b >> i & 1] + [0] * 8)[:8] for b in range(256)], np.int64)
+_BYTES, _TOPS = U(0x0101010101010101), U(0x8080808080808080)
+
+
+def _select(words: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """Place of the k-th set bit (from 0) of each 64-bit word."""
+    k = k.astype(U)
+    sums = words - ((words >> U(1)) & U(0x5555555555555555))
+    sums = (sums & U(0x3333333333333333)) + ((sums >> U(2)) & U(0x3333333333333333))
+    sums = ((sums + (sums >> U(4))) & U(0x0F0F0F0F0F0F0F0F)) * _BYTES  # byte i: set bits up to that byte
+    byte = np.bitwise_count(((k * _BYTES | _TOPS) - sums) & _TOPS).astype(U) * U(8)
+    left = k - (((sums << U(8)) >> byte) & U(255))
+    return byte.astype(np.int64) + _SELECT[((words >> byte) & U(255)).astype(np.int64), left.astype(np.int64)]
 
 
 def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +157,7 @@ class Trie:
     @classmethod
     def open(cls, path: str) -> "Trie":
         """Map the file; pages are read when a lookup touches them."""
-        raw = np.memmap(path, np.uint8, "r")
+        raw = np.asarray(np.memmap(path, np.uint8, "r"))
         size = int.from_bytes(raw[:8].tobytes(), "little")
         head = json.loads(raw[8:8 + size].tobytes())
         begin = -(-(size + 8) // 64) * 64
