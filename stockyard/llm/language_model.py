@@ -40,7 +40,9 @@ LEAST = 2
 DISCOUNT = 0.75
 END = U(0x5BF03635)
 HELD_COUNTS = 3_000_000
-TRIE_ROWS = 1_000_000
+PART_TOKENS = 1_000_000
+TRIE_ROWS = 4_000_000
+SCORED_TOKENS = 1_000_000
 _TRIE_COLUMNS = ["head", "length", "context", "last", "value"]
 
 
@@ -82,34 +84,59 @@ class KeyFilter:
         return (self.seen[(place >> U(6)).astype(np.int64)] >> (place & U(63)) & U(1)).astype(bool)
 
 
-def _counted(columns_of: Callable[[list[bytes]], list[np.ndarray]], names: list[str]) -> Callable:
-    """Count words, or n-grams given by two keys, over the texts of a task, handing on partial counts whenever many are held."""
-    def grouped(columns: list[np.ndarray], n: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
-        _, at, where = np.unique(columns[0] if len(columns) == 1 else gram_keys(*columns), return_index=True, return_inverse=True)
-        return [c[at] for c in columns], np.bincount(where, n, len(at)).astype(np.int64)
+def _grouped(columns: list[np.ndarray], n: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Distinct words, or n-grams given by two keys, in order of their own key: that key, their columns and their counts."""
+    keys = columns[0] if len(columns) == 1 else gram_keys(*columns)
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    first = np.flatnonzero(new)
+    return keys[first], [c[order[first]] for c in columns], np.diff(first, append=len(keys)) if n is None else np.add.reduceat(n[order], first)
+
 
+def _counted(columns_of: Callable[[list[bytes]], list[np.ndarray]], out: Callable[..., pa.RecordBatch]) -> Callable:
+    """Count words or n-grams over the texts of a task, handing on partial counts whenever many are held."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[list[np.ndarray], np.ndarray]] = []
 
         def merged() -> pa.RecordBatch:
-            columns, n = grouped([np.concatenate(c) for c in zip(*(c for c, _ in held))], np.concatenate([n for _, n in held]))
-            return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)], names=[*names, "n"])
+            return out(*_grouped([np.concatenate(c) for c in zip(*(c for c, _ in held))], np.concatenate([n for _, n in held])))
 
         for batch in batches:
             for _, texts in slices(batch):
-                held.append(grouped(columns_of(texts)))
+                held.append(_grouped(columns_of(texts))[1:])
                 if sum(len(n) for _, n in held) > HELD_COUNTS:
                     yield merged()
                     held = []
-        if held:
+        if sum(len(n) for _, n in held):
             yield merged()
     return run
 
 
-def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = gram_keys(*(batch.column(i).to_numpy().view(U) for i in (0, 1)))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *batch.columns], names=["key", "context", "suffix", "n"])
+def _word_rows(keys: np.ndarray, _: list[np.ndarray], n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+
+def _blocks(bits: int) -> Callable[..., pa.RecordBatch]:
+    """Put the counts of all n-grams whose keys begin with the same ``bits`` in one row."""
+    def rows(keys: np.ndarray, columns: list[np.ndarray], n: np.ndarray) -> pa.RecordBatch:
+        part = (keys >> U(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        cuts = [*first.tolist(), len(keys)]
+        packed = [pa.array([c[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()) for c in (*columns, n)]
+        return pa.RecordBatch.from_arrays([pa.array(part[first]), *packed], names=["part", "context", "suffix", "n"])
+    return rows
+
+
+def _summed(blocks: pa.Table) -> pa.Table:
+    """Add up the counts of one part and keep the n-grams that occur often enough."""
+    context, suffix, n = (np.frombuffer(b"".join(blocks.column(c).to_pylist()), kind)
+                          for c, kind in (("context", U), ("suffix", U), ("n", np.int64)))
+    keys, columns, n = _grouped([context, suffix], n)
+    often = n >= LEAST
+    return pa.table({"key": keys[often].view(np.int64), "context": columns[0][often].view(np.int64),
+                     "suffix": columns[1][often].view(np.int64), "n": n[often]})
 
 
 @dataclass
@@ -207,7 +234,7 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
             table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    counts = written(texts.mapInArrow(_counted(lambda t: [token_hashes(t)[0]], ["key"]), "key bigint, n bigint")
+    counts = written(texts.mapInArrow(_counted(lambda t: [token_hashes(t)[0]], _word_rows), "key bigint, n bigint")
                      .groupBy("key").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     unseen = tokens + 0.5 * (distinct + 1)
@@ -217,9 +244,9 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
     level = counts.select("key", "n", chance.alias("chance"), chance.alias("gain"), F.col("key").alias("last"), F.col("key").alias("head"))
     parts, stored, size = KeyFilter(counts.where(F.col("n") >= LEAST)), [], 0
     for length in range(2, order + 1):
-        found = _pairs(texts, length, parts)
-        if length < order:  # nothing looks up the longest n-grams by key
-            found = found.mapInArrow(_with_keys, "key bigint, context bigint, suffix bigint, n bigint")
+        found = _pairs(texts, length, parts, tokens)
+        if length == order:  # nothing looks up the longest n-grams by key
+            found = found.drop("key")
         found = written(found, f"counts{length}")
         weights = written(
             found.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
@@ -257,8 +284,8 @@ def _remove(spark: SparkSession, path: str) -> None:
     place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
 
 
-def _pairs(texts: DataFrame, length: int, parts: KeyFilter) -> DataFrame:
-    """``context, suffix, n`` of all n-grams of this length that occur often enough."""
+def _pairs(texts: DataFrame, length: int, parts: KeyFilter, tokens: int) -> DataFrame:
+    """``key, context, suffix, n`` of all n-grams of this length that occur often enough."""
     shared = texts.sparkSession.sparkContext.broadcast(parts)
 
     def columns_of(batch: list[bytes]) -> list[np.ndarray]:
@@ -267,8 +294,10 @@ def _pairs(texts: DataFrame, length: int, parts: KeyFilter) -> DataFrame:
         possible = known[:-1] & known[1:] & (before[1:] >= length - 1)
         return [keys[-1][:-1][possible], keys[-1][1:][possible]]
 
-    return texts.mapInArrow(_counted(columns_of, ["context", "suffix"]), "context bigint, suffix bigint, n bigint") \
-        .groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+    # Spark moves blocks of counts, not single ones: most n-grams occur once, so counts in the tasks hardly make them fewer.
+    blocks = texts.mapInArrow(_counted(columns_of, _blocks((tokens // PART_TOKENS).bit_length())),
+                              "part bigint, context binary, suffix binary, n binary")
+    return blocks.groupBy("part").applyInArrow(_summed, "key bigint, context bigint, suffix bigint, n bigint")
 
 
 def _valued(level: DataFrame, weights: DataFrame) -> DataFrame:
@@ -307,6 +336,18 @@ def _ngram_values(tries: dict[int, Trie], numbers: np.ndarray, distinct: np.ndar
     return total
 
 
+def _token_groups(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows with about ``SCORED_TOKENS`` tokens, the tokens, and where each text begins: a visit to a trie serves many texts."""
+    row, held = 0, []
+    for part, texts in slices(batch):
+        held.append(token_hashes(texts))
+        row += len(part)
+        if sum(len(h) for h, _ in held) >= SCORED_TOKENS or row == len(batch):
+            sizes = np.concatenate([np.diff(b) for _, b in held])
+            yield batch.slice(row - len(sizes), len(sizes)), np.concatenate([h for h, _ in held]), np.concatenate([[0], np.cumsum(sizes)])
+            held = []
+
+
 def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every document."""
     model = train(docs.where(~held_out), order)
@@ -315,8 +356,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, tries = model.words.open(), model.ngrams.open()
         for batch in batches:
-            for part, texts in slices(batch):
-                hashes, begins = token_hashes(texts)
+            for part, hashes, begins in _token_groups(batch):
                 distinct, which = np.unique(hashes, return_inverse=True)
                 known, base, value = np.zeros(len(distinct), np.int64), np.full(len(distinct), new_word), np.full(len(distinct), new_word)
                 numbers = model.words.numbers(distinct)
@@ -330,7 +370,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> Da
                 sums = [np.add.reduceat(v, begins[:-1]) for v in (known[which], base[which], value[which] + longer)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(np.diff(begins)), pa.array(sums[0]),
-                     pa.array(np.full(len(texts), model.tokens, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+                     pa.array(np.full(len(part), model.tokens, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return docs.select(F.col("doc_id").cast("bigint"), held_out.alias("held_out"), "text").mapInArrow(

@@ -32,13 +32,13 @@ class EliasFano:
     def encode(cls, values: np.ndarray) -> "EliasFano":
         n = len(values)
         low_bits = max(0, int((int(values[-1]) + 1) // n).bit_length() - 1) if n else 0
-        low = (values[:, None] >> np.arange(low_bits)) & 1
+        low = [np.packbits(((values[i:i + 65536, None] >> np.arange(low_bits)) & 1).astype(np.uint8).ravel(), bitorder="little")
+               for i in range(0, n, 65536)]
         places = (values >> low_bits) + np.arange(n)
         bits = np.zeros((int(places[-1]) // 64 + 2) * 64 if n else 64, np.uint8)
         bits[places] = 1
         ones = np.concatenate([[0], np.cumsum(bits.reshape(-1, 64).sum(1))])
-        packed = np.packbits(low.astype(np.uint8).ravel(), bitorder="little")
-        return cls({"low": np.concatenate([packed, np.zeros(16, np.uint8)]), "high": np.packbits(bits, bitorder="little"),
+        return cls({"low": np.concatenate([*low, np.zeros(16, np.uint8)]), "high": np.packbits(bits, bitorder="little"),
                     "ones": ones.astype(np.int64)}, n, low_bits)
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
