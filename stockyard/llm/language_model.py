@@ -41,7 +41,7 @@ DISCOUNT = 0.75
 END = U(0x5BF03635)
 HELD_COUNTS = 3_000_000
 PART_TOKENS = 1_000_000
-TRIE_ROWS = 4_000_000
+TRIE_ROWS = 2_000_000
 SCORED_TOKENS = 1_000_000
 _TRIE_COLUMNS = ["head", "length", "context", "last", "value"]
 
@@ -209,12 +209,15 @@ def _ngrams_trie(table: pa.Table) -> Trie:
     trie = Trie(np.unique(np.concatenate([context[length == 2], last])), np.zeros(0), np.zeros(0))
     # By key: the place of each n-gram of the level above, and its words.
     known, entry, spelled = trie.words, np.arange(len(trie.words)), [trie.words]
-    for n in range(2, int(length.max()) + 1):
+    longest = int(length.max())
+    for n in range(2, longest + 1):
         own = np.flatnonzero(length == n)
         above = lookup(known, context[own])
         number = entry[above] * len(trie.words) + lookup(trie.words, last[own])
         order = np.argsort(number)
         trie.add_level(number[order], value[own][order])
+        if n == longest:
+            break
         spelled = [w[above][order] for w in spelled] + [last[own][order]]
         keys = spelled
         while len(keys) > 1:

@@ -55,7 +55,7 @@ class EliasFano:
 
     def find(self, begin: np.ndarray, end: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Position of each value within its own range ``begin:end``, or -1."""
-        high = np.minimum(values >> self.low_bits, self._zeros[-1] - 1)
+        high = np.clip(values >> self.low_bits, 0, self._zeros[-1] - 1)
         low = np.maximum(begin, np.where(high > 0, self._group_end(np.maximum(high - 1, 0)), 0))
         end = np.minimum(end, self._group_end(high))
         high = end.copy()
