@@ -39,7 +39,7 @@ ORDER = 3
 LEAST = 2
 DISCOUNT = 0.75
 END = U(0x5BF03635)
-HELD_COUNTS = 3_000_000
+HELD_COUNTS = 1_500_000
 PART_TOKENS = 1_000_000
 TRIE_ROWS = 2_000_000
 SCORED_TOKENS = 1_000_000
@@ -317,6 +317,8 @@ def _ngram_values(tries: dict[int, Trie], numbers: np.ndarray, distinct: np.ndar
     """
     total = np.zeros(len(which))
     pairs = np.flatnonzero(before >= 1)
+    if len(tries) < 1 << 15:
+        numbers = numbers.astype(np.int16)  # sorted by counting
     pairs = pairs[np.argsort(numbers[pairs], kind="stable")]
     cuts = np.searchsorted(numbers[pairs], np.arange(int(numbers.max(initial=0)) + 2))
     words = np.full(len(distinct), -1)

@@ -122,8 +122,10 @@ class Trie:
             return out
         keys, back = np.unique(context[asked] * len(self.words) + word[asked], return_inverse=True)
         above = keys // len(self.words)
+        new = np.diff(above, prepend=-1) > 0  # the keys are in order, so equal contexts stand together
+        above, of = above[new], np.cumsum(new) - 1
         pointers = self.levels[level].pointers
-        out[asked] = self.levels[level].entries.find(pointers[above], pointers[above + 1], keys)[back]
+        out[asked] = self.levels[level].entries.find(pointers[above][of], pointers[above + 1][of], keys)[back]
         return out
 
     def add_level(self, keys: np.ndarray, values: np.ndarray) -> None:
