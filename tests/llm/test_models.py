@@ -135,6 +135,28 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert sorted(got) == list(range(0, 300, 20))
 
 
+def test_top_k_leaves_the_vectors_to_the_tasks(spark):
+    table = spark.createDataFrame([(i, [i / 100, 1.0]) for i in range(100)], "vec_id bigint, embedding array<double>")
+    plan = top_k.top_k(table, F.col("vec_id") % 20 == 0, k=3)._jdf.queryExecution().executedPlan().toString()
+    assert "repartition" in plan.lower() and "Broadcast" not in plan
+
+
+def test_best_rows_over_many_shards():
+    # Made-up vectors with few different values, so that many scores are equal; ids come in no order and some twice.
+    rng = np.random.default_rng(8)
+    for scale in (1, 2 ** 14, 2.0 ** 29):  # scores exact in float32, in float64, and in neither
+        matrix = rng.integers(-2, 3, (900, 4)) * scale
+        ids = rng.permutation(np.arange(900) % 880)
+        best = top_k.BestRows(ids[:40], matrix[:40], 7)
+        for begin in range(0, 900, 250):
+            best.meet(ids[begin:begin + 250], matrix[begin:begin + 250])
+        whole = np.vectorize(int, otypes=[object])(matrix)
+        for i in range(40):
+            scores = whole @ whole[i]
+            want = sorted((-s, name) for s, name in zip(scores, ids) if name != ids[i])[:7]
+            assert [(-s, name) for s, name in zip(best.scores[i], best.found[i])] == want
+
+
 def test_page_text_over_unseen_layouts(spark):
     rng, trees = np.random.default_rng(99), html_text.trained_trees()
     right = total = 0
