@@ -21,7 +21,9 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import compress, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -67,18 +69,28 @@ class WordEncoder:
         sample = " ".join(f"{c} x{c}y {c}{c}" for c in map(chr, range(256)))
         self.only_lowers = np.array_equal(self._ids(sample), self._ids(sample.lower(), normalize=False))
         words = [c + m for c in "aqz\xdf\xe9\xff" for m in ("", ".", ",")] + ["caf\xe9", "na\xefve.", "stra\xdfe,", "hello"]
-        self._reset()
         self.direct = False
-        expected = [i.tolist() for i in self.encode(words)]
         self._reset()
+        expected = [i.tolist() for i in self.encode(words)]
         self.direct = True
+        self._reset()
         self.direct = self.only_lowers and [i.tolist() for i in self.encode(words)] == expected
         self._reset()
 
     def _reset(self) -> None:
-        self.codes: dict[str, int] = {"": 0}
-        self.starts, self.sizes = np.zeros(1, np.int64), np.zeros(1, np.int64)
+        self.codes: dict[str, int] = defaultdict(count().__next__)  # a new piece gets the next number
+        self.starts = self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
+        self._store([""], np.zeros(1, np.int64), self.ids)
+        if self.direct:
+            self._learn_bare([*_MARKS])
+
+    def _numbers(self, pieces: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
+
+    def _newest(self, known: int) -> list[str]:
+        """The pieces numbered from ``known`` on."""
+        return list(islice(reversed(self.codes), len(self.codes) - known))
 
     def _lowered(self, text: str) -> str | None:
         """The text in lower case if it can skip the normalizer; special tokens count only as they are written."""
@@ -91,9 +103,9 @@ class WordEncoder:
 
     def _learn(self, pieces: list[str]) -> None:
         if self.direct:
-            plain = [p for p in pieces if _PLAIN_WORD.fullmatch(p)]
-            self._learn_plain(plain)
-            pieces = [p for p in pieces if p not in self.codes]
+            plain = list(map(_PLAIN_WORD.fullmatch, pieces))
+            self._learn_plain(list(compress(pieces, plain)))
+            pieces = [p for p, match in zip(pieces, plain) if match is None]
         for begin in range(0, len(pieces), _ENCODED_AT_ONCE):
             some = pieces[begin:begin + _ENCODED_AT_ONCE]
             lowered = [self._lowered(p) for p in some]
@@ -104,16 +116,18 @@ class WordEncoder:
 
     def _learn_plain(self, pieces: list[str]) -> None:
         """Words of small Latin-1 letters; one with a mark behind it has the ids of the bare word and of the mark."""
-        model, marked = self.tokenizer.model, [p for p in pieces if p[-1] in _MARKS]
-        bare = dict.fromkeys([*(p for p in pieces if p[-1] not in _MARKS), *(p[:-1] for p in marked), *_MARKS])
-        bare = [p for p in bare if p not in self.codes]
-        tokens = [model.tokenize(p if p.isascii() else p.encode().decode("latin-1").translate(_BYTE_LETTERS)) for p in bare]
-        self._store(bare, np.array([len(t) for t in tokens], np.int64), np.array([t.id for own in tokens for t in own], np.uint32))
-        if not marked:
-            return
-        codes = np.array([[self.codes[p[:-1]], self.codes[p[-1]]] for p in marked]).ravel()
-        sizes = self.sizes[codes]
-        self._store(marked, sizes.reshape(-1, 2).sum(1), self._gathered(codes))
+        marked, known = [p for p in pieces if p[-1] in _MARKS], len(self.codes)
+        parts = self._numbers([part for p in marked for part in (p[:-1], p[-1])])
+        self._learn_bare([p for p in pieces if p[-1] not in _MARKS] + self._newest(known))
+        self._store(marked, self.sizes[parts].reshape(-1, 2).sum(1), self._gathered(parts))
+
+    def _learn_bare(self, pieces: list[str]) -> None:
+        tokenize, sizes, ids = self.tokenizer.model.tokenize, [], []
+        for p in pieces:
+            tokens = tokenize(p if p.isascii() else p.encode().decode("latin-1").translate(_BYTE_LETTERS))
+            sizes.append(len(tokens))
+            ids += [t.id for t in tokens]
+        self._store(pieces, np.array(sizes, np.int64), np.array(ids, np.uint32))
 
     def _gathered(self, codes: np.ndarray) -> np.ndarray:
         """The ids of known pieces, one after the other."""
@@ -122,10 +136,10 @@ class WordEncoder:
         return self.ids[np.repeat(self.starts[codes] - begins, sizes) + np.arange(sizes.sum())]
 
     def _store(self, pieces: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
-        begin = len(self.codes)
-        self.codes.update(zip(pieces, range(begin, begin + len(pieces))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
+        numbers = self._numbers(pieces)
+        more = np.zeros(len(self.codes) - len(self.sizes), np.int64)
+        self.starts, self.sizes = np.concatenate([self.starts, more]), np.concatenate([self.sizes, more])
+        self.starts[numbers], self.sizes[numbers] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
         self.ids = np.concatenate([self.ids, ids])
 
     def _add(self, pieces: list[str], texts: list[str], normalize: bool) -> None:
@@ -152,14 +166,14 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         lowered = [self._lowered(t) for t in texts]  # fewer distinct pieces
         texts = [t if low is None else low for t, low in zip(texts, lowered)]
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        words = [w for s in split for w in s]
+        words = " ".join(texts).replace("\n", " ").split(" ")
         if len(self.codes) > _CACHED_WORDS:
             self._reset()
-        self._learn([w for w in dict.fromkeys(words) if w not in self.codes])
-        codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+        known = len(self.codes)
+        codes = self._numbers(words)
+        self._learn(self._newest(known))
         ends, ids = np.cumsum(self.sizes[codes]), self._gathered(codes)
-        cuts = np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))
+        cuts = np.cumsum([t.count(" ") + t.count("\n") + 1 for t in texts])
         return np.split(ids, ends[cuts - 1][:-1]) if texts else []
 
 

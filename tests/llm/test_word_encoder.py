@@ -3,6 +3,7 @@ import random
 
 from tokenizers import Tokenizer
 
+from stockyard.llm import packing
 from stockyard.llm.packing import WordEncoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -27,3 +28,18 @@ def test_plain_words_with_marks():
     assert encoder.direct
     for _ in range(2):
         assert [ids.tolist() for ids in encoder.encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_ids_with_a_full_table_and_without_the_short_way(monkeypatch):
+    # Made-up texts; some words come with and without a mark, in either order.
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(["sun", "caf\xe9", "Moon", "x9", "tide" + "aeiou"[i % 5]]) + rng.choice(["", ".", ","]) for _ in range(9)) + " . ,\n"
+             for i in range(30)]
+    tokenizer = Tokenizer.from_file(PATH)
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    monkeypatch.setattr(packing, "_CACHED_WORDS", 12)
+    for direct in (True, False):
+        encoder = WordEncoder(PATH)
+        encoder.direct = direct
+        encoder._reset()
+        assert [ids.tolist() for begin in range(0, 30, 5) for ids in encoder.encode(texts[begin:begin + 5])] == expected
